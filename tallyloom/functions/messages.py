@@ -7,9 +7,13 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyloom.schemas import PURCHASE, SALE
+
 # The wording that consumers of the result topics expect, to the character.
-SALE_MESSAGE = "{supplier_name}-{sock_type}[{sock_id}] teve uma venda no valor de {amount}€"
-PURCHASE_MESSAGE = "{supplier_name}-{sock_type}[{sock_id}] foi realizada uma compra no valor de {amount}€"
+ORDER_MESSAGES = {
+    SALE: "{supplier_name}-{sock_type}[{sock_id}] teve uma venda no valor de {amount}€",
+    PURCHASE: "{supplier_name}-{sock_type}[{sock_id}] foi realizada uma compra no valor de {amount}€",
+}
 PAIR_MESSAGE = "{sale_supplier_name}-{sale_sock_type}[{sock_id}] teve um lucro de  : {profit}€"
 TYPE_AVERAGE_MESSAGE = "Tipo {sock_type} , preco medio : {average}€"
 OVERALL_AVERAGE_MESSAGE = "Preco medio de um par de meias: {average}€"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 86_400
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -39,6 +40,11 @@ def slots_within(instant: Column, reach: Column | int, width: int) -> Column:
     return F.sequence(first, last, F.lit(width).cast("bigint"))
 
 
+def period_start(ts: Column, seconds: float) -> Column:
+    """The start of the epoch-aligned period of that many seconds that holds `ts`."""
+    return from_epoch_micros(slot_start(epoch_micros(ts), micros(seconds)))
+
+
 def hour_start(ts: Column) -> Column:
     """The start of the clock hour of `ts`. Spark allows one such expression per select."""
     return F.window(ts, "1 hour").start

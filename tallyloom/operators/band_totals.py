@@ -8,6 +8,7 @@ covers one sock during one short slot, so no task holds a best seller's whole hi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,7 +23,7 @@ from tallyloom.functions.times import (
     slots_within,
 )
 from tallyloom.operators.pairing import BAND_SECONDS
-from tallyloom.schemas import LANES, PURCHASE, SALE
+from tallyloom.schemas import LANES, OTHER_LANE, PURCHASE, SALE
 
 MIN_SLOT_SECONDS = 60
 
@@ -31,21 +32,23 @@ def order_ledger(
     orders: DataFrame,
     by: Sequence[str] = (),
     band_seconds: float = BAND_SECONDS,
+    *,
     on: Sequence[str] = ("sock_id",),
+    period_seconds: int = SECONDS_PER_HOUR,
 ) -> DataFrame:
     """Entries that add up to the books, for any grouping by `on`, `by` and `window_start`.
 
     Orders pair if they agree in the `on` columns. An order counts under its own `by` values and in
-    its own clock hour; a pair under those of its sale and in the hour of its later order.
+    its own period, by default the clock hour; a pair under those of its sale and in the period of
+    its later order.
 
     Additive columns: `n_sales`, `units_sold`, `revenue`, `n_purchases`, `units_bought`, `expenses`,
     `n_pairs`, `sales_value`, `purchase_value`, `profit`, and `gain_ceiling`, which is at least the
     sum of the pairs' positive profits. `last_pair` sorts like the entry's last pair does.
     """
-    band = micros(band_seconds)
-    hour = micros(SECONDS_PER_HOUR)
-    # Slots divide the hour and purchases stay in theirs, so all pairs of an entry share an hour.
-    width = micros(MIN_SLOT_SECONDS) if band_seconds <= MIN_SLOT_SECONDS else hour
+    band, period = micros(band_seconds), micros(period_seconds)
+    # Slots divide the period and purchases stay in theirs, so all pairs of an entry share a period.
+    width = math.gcd(period, micros(MIN_SLOT_SECONDS if band_seconds <= MIN_SLOT_SECONDS else SECONDS_PER_HOUR))
     at, is_sale, is_purchase = F.col("_at"), F.col("lane") == SALE, F.col("lane") == PURCHASE
     timeline = Window.partitionBy(*on, "_slot").orderBy(at)
     up_to_band_end = timeline.rangeBetween(Window.unboundedPreceding, band)
@@ -54,33 +57,32 @@ def order_ledger(
         {
             "_partners": _sum_in_band(F.when(is_purchase, F.col("n_orders")), timeline, band),
             "_partner_amount": _sum_in_band(F.when(is_purchase, F.col("amount")), timeline, band),
+            "_partner_income": _sum_in_band(F.when(is_purchase, F.col("_income")), timeline, band),
             "_last_partner_at": F.max(F.when(is_purchase, at)).over(up_to_band_end),
-            "_cheapest_partner": F.min(F.when(is_purchase, F.col("_lowest"))).over(up_to_band_end),
         }
     )
 
     def only(condition: Column, value: Column) -> Column:
         return F.when(condition, value).otherwise(0)
 
+    n_orders, partners = F.col("n_orders"), F.col("_partners")
     sold_here = is_sale & (F.col("_slot") == slot_start(at, width))
-    paired = is_sale & (F.col("_partners") > 0)
-    n_pairs = F.col("n_orders") * F.col("_partners")
-    best_gain = F.greatest(F.col("_highest") - F.col("_cheapest_partner"), F.lit(0))
+    paired = is_sale & (partners > 0)
     last_pair = F.struct(F.greatest(at, "_last_partner_at").alias("at"), F.col("_last_id").alias("sale_record_id"))
     return visits.select(
         *on,
         *by,
-        from_epoch_micros(slot_start(F.greatest(at, "_slot"), hour)).alias("window_start"),
-        only(sold_here, F.col("n_orders")).alias("n_sales"),
+        from_epoch_micros(slot_start(F.greatest(at, "_slot"), period)).alias("window_start"),
+        only(sold_here, n_orders).alias("n_sales"),
         only(sold_here, F.col("_units")).alias("units_sold"),
         only(sold_here, F.col("amount")).alias("revenue"),
-        only(is_purchase, F.col("n_orders")).alias("n_purchases"),
+        only(is_purchase, n_orders).alias("n_purchases"),
         only(is_purchase, F.col("_units")).alias("units_bought"),
         only(is_purchase, F.col("amount")).alias("expenses"),
-        only(paired, n_pairs).alias("n_pairs"),
-        only(paired, F.col("amount") * F.col("_partners")).alias("sales_value"),
-        only(paired, F.col("_partner_amount") * F.col("n_orders")).alias("purchase_value"),
-        only(paired, best_gain * n_pairs).alias("gain_ceiling"),
+        only(paired, n_orders * partners).alias("n_pairs"),
+        only(paired, F.col("amount") * partners).alias("sales_value"),
+        only(paired, F.col("_partner_amount") * n_orders).alias("purchase_value"),
+        only(paired, F.col("_income") * partners + F.col("_partner_income") * n_orders).alias("gain_ceiling"),
         F.when(paired, last_pair).alias("last_pair"),
     ).withColumn("profit", F.col("sales_value") - F.col("purchase_value"))
 
@@ -89,10 +91,12 @@ def pair_ledger(
     orders: DataFrame,
     by: Sequence[str] = (),
     band_seconds: float = BAND_SECONDS,
+    *,
     on: Sequence[str] = ("sock_id",),
+    period_seconds: int = SECONDS_PER_HOUR,
 ) -> DataFrame:
     """The entries of `order_ledger` that stand for at least one pair."""
-    return order_ledger(orders, by, band_seconds, on).where(F.col("n_pairs") > 0)
+    return order_ledger(orders, by, band_seconds, on=on, period_seconds=period_seconds).where(F.col("n_pairs") > 0)
 
 
 def partner_totals(orders: DataFrame, bands_seconds: Sequence[int], lanes: Sequence[str] = LANES) -> DataFrame:
@@ -123,7 +127,7 @@ def partner_totals(orders: DataFrame, bands_seconds: Sequence[int], lanes: Seque
         )
         for seconds in bands_seconds
     ]
-    is_sought = lane.isin([PURCHASE if own == SALE else SALE for own in lanes])
+    is_sought = lane.isin([OTHER_LANE[own] for own in lanes])
     return (
         _spread(_per_instant(orders, ["sock_id"]), F.when(is_sought, reach).otherwise(0), width)
         .withColumn("_per_band", F.array(*per_band))
@@ -133,12 +137,13 @@ def partner_totals(orders: DataFrame, bands_seconds: Sequence[int], lanes: Seque
 
 
 def _per_instant(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # What an order adds to the profit of each of its pairs.
+    effect = F.when(F.col("lane") == SALE, F.col("amount")).otherwise(-F.col("amount"))
     return orders.groupBy("lane", *keys, epoch_micros(F.col("ts")).alias("_at")).agg(
         F.count("*").alias("n_orders"),
         F.sum("amount").alias("amount"),
         F.sum("quantity").alias("_units"),
-        F.min("amount").alias("_lowest"),
-        F.max("amount").alias("_highest"),
+        F.sum(F.greatest(effect, F.lit(0))).alias("_income"),
         F.max("record_id").alias("_last_id"),
     )
 

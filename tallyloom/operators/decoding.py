@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import order_lines
+from tallyloom.functions.barrier import computed_once
 from tallyloom.functions.envelopes import Envelope
 from tallyloom.schemas import MONEY, ORDER_FIELDS
 
@@ -21,7 +22,7 @@ def decode_orders(records: DataFrame) -> DataFrame:
     )
     fields = [order_lines.typed_field(F.col("_fields"), name).alias(name) for name in ORDER_FIELDS]
     return (
-        split.select(*records.columns, _computed_once(fields))
+        split.select(*records.columns, computed_once(*fields))
         .where(_all_present(order_lines.NUMBER_FIELDS))
         .withColumn("amount", (F.col("price") * F.col("quantity")).cast(MONEY))
     )
@@ -31,27 +32,18 @@ def judge_lines(records: DataFrame) -> DataFrame:
     """All records, with the `reason` why their `line` is invalid, or null if it is valid."""
     reason = order_lines.rejection_reason(F.col("_fields")).alias("reason")
     split = records.withColumn("_fields", order_lines.split_fields(F.col("line")))
-    return split.select(*records.columns, _computed_once([reason]))
+    return split.select(*records.columns, computed_once(reason))
 
 
 def decode_messages(records: DataFrame, envelope: Envelope) -> DataFrame:
     """All records, with `valid` and the payload of their `message`, which is all null unless valid."""
     parsed = records.withColumn("_parsed", envelope.parse(F.col("message")))
     return (
-        parsed.select(*records.columns, _computed_once(envelope.checked_values(F.col("_parsed"))))
+        parsed.select(*records.columns, computed_once(*envelope.checked_values(F.col("_parsed"))))
         .withColumn("valid", _all_present(envelope.columns))
         .withColumns({name: F.when(F.col("valid"), F.col(name)) for name in envelope.columns})
     )
 
 
-def _computed_once(columns: Sequence[Column]) -> Column:
-    """Select `columns` through a one-row generator.
-
-    Spark pushes a filter below a plain select by copying the expressions into it, which would parse
-    the text again for every column that the filter names. It does not push through a generator.
-    """
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def _all_present(names: Sequence[str]) -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in names])

@@ -1,32 +1,103 @@
 """Which orders come too late, judged record by record in the order of arrival.
 
 Spark's watermark moves only between micro-batches, so what it drops depends on where the batches
-are cut. These rules depend on `record_id` and `ts` alone.
+are cut. These rules depend on `record_id` and `ts` alone. All that they need to know of earlier
+batches is each lane's *clock*: the latest `ts` seen in it, in microseconds since the epoch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.times import SECONDS_PER_HOUR, epoch_micros, micros, slot_start
+from tallyloom.operators.running import with_running
+from tallyloom.schemas import OTHER_LANE
+
+HOUR = micros(SECONDS_PER_HOUR)
+
+# The closing times of this many hours, over twenty years' worth, take a few megabytes per lane.
+MAX_BROADCAST_HOURS = 200_000
+
+Clocks = Mapping[str, int]
+
+
+class Span(NamedTuple):
+    """The earliest and latest `ts` of a lane's orders, in microseconds."""
+
+    first: int
+    last: int
+
+
+def lane_spans(orders: DataFrame) -> dict[str, Span]:
+    extent = orders.groupBy("lane").agg(epoch_micros(F.min("ts")), epoch_micros(F.max("ts")))
+    return {lane: Span(first, last) for lane, first, last in extent.collect()}
+
+
+def advanced(clocks: Clocks, spans: Mapping[str, Span]) -> dict[str, int]:
+    """The clocks after orders with these spans have arrived."""
+    return {**clocks, **{lane: max(span.last, clocks.get(lane, span.last)) for lane, span in spans.items()}}
+
+
+def of_other_lane(clocks: Clocks) -> dict[str, int]:
+    """For each lane, the clock of the lane that its partners come from."""
+    return {OTHER_LANE[lane]: clock for lane, clock in clocks.items()}
+
+
+def not_before(moment: Column, earliest: Clocks) -> Column:
+    """Whether `moment` is at or after the entry for the row's lane, if there is one."""
+    allowed = F.lit(True)
+    for lane, limit in earliest.items():
+        allowed &= (F.col("lane") != lane) | (moment >= limit)
+    return allowed
+
+
+def open_hours(clocks: Clocks) -> dict[str, int]:
+    """The start of each lane's earliest hour that is still open."""
+    return {lane: clock - clock % HOUR for lane, clock in clocks.items()}
+
 
 def hour_closings(openings: DataFrame, by: Sequence[str] = ("lane",)) -> DataFrame:
     """For each hour, `closed_by`: the first record of any later hour, or null while it is open.
 
-    `openings` has one row per `by` and `window_start`, with the `first_record_id` of that hour. An
-    order is late if its record_id is above `closed_by`, so lateness needs no sort of the orders,
-    only a window over as many rows as the calendar has hours.
+    `openings` has one row per `by` and `hour`, with the `first_record_id` of that hour. An order is
+    late if its record_id is above `closed_by`, so lateness needs no sort of the orders, only a
+    window over as many rows as the calendar has hours.
     """
-    later_hours = Window.partitionBy(*by).orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
-    return openings.select(*by, "window_start", F.min("first_record_id").over(later_hours).alias("closed_by"))
+    later_hours = Window.partitionBy(*by).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    return openings.select(*by, "hour", F.min("first_record_id").over(later_hours).alias("closed_by"))
+
+
+def in_open_hours(orders: DataFrame, clocks: Clocks, spans: Mapping[str, Span], reach_seconds: float = 0) -> DataFrame:
+    """Each order once for every `hour` that was still open in its lane when the order arrived.
+
+    The hours considered are the order's own and those that start at most `reach_seconds` after it.
+    `clocks` are those before these orders, and `spans` their `lane_spans`.
+    """
+    at, reach = F.col("_at"), micros(reach_seconds)
+    reached = F.sequence(slot_start(at, HOUR), slot_start(at + reach, HOUR), F.lit(HOUR))
+    visits = orders.withColumn("_at", epoch_micros(F.col("ts"))).withColumn("hour", F.explode(reached))
+    opens_hour = F.when(F.col("hour") <= at, F.col("record_id"))
+    closings = hour_closings(visits.groupBy("lane", "hour").agg(F.min(opens_hour).alias("first_record_id")))
+    if all(span.last + reach - span.first < MAX_BROADCAST_HOURS * HOUR for span in spans.values()):
+        closings = F.broadcast(closings)
+    return (
+        visits.where(not_before(F.col("hour"), open_hours(clocks)))
+        .join(closings, ["lane", "hour"])
+        .where(F.isnull("closed_by") | (F.col("record_id") < F.col("closed_by")))
+        .select(*orders.columns, "hour")
+    )
 
 
-def in_open_hour(orders: DataFrame, closings: DataFrame) -> DataFrame:
-    """The orders that arrived while the hour in their `window_start` was still open in their lane."""
+def within_delay(orders: DataFrame, clocks: Clocks, delay_seconds: float) -> DataFrame:
+    """The orders that no earlier arrival in their lane is more than `delay_seconds` ahead of."""
+    at, delay = F.col("_at"), micros(delay_seconds)
+    timed = orders.withColumn("_at", epoch_micros(F.col("ts")))
     return (
-        orders.join(closings, ["lane", "window_start"])
-        .where(F.col("closed_by").isNull() | (F.col("record_id") < F.col("closed_by")))
-        .drop("closed_by")
+        with_running(timed, keys=["lane"], order=["record_id"], maxima={"_clock": at})
+        .where((at + delay >= F.col("_clock")) & not_before(at + delay, clocks))
+        .select(*orders.columns)
     )

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = "record_id") -> DataFrame:
-    """The row with the highest `version` of each key.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("record_id",)) -> DataFrame:
+    """Of each key's rows the last one in ascending `order`.
 
     Being an aggregation, it shuffles at most one row per key and task, however hot a key is.
     """
     values = [name for name in rows.columns if name not in keys]
     return (
         rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), version).alias("_latest"))
-        .where(F.col("_latest").isNotNull())
+        .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_latest"))
         .select(*[name if name in keys else f"_latest.{name}" for name in rows.columns])
     )

@@ -7,6 +7,8 @@ them, see `band_totals`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +25,19 @@ def in_lane(orders: DataFrame, lane: str) -> DataFrame:
     return orders.where(F.col("lane") == lane)
 
 
-def pair_orders(orders: DataFrame, band_seconds: float = BAND_SECONDS) -> DataFrame:
-    """One row for every sale and purchase of one sock whose `ts` are at most the band apart.
+def pair_orders(orders: DataFrame, band_seconds: float = BAND_SECONDS, on: Sequence[str] = ("sock_id",)) -> DataFrame:
+    """One row for every sale and purchase that agree in `on` and whose `ts` are at most the band apart.
 
     Each side keeps its columns under the prefix `sale_` or `purchase_`. `pair_ts` is the later of
     the two times and `profit` the sale's amount minus the purchase's.
     """
     band = micros(band_seconds)
     width = max(2 * band, 1)
-    carried = [name for name in orders.columns if name not in ("lane", "sock_id")]
+    carried = [name for name in orders.columns if name not in ("lane", *on)]
 
     def side(lane: str) -> DataFrame:
         return in_lane(orders, lane).select(
-            "sock_id",
+            *on,
             epoch_micros(F.col("ts")).alias(f"_{lane}_at"),
             *[F.col(name).alias(f"{lane}_{name}") for name in carried],
         )
@@ -44,7 +46,7 @@ def pair_orders(orders: DataFrame, band_seconds: float = BAND_SECONDS) -> DataFr
     sales = side(SALE).withColumn("_slot", slot_start(sale_at, width))
     purchases = side(PURCHASE).withColumn("_slot", F.explode(slots_within(purchase_at, band, width)))
     return (
-        sales.join(purchases, ["sock_id", "_slot"])
+        sales.join(purchases, [*on, "_slot"])
         .where(F.abs(sale_at - purchase_at) <= band)
         .drop("_slot", "_sale_at", "_purchase_at")
         .withColumn("pair_ts", F.greatest("sale_ts", "purchase_ts"))
@@ -52,6 +54,19 @@ def pair_orders(orders: DataFrame, band_seconds: float = BAND_SECONDS) -> DataFr
     )
 
 
+def meetings(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Orders that, paired on the column `meeting` too, give once each pair that has a `new` order.
+
+    In meeting 0 the new sales meet all purchases; in meeting 1 the earlier sales meet the new ones.
+    """
+    if earlier is None:
+        return new.withColumn("meeting", F.lit(0))
+    is_sale = F.col("lane") == SALE
+    return new.withColumn("meeting", F.explode(F.when(is_sale, F.lit([0])).otherwise(F.lit([0, 1])))).unionByName(
+        earlier.withColumn("meeting", is_sale.cast("int"))
+    )
+
+
 def having_partner(orders: DataFrame, among: DataFrame, band_seconds: float = BAND_SECONDS) -> DataFrame:
     """The `orders` that pair with at least one order in `among`."""
     return _partner_join(orders, among, band_seconds, "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyloom.functions.barrier import computed_once
 from tallyloom.storage import materialize
 
 # Chunks are hashed to tasks, so several per task even out the load.
@@ -112,4 +113,5 @@ def _with_chunk(placed: DataFrame, cuts: Column, n_cuts: int) -> DataFrame:
         chunked = chunked.withColumn(
             "_chunk", F.when(F.get(cuts, further - 1) < F.col("_place"), further).otherwise(F.col("_chunk"))
         )
-    return chunked
+    # Each step names the one before three times, so a filter pushed through them would explode.
+    return chunked.select(*placed.columns, computed_once("_chunk"))

@@ -128,13 +128,13 @@ def grace_period_sweep(
     # With a grace, a record closes the hours that it would close if it were that much older.
     acts_in = slot_start(at - F.col("grace_seconds").cast("bigint") * MICROS_PER_SECOND, hour)
     openings = (
-        steps.withColumn("window_start", F.explode(F.array(slot_start(at, hour), acts_in)))
-        .groupBy("lane", "grace_seconds", "window_start")
-        .agg(F.min(F.when(F.col("window_start") == acts_in, F.col("record_id"))).alias("first_record_id"))
+        steps.withColumn("hour", F.explode(F.array(slot_start(at, hour), acts_in)))
+        .groupBy("lane", "grace_seconds", "hour")
+        .agg(F.min(F.when(F.col("hour") == acts_in, F.col("record_id"))).alias("first_record_id"))
     )
     dropped = (
-        orders.withColumn("window_start", slot_start(at, hour))
-        .join(materialize(hour_closings(openings, by=["lane", "grace_seconds"])), ["lane", "window_start"])
+        orders.withColumn("hour", slot_start(at, hour))
+        .join(materialize(hour_closings(openings, by=["lane", "grace_seconds"])), ["lane", "hour"])
         .where("record_id > closed_by")
         .groupBy("lane", "grace_seconds")
         .agg(F.count("*").alias("n_dropped"), F.sum("amount").alias("dropped_amount"))

@@ -66,7 +66,7 @@ class DailyBooks:
 
     def loaded_up_to(self) -> dict[str, int]:
         """The last record_id that has been loaded, by lane."""
-        return self._table.log.last_note()
+        return self._table.progress()
 
     def load(self, inputs: InputsLike, up_to: Mapping[str, int]) -> None:
         """Merge in the records that are not loaded yet, up to and including a record_id per lane."""
@@ -88,7 +88,7 @@ class DailyBooks:
             F.when(is_purchase, F.col("quantity")).alias("units_bought"),
             F.when(is_purchase, F.col("amount")).alias("expenses"),
         )
-        self._table.add(self._table.log.next_batch_id(), increments, note=loaded | ahead)
+        self._table.add(self._table.log.next_batch_id(), increments, progress=loaded | ahead)
 
     def read(self) -> DataFrame:
         return self._table.read()

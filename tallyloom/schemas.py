@@ -1,8 +1,23 @@
 """Declared shapes of the input tables and of the rows that the jobs pass around."""
 
+from dataclasses import dataclass
+
 SALE = "sale"
 PURCHASE = "purchase"
 LANES = (SALE, PURCHASE)
+OTHER_LANE = {SALE: PURCHASE, PURCHASE: SALE}
+
+
+@dataclass(frozen=True)
+class Terms:
+    """What results call the number of a lane's orders, the amount of one, and the amount of many."""
+
+    count: str
+    amount: str
+    total: str
+
+
+TERMS = {SALE: Terms("n_sales", "revenue", "revenue"), PURCHASE: Terms("n_purchases", "expense", "expenses")}
 
 PRICE = "decimal(18,2)"
 MONEY = "decimal(38,2)"

@@ -1,5 +1,5 @@
 """Where results go: Parquet tables, database tables and message topics."""
 
-from tallyloom.sinks.tables import BatchTable, KeyedTable, output_folder, read_result, write_result
+from tallyloom.sinks.tables import BatchTable, KeyedTable, days_in, output_folder, read_result, write_result
 
-__all__ = ["BatchTable", "KeyedTable", "output_folder", "read_result", "write_result"]
+__all__ = ["BatchTable", "KeyedTable", "days_in", "output_folder", "read_result", "write_result"]

@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, yet a stream replays its last batch after a stop. So every write
 goes to a new folder, and counts only once an empty marker of the same name exists in `_commits`.
-Nothing is renamed or overwritten, which keeps this safe on object stores. A table has one writer.
+Nothing is overwritten, so readers never see half a batch. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,21 +10,24 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from functools import partial
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyloom.functions.money import sums
 from tallyloom.operators.latest import latest_per_key
-from tallyloom.storage import SharedPath, no_rows, scratch_folder
+from tallyloom.storage import SharedPath, cached, no_rows, scratch_folder, scratch_scope
 
-# Every 16 batches are merged into one folder, every 16 of those again, and so on. Readers get as
-# many batches' time to finish with a folder that was merged or replaced.
+# Against small files, every 16 batches are merged into one folder, every 16 of those again, and so
+# on. Readers get as many batches' time to finish with a folder that was merged or replaced.
 MERGE_EVERY = 16
 
+DayFilter = Callable[[date], bool]
+Condenser = Callable[[DataFrame], DataFrame]
+
 
 class _Commit(NamedTuple):
     """A folder that holds the effect of the batches `first` to `last`."""
@@ -49,55 +52,53 @@ class BatchTable:
         self._written_here: list[_Commit] = []
 
     def next_batch_id(self) -> int:
-        return max((commit.last + 1 for commit in _commits(self.spark, self.path)), default=0)
+        return max((commit.last + 1 for commit in self._commits()), default=0)
 
-    def append(
-        self,
-        batch_id: int,
-        rows: DataFrame,
-        note: dict | None = None,
-        condense: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def append(self, batch_id: int, rows: DataFrame, note: dict | None = None, condense: Condenser | None = None) -> None:
         """Add a batch, unless it is there already. `note` is stored with it in the same step.
 
-        `condense` may drop rows that no reader needs any more whenever earlier batches are merged.
+        `condense` may drop or combine rows whenever earlier batches are merged.
         """
         if batch_id >= self.next_batch_id():
             self._merge_before(batch_id, condense)
             self._commit(batch_id, batch_id, rows, note)
 
-    def replace(self, batch_id: int, rows: DataFrame) -> None:
+    def replace(self, batch_id: int, rows: DataFrame, note: dict | None = None) -> None:
         """Make `rows` the whole table as of this batch, unless the batch is there already."""
         if batch_id >= self.next_batch_id():
-            self._commit(0, batch_id, rows, None)
-
-    def read(self, *, before: int | None = None, days: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a batch. `days` has one column, of the dates wanted."""
-        folders = [commit.folder for commit in _current(self.spark, self.path, before)]
-        if folders and days is not None:
-            wanted = {f"day={day}" for (day,) in days.distinct().collect()}
-            folders = [f"{folder}/{day}" for folder in folders for day in self._at(folder).children() if day in wanted]
+            self._commit(0, batch_id, rows, note)
+
+    def read(self, *, before: int | None = None, days: DayFilter | None = None) -> DataFrame:
+        """The table as it is, or as it was `before` a batch, on all days or on the wanted `days`."""
+        folders = self.folders(before)
+        if days:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in SharedPath(self.spark, folder).children()
+                if name.startswith("day=") and days(date.fromisoformat(name.removeprefix("day=")))
+            ]
         return self._load(folders)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that a recent batch appended."""
-        return self._load([c.folder for c in _commits(self.spark, self.path) if c.first == c.last == batch_id])
+        return self._load([f"{self.path}/{c.folder}" for c in self._commits() if c.first == c.last == batch_id])
 
-    def n_parts(self, before: int | None = None) -> int:
-        """How many separately written folders make up the table."""
-        return len(_current(self.spark, self.path, before))
+    def folders(self, before: int | None = None) -> list[str]:
+        """The folders that make up the table, newest first."""
+        return [f"{self.path}/{commit.folder}" for commit in self._current(before)]
 
-    def last_note(self) -> dict:
-        """The note that came with the latest batch."""
-        for commit in _current(self.spark, self.path)[:1]:
-            note = self._at(f"{commit.folder}/_note.json")
+    def last_note(self, before: int | None = None) -> dict:
+        """The note that came with the latest batch, or with the latest `before` a batch."""
+        for folder in self.folders(before)[:1]:
+            note = SharedPath(self.spark, f"{folder}/_note.json")
             if note.is_file():
                 return json.loads(note.read_text())
         return {}
 
     def _commit(self, first: int, last: int, rows: DataFrame, note: dict | None) -> None:
         commit = _Commit(first, last, f"{first:010d}-{last:010d}-{uuid.uuid4().hex}")
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = rows.select(*map(_conformed, self.schema))
         if self._day_of:
             dated = rows.withColumn("day", F.col(self._day_of).cast("date"))
             writer = dated.hint("rebalance", "day").write.partitionBy("day")
@@ -110,31 +111,42 @@ class BatchTable:
         self._written_here.append(commit)
         self._remove_superseded(before=last - MERGE_EVERY)
 
-    def _merge_before(self, batch_id: int, condense: Callable[[DataFrame], DataFrame] | None) -> None:
+    def _merge_before(self, batch_id: int, condense: Condenser | None) -> None:
         span = 1
         while batch_id > 0 and batch_id % (span * MERGE_EVERY) == 0:
             span *= MERGE_EVERY
-        parts = [c for c in _current(self.spark, self.path) if c.first >= batch_id - span] if span > 1 else []
+        parts = [commit for commit in self._current() if commit.first >= batch_id - span] if span > 1 else []
         if len(parts) > 1:
-            rows = self._load([commit.folder for commit in parts])
-            rows = condense(rows) if condense else rows
-            self._commit(parts[-1].first, parts[0].last, rows, self.last_note())
+            rows = self._load([f"{self.path}/{commit.folder}" for commit in parts])
+            self._commit(parts[-1].first, parts[0].last, condense(rows) if condense else rows, self.last_note())
 
     def _remove_superseded(self, before: int) -> None:
         """Remove folders that this object wrote itself and that were out of use `before` a batch."""
         old = [commit for commit in self._written_here if commit.last < before]
-        in_use = _current(self.spark, self.path, before) if old else []
+        in_use = self._current(before) if old else []
         for commit in old:
             if commit not in in_use:
                 self._at(f"_commits/{commit.folder}").delete()
                 self._at(commit.folder).delete()
                 self._written_here.remove(commit)
 
+    def _commits(self) -> list[_Commit]:
+        markers = self._at("_commits").children()
+        return [_Commit(*map(int, name.split("-")[:2]), name) for name in markers if name[0].isdigit()]
+
+    def _current(self, before: int | None = None) -> list[_Commit]:
+        """The commits that no wider or later one covers, newest first."""
+        current: list[_Commit] = []
+        for commit in sorted(self._commits(), key=lambda c: (-c.last, c.first, c.folder)):
+            limit = current[-1].first if current else before
+            if limit is None or commit.last < limit:
+                current.append(commit)
+        return current
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _at(self, relative_path: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{relative_path}")
@@ -143,8 +155,8 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, stored as the log of its changes.
 
-    A batch writes only the rows that it changes. Of a key's rows the one with the highest `version`
-    counts, by default the one from the latest batch. With `day_of`, that column must be a key.
+    A batch writes only the rows that it changes. Of a key's rows the one from the latest batch
+    counts or, if there is a `version` column, the one with the highest version.
     """
 
     def __init__(
@@ -154,46 +166,53 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         *,
-        version: str = "batch_id",
+        version: str | None = None,
         day_of: str | None = None,
     ):
+        if day_of and day_of not in keys:
+            raise ValueError(f"{day_of} must be part of the key for the table to be filed by it")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self._order = [version, "batch_id"] if version else ["batch_id"]
         self._day_of = day_of
-        self._latest = partial(latest_per_key, keys=self.keys, version=version)
         logged = StructType(list(self.schema)).add("batch_id", "long").add("deleted", "boolean")
         self.log = BatchTable(spark, path, logged, day_of=day_of)
 
     def upsert(
-        self, batch_id: int, rows: DataFrame, *, deletes: DataFrame | None = None, note: dict | None = None
+        self, batch_id: int, rows: DataFrame, *, deletes: DataFrame | None = None, progress: dict | None = None
     ) -> None:
-        """Insert or overwrite `rows` and remove the keys in `deletes`; together at most one row per key."""
+        """Insert or overwrite `rows` and remove the keys in `deletes`; together at most one row per key.
+
+        `progress` is stored in the same step, for a writer that has to remember how far it got.
+        """
         changes = rows.withColumn("deleted", F.lit(False))
         if deletes is not None:
-            changes = changes.unionByName(deletes.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
+            removed = deletes.select(*self.keys, F.lit(True).alias("deleted"))
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        note = {"keys": self.keys, "order": self._order, "progress": progress or {}}
         self.log.append(batch_id, changes.withColumn("batch_id", F.lit(batch_id)), note, condense=self._latest)
 
-    def add(self, batch_id: int, increments: DataFrame, *, note: dict | None = None) -> None:
+    def add(self, batch_id: int, increments: DataFrame, *, progress: dict | None = None) -> None:
         """Add `increments` to the columns outside the key, which start at 0."""
         totals = sums(*[name for name in self.schema.names if name not in self.keys])
-        added = increments.groupBy(*self.keys).agg(*totals)
-        if self.log.n_parts(before=batch_id) == 0:
-            self.upsert(batch_id, added, note=note)
-            return
-        added.persist()
-        try:
-            stored = self.lookup(added, before=batch_id)
-            self.upsert(batch_id, stored.unionByName(added).groupBy(*self.keys).agg(*totals), note=note)
-        finally:
-            added.unpersist()
-
-    def read(self, *, before: int | None = None, days: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a batch. `days` has one column, of the dates wanted."""
+        rows = increments.groupBy(*self.keys).agg(*totals)
+        with scratch_scope():
+            if self.log.folders(before=batch_id):
+                stored = self.lookup(cached(rows), before=batch_id)
+                rows = stored.unionByName(rows).groupBy(*self.keys).agg(*totals)
+            self.upsert(batch_id, rows, progress=progress)
+
+    def progress(self, before: int | None = None) -> dict:
+        """What the latest batch, or the latest `before` a batch, stored as its progress."""
+        return self.log.last_note(before).get("progress", {})
+
+    def read(self, *, before: int | None = None, days: DayFilter | None = None) -> DataFrame:
+        """The table as it is, or as it was `before` a batch, on all days or on the wanted `days`."""
         return self._resolve(self.log.read(before=before, days=days), before)
 
     def lookup(self, wanted: DataFrame, *, before: int | None = None) -> DataFrame:
         """The rows whose keys occur in `wanted`."""
-        days = wanted.select(F.col(self._day_of).cast("date")) if self._day_of else None
+        days = days_in(wanted, self._day_of).__contains__ if self._day_of else None
         changes = self.log.read(before=before, days=days)
         return self._resolve(changes.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi"), before)
 
@@ -201,41 +220,46 @@ class KeyedTable:
         """The rows that a recent batch inserted or overwrote."""
         return self.log.read_batch(batch_id).where("NOT deleted").select(*self.schema.names)
 
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.keys, self._order)
+
     def _resolve(self, changes: DataFrame, before: int | None) -> DataFrame:
-        current = self._latest(changes) if self.log.n_parts(before) > 1 else changes
+        current = self._latest(changes) if len(self.log.folders(before)) > 1 else changes
         return current.where("NOT deleted").select(*self.schema.names)
 
 
+def days_in(rows: DataFrame, column: str) -> set[date]:
+    """The calendar days that occur in a date or timestamp column."""
+    return {day for (day,) in rows.select(F.col(column).cast("date")).distinct().collect()}
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """`output_dir`, or a scratch folder for a job whose tables need not outlive the application."""
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
 
 
-def write_result(rows: DataFrame, path: str, *, day_of: str | None = None) -> DataFrame:
+def write_result(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the new content of the table at `path`, in one step, and read it back."""
-    table = BatchTable(rows.sparkSession, path, rows.schema, day_of=day_of)
+    table = BatchTable(rows.sparkSession, path, rows.schema.toNullable())
     table.replace(table.next_batch_id(), rows)
     return table.read()
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """The committed rows of any table of this module; for a keyed table, its log of changes."""
-    folders = [f"{path}/{commit.folder}" for commit in _current(spark, path)]
+    """The current rows of any table that a job of this library has written."""
+    table = BatchTable(spark, str(path), StructType())
+    folders, note = table.folders(), table.last_note()
     if not folders:
-        raise FileNotFoundError(f"nothing has been committed at {path}")
-    return spark.read.parquet(*folders, recursiveFileLookup=True)
-
-
-def _commits(spark: SparkSession, path: str) -> list[_Commit]:
-    markers = SharedPath(spark, f"{path}/_commits").children()
-    return [_Commit(*map(int, name.split("-")[:2]), name) for name in markers if name[0].isdigit()]
-
-
-def _current(spark: SparkSession, path: str, before: int | None = None) -> list[_Commit]:
-    """The commits that no wider or later one covers, newest first."""
-    current: list[_Commit] = []
-    for commit in sorted(_commits(spark, path), key=lambda c: (-c.last, c.first, c.folder)):
-        limit = current[-1].first if current else before
-        if limit is None or commit.last < limit:
-            current.append(commit)
-    return current
+        # What Spark's own streaming sink wrote is plain Parquet.
+        return spark.read.parquet(table.path)
+    rows = spark.read.parquet(*folders, recursiveFileLookup=True)
+    if "keys" not in note:
+        return rows
+    return latest_per_key(rows, note["keys"], note["order"]).where("NOT deleted").drop("batch_id", "deleted")
+
+
+def _conformed(field: StructField) -> Column:
+    value = F.col(field.name).cast(field.dataType)
+    if field.nullable:
+        return value
+    return F.coalesce(value, F.raise_error(f"{field.name} must not be null")).alias(field.name)

@@ -7,39 +7,42 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources import KafkaCluster
 
-# For each published result: the topic that its consumers read, its key column and its value column.
+# For each published result: the topic that its consumers read, and the column that is the value.
 RESULT_TOPICS = {
-    "revenue_per_sale": ("topic-5", "sock_id", "message"),
-    "expense_per_purchase": ("topic-6", "sock_id", "message"),
-    "profit_per_pair": ("topic-7", "sock_id", "message"),
-    "total_revenue": ("topic-8", "key", "revenue"),
-    "total_expenses": ("topic-9", "key", "expenses"),
-    "total_profit": ("topic-10", "key", "profit"),
-    "avg_spend_by_type": ("topic-11", "key", "message"),
-    "avg_spend_overall": ("topic-12", "key", "message"),
-    "best_type_peak": ("topic-13", "key", "message"),
-    "hourly_revenue": ("topic-14", "key", "revenue"),
-    "hourly_expenses": ("topic-15", "key", "expenses"),
-    "hourly_profit": ("topic-16", "key", "profit"),
-    "best_supplier_peak": ("topic-17", "key", "message"),
-    "sink_messages": ("salesdborders", "record_key", "message"),
-    "sale_catalog": ("db_info_sales", None, "message"),
-    "purchase_catalog": ("db_info_suppliers", None, "message"),
-    "sale_lines": ("sock_sales_topic", None, "line"),
-    "purchase_lines": ("sock_purchases_topic", None, "line"),
+    "revenue_per_sale": ("topic-5", "message"),
+    "expense_per_purchase": ("topic-6", "message"),
+    "profit_per_pair": ("topic-7", "message"),
+    "total_revenue": ("topic-8", "revenue"),
+    "total_expenses": ("topic-9", "expenses"),
+    "total_profit": ("topic-10", "profit"),
+    "avg_spend_by_type": ("topic-11", "message"),
+    "avg_spend_overall": ("topic-12", "message"),
+    "best_type_peak": ("topic-13", "message"),
+    "hourly_revenue": ("topic-14", "revenue"),
+    "hourly_expenses": ("topic-15", "expenses"),
+    "hourly_profit": ("topic-16", "profit"),
+    "best_supplier_peak": ("topic-17", "message"),
+    "sink_messages": ("salesdborders", "message"),
+    "sale_catalog": ("db_info_sales", "message"),
+    "purchase_catalog": ("db_info_suppliers", "message"),
+    "sale_lines": ("sock_sales_topic", "line"),
+    "purchase_lines": ("sock_purchases_topic", "line"),
 }
 
 
 def topic_records(result: str, rows: DataFrame) -> DataFrame:
-    """The rows of a result as `topic`, `key` and `value`, all text."""
-    topic, key, value = RESULT_TOPICS[result]
+    """The rows of a result as `topic`, `key` and `value`, all text. Without a `key` column they are unkeyed."""
+    topic, value = RESULT_TOPICS[result]
     return rows.select(
         F.lit(topic).alias("topic"),
-        (F.col(key) if key else F.lit(None)).cast("string").alias("key"),
+        (F.col("key") if "key" in rows.columns else F.lit(None)).cast("string").alias("key"),
         F.col(value).cast("string").alias("value"),
     )
 
 
 def send_result(cluster: KafkaCluster, result: str, rows: DataFrame) -> None:
     """Send the rows of a result to its topic. Delivery is at least once: a retry sends them again."""
+    if "window_start" in rows.columns:
+        # All hours share a key and the value names none, so the latest hour has to come last.
+        rows = rows.repartition("key").sortWithinPartitions("window_start")
     topic_records(result, rows).write.save(format=cluster.connector, mode="append", **cluster.connection())

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class SharedPath:
     """A path on whichever file system its scheme names: local, HDFS or an object store."""
@@ -46,6 +51,7 @@ class SharedPath:
             stream.close()
 
     def delete(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def make_temporary_folder(self) -> None:
@@ -69,13 +75,36 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders and caches that the block makes when it ends.
+
+    A stream runs each batch in a scope, or it would fill the shared folder over time.
+    """
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the Spark application."""
+    """A new, empty shared folder that lasts as long as the `scratch_scope`, or else the application."""
     folder = f"{shared_root(spark).rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
+    path = SharedPath(spark, folder)
+    path.make_temporary_folder()
+    if releases := _scope.get():
+        releases.callback(path.delete)
     return folder
 
 
+def cached(rows: DataFrame) -> DataFrame:
+    """Keep `rows` on the executors until the `scratch_scope` ends. Lost blocks are computed again."""
+    releases = _scope.get()
+    if releases is None:
+        raise RuntimeError("cached() needs an enclosing scratch_scope() to release the rows")
+    releases.callback(rows.unpersist)
+    return rows.persist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared scratch table and continue from that table.
 
