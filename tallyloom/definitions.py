@@ -9,20 +9,30 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 # Views that definitions share, in `sources/sql`. Each may use those before it.
-_VIEWS = ("order_records", "valid_orders", "pairs", "catalog_messages", "sink_payloads")
+_VIEWS = ("order_records", "valid_orders", "pairs", "type_codes", "catalog_messages", "sink_payloads")
+
+
+def has_definition(job: Callable) -> bool:
+    """False for estimates, fitted models and messages whose spelling is open."""
+    return _file_of(job).is_file()
 
 
 def sql_definition(job: Callable) -> str:
     """One DuckDB statement, over the input tables under their own names, that returns what `job` does."""
-    statement = f"SELECT * FROM ({_read(job.__module__.rpartition('.')[0], job.__name__)})"
+    statement = f"SELECT * FROM ({_file_of(job).read_text('utf-8')})"
     views = []
     for view in reversed(_VIEWS):
         if re.search(rf"\b{view}\b", " ".join([statement, *views])):
-            views.insert(0, f"{view} AS MATERIALIZED ({_read('tallyloom.sources', view)})")
+            views.insert(0, f"{view} AS MATERIALIZED ({_file('tallyloom.sources', view).read_text('utf-8')})")
     return f"WITH {', '.join(views)} {statement}" if views else statement
 
 
-def _read(package: str, name: str) -> str:
-    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def _file_of(job: Callable) -> Traversable:
+    return _file(job.__module__.rpartition(".")[0], job.__name__)
+
+
+def _file(package: str, name: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"

@@ -22,7 +22,7 @@ def duration(seconds: float) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    return ((ts - F.expr(_EPOCH)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", ts - F.expr(_EPOCH), duration(1 / MICROS_PER_SECOND))
 
 
 def from_epoch_micros(instant: Column) -> Column:
@@ -40,11 +40,6 @@ def slots_within(instant: Column, reach: Column | int, width: int) -> Column:
     return F.sequence(first, last, F.lit(width).cast("bigint"))
 
 
-def period_start(ts: Column, seconds: float) -> Column:
-    """The start of the epoch-aligned period of that many seconds that holds `ts`."""
-    return from_epoch_micros(slot_start(epoch_micros(ts), micros(seconds)))
-
-
 def hour_start(ts: Column) -> Column:
     """The start of the clock hour of `ts`. Spark allows one such expression per select."""
     return F.window(ts, "1 hour").start

@@ -50,7 +50,8 @@ def highest_balance(
     orders = orders_around(set(pairs_by_day))
 
     if sum(pairs_by_day.values()) > few_pairs:
-        ledger = pair_ledger(_involved(orders, periods, key, period, band_seconds), [key], band_seconds, period_seconds=1)
+        involved = _involved(orders, periods, key, period, band_seconds)
+        ledger = pair_ledger(involved, [key], band_seconds, period_seconds=1)
         seconds = ledger.groupBy(key, "window_start").agg(*sums(*PERIOD_TOTALS))
         periods = _contenders(_with_opening(seconds, "window_start", periods, key, period), [key, "period"])
         period = micros(1)
@@ -79,7 +80,7 @@ def _contenders(totals: DataFrame, within: Sequence[str]) -> DataFrame:
     balances = materialize(totals.withColumn("opening", F.col("opening") + so_far - F.col("profit")))
     reached = balances.agg(F.max(F.col("opening") + F.col("profit"))).scalar()
     at_most = F.col("opening") + F.col("gain_ceiling")
-    return balances.where((at_most >= reached) & (at_most > 0) & (F.col("gain_ceiling") > 0))
+    return materialize(balances.where((at_most >= reached) & (at_most > 0) & (F.col("gain_ceiling") > 0)))
 
 
 def _involved(orders: DataFrame, periods: DataFrame, key: str, period: int, band_seconds: float) -> DataFrame:

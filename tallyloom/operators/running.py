@@ -18,6 +18,8 @@ from tallyloom.storage import materialize
 
 # Chunks are hashed to tasks, so several per task even out the load.
 CHUNKS_PER_PARTITION = 4
+ROWS_PER_CHUNK = 5_000_000
+MAX_CHUNKS = 65_536
 SAMPLES_PER_CHUNK = 16
 
 
@@ -95,11 +97,12 @@ def join_as_of(
 def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
     """A sorted literal array of places that divide the rows evenly, and its length.
 
-    The sample's size follows the number of shuffle partitions, not the data. Any sorted cuts give
-    the right result; fixing them in the plan makes a retried task cut its rows the same way.
+    `MAX_CHUNKS` bounds the sample. It only steers the load, as any sorted cuts give the right result;
+    fixing them in the plan makes a retried task cut its rows the same way.
     """
-    n_chunks = CHUNKS_PER_PARTITION * int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, n_chunks * SAMPLES_PER_CHUNK / max(places.count(), 1))
+    n_rows, n_partitions = places.count(), int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_chunks = min(max(CHUNKS_PER_PARTITION * n_partitions, n_rows // ROWS_PER_CHUNK), MAX_CHUNKS)
+    share = min(1.0, n_chunks * SAMPLES_PER_CHUNK / max(n_rows, 1))
     chosen = F.filter(F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % SAMPLES_PER_CHUNK == 0)
     as_json, n_cuts = places.sample(share, seed=0).agg(F.to_json(chosen), F.size(chosen)).first()
     return F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema["_place"].dataType))), n_cuts

@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import marked_up, within_half_a_cent
-from tallyloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_micros, from_epoch_micros, micros, slot_start
+from tallyloom.functions.times import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_HOUR,
+    epoch_micros,
+    from_epoch_micros,
+    micros,
+    slot_start,
+)
+from tallyloom.operators.decoding import decode_orders
 from tallyloom.operators.lateness import hour_closings
 from tallyloom.operators.latest import latest_per_key
 from tallyloom.operators.running import join_as_of
@@ -83,6 +91,24 @@ def sink_reconciliation(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     )
 
 
+def resend_impact(spark: SparkSession, inputs: InputsLike) -> DataFrame:
+    """Show per lane and day how much of the published totals stems from records that were sent again.
+
+    Records of a lane with the same `ts` and line are copies; all but one of them count as resent.
+    """
+    copies, amount = F.col("count"), F.col("amount")
+    return (
+        decode_orders(read_order_records(spark, inputs).groupBy("lane", "ts", "line").count())
+        .groupBy("lane", F.col("ts").cast("date").alias("order_date"))
+        .agg(
+            F.sum(copies).alias("n_orders"),
+            F.sum(copies - 1).alias("n_resent"),
+            F.sum(amount * copies).alias("amount"),
+            F.sum(amount * (copies - 1)).alias("resent_amount"),
+        )
+    )
+
+
 def feed_outages(spark: SparkSession, inputs: InputsLike, *, tolerated_seconds: int = 1800) -> DataFrame:
     """Find the periods longer than `tolerated_seconds` in which an order topic fell silent.
 

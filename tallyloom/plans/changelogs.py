@@ -1,15 +1,21 @@
-"""Every single update of the live totals, rebuilt from history.
+"""Every single update of the live results, rebuilt from history.
 
 A stream publishes one update per micro-batch. These jobs give the value after each order or pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.pairing import PAIR_ORDER, pair_orders
+from tallyloom.functions.money import ratio
+from tallyloom.functions.times import from_epoch_micros, hour_start
+from tallyloom.operators.lateness import in_open_hours, lane_spans
+from tallyloom.operators.pairing import BAND_SECONDS, PAIR_ORDER, PAIRING_COLUMNS, pair_orders
 from tallyloom.operators.running import with_running
+from tallyloom.schemas import PURCHASE, SALE
 from tallyloom.sources import InputsLike, read_orders
 from tallyloom.storage import materialize
 
@@ -28,14 +34,61 @@ def running_profit(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     return with_running(pairs, order=PAIR_ORDER, sums={"running_profit": F.col("profit")})
 
 
+def running_avg_spend(spark: SparkSession, inputs: InputsLike) -> DataFrame:
+    """Give the average unit price of its type and of all socks after each purchase, by arrival."""
+    sums = {"spend": F.col("amount"), "units": F.col("quantity")}
+    purchases = read_orders(spark, inputs, PURCHASE).select("record_id", "sock_type", "amount", "quantity")
+    for average, keys in (("type_avg_unit_price", ["sock_type"]), ("overall_avg_unit_price", [])):
+        purchases = (
+            with_running(materialize(purchases), keys=keys, order=["record_id"], sums=sums)
+            .withColumn(average, ratio(F.col("spend"), F.col("units")))
+            .drop(*sums)
+        )
+    return purchases.drop("amount", "quantity")
+
+
+def running_hourly_totals(spark: SparkSession, inputs: InputsLike) -> DataFrame:
+    """Give its hour's revenue or expenses after each order that arrives while the hour is open."""
+    orders = materialize(_in_open_hours(spark, inputs, 0).select("lane", "record_id", "window_start", "amount"))
+    return with_running(
+        orders, keys=["lane", "window_start"], order=["record_id"], sums={"running_total": F.col("amount")}
+    )
+
+
+def running_hourly_profit(spark: SparkSession, inputs: InputsLike) -> DataFrame:
+    """Give its hour's profit after each pair that forms while the hour is open, in the order of event time."""
+    pairs = (
+        pair_orders(_in_open_hours(spark, inputs, BAND_SECONDS), on=["sock_id", "window_start"])
+        .where(F.col("window_start") == hour_start(F.col("pair_ts")))
+        .select(*_PAIR_COLUMNS, "window_start", "profit")
+    )
+    return with_running(
+        materialize(pairs), keys=["window_start"], order=PAIR_ORDER, sums={"running_profit": F.col("profit")}
+    )
+
+
 def best_type_history(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """List every pair at which a sock type's running profit broke the record of all types."""
-    pairs = pair_orders(read_orders(spark, inputs)).select(
-        *_PAIR_COLUMNS, F.col("sale_sock_type").alias("sock_type"), "profit"
-    )
-    totals = with_running(
-        materialize(pairs), keys=["sock_type"], order=PAIR_ORDER, sums={"peak_profit": F.col("profit")}
+    return _broken_records(read_orders(spark, inputs), ["sock_type"])
+
+
+def best_supplier_history(spark: SparkSession, inputs: InputsLike) -> DataFrame:
+    """List every pair at which a supplier's running profit broke the record of all suppliers."""
+    return _broken_records(read_orders(spark, inputs), ["supplier_id", "supplier_name"])
+
+
+def _in_open_hours(spark: SparkSession, inputs: InputsLike, reach_seconds: float) -> DataFrame:
+    orders = materialize(read_orders(spark, inputs).select(*PAIRING_COLUMNS))
+    kept = in_open_hours(orders, {}, lane_spans(orders), reach_seconds)
+    return kept.withColumn("window_start", from_epoch_micros(F.col("hour")))
+
+
+def _broken_records(orders: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Pairs count for the group that their sale names in the first of the `labels`."""
+    pairs = pair_orders(orders).select(
+        *_PAIR_COLUMNS, *[F.col(f"{SALE}_{name}").alias(name) for name in labels], "profit"
     )
+    totals = with_running(materialize(pairs), keys=labels[:1], order=PAIR_ORDER, sums={"peak_profit": F.col("profit")})
     # Only a gain that ends above zero can set a record.
     contenders = materialize(totals.where("profit > 0 AND peak_profit > 0").drop("profit"))
     return (

@@ -59,10 +59,14 @@ def pair_table_backfill(
 def catalog_decode(spark: SparkSession, inputs: InputsLike, output_dir: str | None = None) -> DataFrame:
     """Unpack every catalog message into a typed row, flagging the broken ones.
 
-    The written table also keeps the raw text of each broken message, as `invalid_message`.
+    The broken messages are also set aside as they came, in `rejected_catalog_messages`.
     """
+    folder = output_folder(spark, output_dir)
     columns = ["record_id", "ts", "lane", "valid", "sock_id", *CATALOG_VALUES]
     decoded = decode_messages(read_table(spark, inputs, "catalog_topic"), CATALOG_ENVELOPE).selectExpr(
         *columns, "IF(valid, NULL, message) AS invalid_message"
     )
-    return write_result(decoded, f"{output_folder(spark, output_dir)}/catalog_messages").select(*columns)
+    decoded = write_result(decoded, f"{folder}/catalog_messages")
+    rejected = decoded.where("NOT valid").selectExpr("record_id", "ts", "lane", "invalid_message AS message")
+    write_result(rejected, f"{folder}/rejected_catalog_messages")
+    return decoded.select(*columns)

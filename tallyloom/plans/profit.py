@@ -1,6 +1,6 @@
 """Who earns the profit of matched sales and purchases, and how much the matching rule matters.
 
-None of these reports forms the pairs; see `operators.band_totals`.
+None of these reports lists all pairs; see `operators.band_totals`.
 """
 
 from __future__ import annotations
@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.messages import type_code
 from tallyloom.functions.money import sum_or_zero, sums
+from tallyloom.functions.times import SECONDS_PER_DAY
 from tallyloom.operators.band_totals import pair_ledger, partner_totals
-from tallyloom.operators.pairing import BAND_SECONDS
+from tallyloom.operators.pairing import BAND_SECONDS, PAIRING_COLUMNS
+from tallyloom.operators.peaks import PERIOD_TOTALS, highest_balance
 from tallyloom.schemas import SALE
 from tallyloom.sources import InputsLike, read_orders
+from tallyloom.storage import materialize
 
 
 def profit_by_type(spark: SparkSession, inputs: InputsLike, *, band_seconds: float = BAND_SECONDS) -> DataFrame:
@@ -42,6 +46,22 @@ def best_supplier_current(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     return profit_by_supplier(spark, inputs).orderBy(F.desc("profit"), "supplier_id").limit(1)
 
 
+def best_type_code_peak(spark: SparkSession, inputs: InputsLike) -> DataFrame:
+    """Give the highest running profit by the legacy numeric type key, which merges anagrams.
+
+    It explains figures that were published under that key. `sock_type` is that of the sale that set
+    the mark. There is no row unless a running profit has been above zero.
+    """
+    code = F.when(F.col("lane") == SALE, type_code(F.col("sock_type")))
+    orders = materialize(read_orders(spark, inputs).select(*PAIRING_COLUMNS, "sock_type", code.alias("type_code")))
+    days = (
+        pair_ledger(orders, ["type_code"], period_seconds=SECONDS_PER_DAY)
+        .groupBy("type_code", "window_start")
+        .agg(*sums(*PERIOD_TOTALS))
+    )
+    return highest_balance(days, lambda _: orders, ["type_code", "sock_type"])
+
+
 def hourly_leaders(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Name each hour's most profitable sock type and, independently, its most profitable supplier."""
     totals = (

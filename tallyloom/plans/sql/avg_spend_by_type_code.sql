@@ -1,14 +1,7 @@
-WITH coded AS (
-    SELECT *,
-        list_sum([
-            if(point < 65536, point, 55296 + (point - 65536) // 1024 + 56320 + (point - 65536) % 1024)
-            FOR point IN [unicode(sock_type[i]) FOR i IN range(1, length(sock_type) + 1)]
-        ]) AS code
-    FROM valid_orders
-    WHERE lane = 'purchase'
-)
-SELECT coalesce(code, 0)::BIGINT AS type_code, arg_max(sock_type, record_id) AS sock_type,
-    count(DISTINCT sock_type) AS n_types, sum(quantity)::BIGINT AS total_quantity, sum(amount) AS total_spend,
+SELECT type_code, arg_max(sock_type, record_id) AS sock_type, count(DISTINCT sock_type) AS n_types,
+    sum(quantity)::BIGINT AS total_quantity, sum(amount) AS total_spend,
     sum(amount)::DOUBLE / nullif(sum(quantity), 0) AS avg_unit_price
-FROM coded
-GROUP BY 1
+FROM valid_orders
+JOIN type_codes USING (sock_type)
+WHERE lane = 'purchase'
+GROUP BY type_code

@@ -54,18 +54,27 @@ class BatchTable:
     def next_batch_id(self) -> int:
         return max((commit.last + 1 for commit in self._commits()), default=0)
 
-    def append(self, batch_id: int, rows: DataFrame, note: dict | None = None, condense: Condenser | None = None) -> None:
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch is a replay. A stream replays only its last one, so an older id is an error."""
+        last = self.next_batch_id() - 1
+        if batch_id < last:
+            raise ValueError(f"{self.path} has batch {last} but is given batch {batch_id}; was the checkpoint lost?")
+        return batch_id == last
+
+    def append(
+        self, batch_id: int, rows: DataFrame, note: dict | None = None, condense: Condenser | None = None
+    ) -> None:
         """Add a batch, unless it is there already. `note` is stored with it in the same step.
 
         `condense` may drop or combine rows whenever earlier batches are merged.
         """
-        if batch_id >= self.next_batch_id():
+        if not self.has(batch_id):
             self._merge_before(batch_id, condense)
             self._commit(batch_id, batch_id, rows, note)
 
     def replace(self, batch_id: int, rows: DataFrame, note: dict | None = None) -> None:
         """Make `rows` the whole table as of this batch, unless the batch is there already."""
-        if batch_id >= self.next_batch_id():
+        if not self.has(batch_id):
             self._commit(0, batch_id, rows, note)
 
     def read(self, *, before: int | None = None, days: DayFilter | None = None) -> DataFrame:

@@ -22,13 +22,12 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """Length of this file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
-
     def children(self) -> list[str]:
         """Names of the entries of this folder; none if it does not exist."""
         if not self._fs.exists(self._path):

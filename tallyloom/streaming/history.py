@@ -19,15 +19,12 @@ from pyspark.sql import functions as F
 from tallyloom.functions.money import sums
 from tallyloom.functions.times import SECONDS_PER_DAY
 from tallyloom.operators.band_totals import pair_ledger
-from tallyloom.operators.pairing import having_partner, meetings, pair_orders
+from tallyloom.operators.pairing import PAIRING_COLUMNS, having_partner, meetings, pair_orders
 from tallyloom.operators.peaks import PERIOD_TOTALS
 from tallyloom.sinks import BatchTable, days_in
 from tallyloom.storage import cached
 from tallyloom.streaming.runner import StreamJob
 
-# What every result that depends on pairs needs to know of an order.
-PAIRING_COLUMNS = ("lane", "record_id", "ts", "sock_id", "quantity", "amount")
-
 
 class Arrival:
     """One micro-batch of orders that has been added to the history, and the pairs that it completes."""
@@ -64,7 +61,7 @@ class Arrival:
 
     def orders_around(self, days: set[date]) -> DataFrame:
         """All orders so far that can be part of a pair on one of the days."""
-        return self._history.read(before=self.batch_id + 1, days=self._around(days))
+        return self._history.read(days=self._around(days))
 
     def _around(self, days: set[date]) -> Callable[[date], bool]:
         reach = math.ceil(self.band_seconds / SECONDS_PER_DAY)

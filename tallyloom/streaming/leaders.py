@@ -54,10 +54,10 @@ class Leader:
 
     def update(self, arrival: Arrival) -> None:
         self._days.append(arrival.batch_id, self._per_day(arrival.daily_totals), condense=self._per_day)
-        days = self._days.read(before=arrival.batch_id + 1)
-        if days.isEmpty():
+        if self._days.read_batch(arrival.batch_id).isEmpty():
             return
-        best = highest_balance(self._per_day(days), arrival.orders_around, self._labels, arrival.band_seconds)
+        days = self._per_day(self._days.read())
+        best = highest_balance(days, arrival.orders_around, self._labels, arrival.band_seconds)
         published = (
             best.agg(*[F.first(name).alias(name) for name in best.columns])
             .fillna({self._labels[-1]: NO_LEADER, "peak_profit": 0})

@@ -108,7 +108,7 @@ class StreamJob:
         table = KeyedTable(self.spark, self.output_path(name), totals.schema.toNullable(), keys)
 
         def upsert(updates: DataFrame, batch_id: int) -> None:
-            if batch_id < table.log.next_batch_id():
+            if table.log.has(batch_id):
                 # The table has this batch, but Spark saves the aggregation's state only as it is read.
                 updates.write.save(format="noop", mode="append")
             table.upsert(batch_id, updates)

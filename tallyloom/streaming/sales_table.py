@@ -77,7 +77,8 @@ def sink_table_upsert(spark: SparkSession, inputs: InputsLike, settings: StreamS
         rejected = BatchTable(spark, job.output_path("rejected_sink_messages"), INPUT_SCHEMAS["sink_topic"])
         target = SalesTable(job, "stored_sales")
         # The copy is the table's batch 0, so the stream's batches count from 1.
-        target.upsert(stored.withColumn("record_id", F.lit(None).cast("bigint")), 0)
+        if target.table.log.next_batch_id() <= 1:
+            target.upsert(stored.withColumn("record_id", F.lit(None).cast("bigint")), 0)
 
         def drain(batch: DataFrame, batch_id: int) -> None:
             rejected.append(batch_id, cached(batch).where("NOT valid"))

@@ -22,12 +22,11 @@ from tallyloom.operators.lateness import (
     of_other_lane,
     open_hours,
 )
-from tallyloom.operators.pairing import meetings
+from tallyloom.operators.pairing import PAIRING_COLUMNS, meetings
 from tallyloom.schemas import LANES, MONEY, PURCHASE, SALE, TERMS
 from tallyloom.sinks import BatchTable, KeyedTable
 from tallyloom.sources import InputsLike, read_order_records, read_orders
 from tallyloom.storage import cached
-from tallyloom.streaming.history import PAIRING_COLUMNS
 from tallyloom.streaming.runner import DRAIN_ONCE, StreamJob, StreamSettings
 
 _WINDOW = "window_start timestamp_ntz, window_end timestamp_ntz"
