@@ -34,10 +34,9 @@ def slot_start(instant: Column, width: int) -> Column:
     return instant - F.pmod(instant, F.lit(width))
 
 
-def slots_within(instant: Column, reach: Column | int, width: int) -> Column:
-    """The starts of all slots that have a moment at most `reach` away from `instant`."""
-    first, last = slot_start(instant - reach, width), slot_start(instant + reach, width)
-    return F.sequence(first, last, F.lit(width).cast("bigint"))
+def slots_between(first: Column, last: Column, width: int) -> Column:
+    """The starts of all slots that have a moment from `first` to `last`."""
+    return F.sequence(slot_start(first, width), slot_start(last, width), F.lit(width).cast("bigint"))
 
 
 def hour_start(ts: Column) -> Column:

@@ -20,7 +20,7 @@ from tallyloom.functions.times import (
     from_epoch_micros,
     micros,
     slot_start,
-    slots_within,
+    slots_between,
 )
 from tallyloom.operators.pairing import BAND_SECONDS
 from tallyloom.schemas import LANES, OTHER_LANE, PURCHASE, SALE
@@ -150,7 +150,7 @@ def _per_instant(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _spread(instants: DataFrame, reach: Column, width: int) -> DataFrame:
     """Copy each instant into every slot that lies within its `reach`."""
-    return instants.withColumn("_slot", F.explode(slots_within(F.col("_at"), reach, width)))
+    return instants.withColumn("_slot", F.explode(slots_between(F.col("_at") - reach, F.col("_at") + reach, width)))
 
 
 def _sum_in_band(value: Column, timeline: WindowSpec, band: int) -> Column:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import SECONDS_PER_HOUR, epoch_micros, micros, slot_start
+from tallyloom.functions.times import SECONDS_PER_HOUR, epoch_micros, micros, slots_between
 from tallyloom.operators.running import with_running
 from tallyloom.schemas import OTHER_LANE
 
@@ -78,7 +78,7 @@ def in_open_hours(orders: DataFrame, clocks: Clocks, spans: Mapping[str, Span],
     `clocks` are those before these orders, and `spans` their `lane_spans`.
     """
     at, reach = F.col("_at"), micros(reach_seconds)
-    reached = F.sequence(slot_start(at, HOUR), slot_start(at + reach, HOUR), F.lit(HOUR))
+    reached = slots_between(at, at + reach, HOUR)
     visits = orders.withColumn("_at", epoch_micros(F.col("ts"))).withColumn("hour", F.explode(reached))
     opens_hour = F.when(F.col("hour") <= at, F.col("record_id"))
     closings = hour_closings(visits.groupBy("lane", "hour").agg(F.min(opens_hour).alias("first_record_id")))

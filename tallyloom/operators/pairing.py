@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import epoch_micros, micros, slot_start, slots_within
+from tallyloom.functions.times import epoch_micros, micros, slot_start, slots_between
 from tallyloom.schemas import PURCHASE, SALE
+from tallyloom.session import shuffle_partitions
 
 BAND_SECONDS = 5
 
@@ -28,11 +29,14 @@ def in_lane(orders: DataFrame, lane: str) -> DataFrame:
     return orders.where(F.col("lane") == lane)
 
 
-def pair_orders(orders: DataFrame, band_seconds: float = BAND_SECONDS, on: Sequence[str] = ("sock_id",)) -> DataFrame:
+def pair_orders(
+    orders: DataFrame, band_seconds: float = BAND_SECONDS, on: Sequence[str] = ("sock_id",), *, dense: bool = False
+) -> DataFrame:
     """One row for every sale and purchase that agree in `on` and whose `ts` are at most the band apart.
 
     Each side keeps its columns under the prefix `sale_` or `purchase_`. `pair_ts` is the later of
-    the two times and `profit` the sale's amount minus the purchase's.
+    the two times and `profit` the sale's amount minus the purchase's. `dense` says that there may be
+    far more pairs than orders, so that Spark must not merge partitions merely because they are small.
     """
     band = micros(band_seconds)
     width = max(2 * band, 1)
@@ -47,9 +51,14 @@ def pair_orders(orders: DataFrame, band_seconds: float = BAND_SECONDS, on: Seque
 
     sale_at, purchase_at = F.col("_sale_at"), F.col("_purchase_at")
     sales = side(SALE).withColumn("_slot", slot_start(sale_at, width))
-    purchases = side(PURCHASE).withColumn("_slot", F.explode(slots_within(purchase_at, band, width)))
+    reached = slots_between(purchase_at - band, purchase_at + band, width)
+    purchases = side(PURCHASE).withColumn("_slot", F.explode(reached))
+    keys = [*on, "_slot"]
+    if dense:
+        n_partitions = shuffle_partitions(orders.sparkSession)
+        sales, purchases = sales.repartition(n_partitions, *keys), purchases.repartition(n_partitions, *keys)
     return (
-        sales.join(purchases, [*on, "_slot"])
+        sales.join(purchases, keys)
         .where(F.abs(sale_at - purchase_at) <= band)
         .drop("_slot", "_sale_at", "_purchase_at")
         .withColumn("pair_ts", F.greatest("sale_ts", "purchase_ts"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import sums
-from tallyloom.functions.times import SECONDS_PER_DAY, epoch_micros, micros, slot_start
+from tallyloom.functions.times import SECONDS_PER_DAY, epoch_micros, micros, slots_between
 from tallyloom.operators.band_totals import pair_ledger
 from tallyloom.operators.pairing import BAND_SECONDS, PAIR_ORDER, in_lane, pair_orders
 from tallyloom.operators.running import with_running
@@ -24,8 +24,12 @@ from tallyloom.storage import materialize
 
 PERIOD_TOTALS = ("n_pairs", "profit", "gain_ceiling")
 
-# Up to this many pairs are listed more quickly than they are narrowed down further.
-FEW_PAIRS = 5_000_000
+# Up to this many pairs are listed more quickly than they are narrowed down, even by a single task.
+FEW_PAIRS = 500_000
+PAIRS_PER_SHARE = 250_000
+
+_SECOND, _DAY = micros(1), micros(SECONDS_PER_DAY)
+_MATCH = ("sock_id", "period")
 
 
 def highest_balance(
@@ -44,25 +48,22 @@ def highest_balance(
     day. `orders_around` gives at least the orders within the band of some days.
     """
     key = labels[0]
-    period = micros(SECONDS_PER_DAY)
-    periods = _contenders(daily_totals.withColumn("opening", F.lit(0)), [key])
-    pairs_by_day = dict(periods.groupBy(F.col("window_start").cast("date")).sum("n_pairs").collect())
+    days = _contenders(daily_totals.withColumn("opening", F.lit(0)), [key])
+    pairs_by_day = dict(days.groupBy(F.col("window_start").cast("date")).sum("n_pairs").collect())
     orders = orders_around(set(pairs_by_day))
 
-    if sum(pairs_by_day.values()) > few_pairs:
-        involved = _involved(orders, periods, key, period, band_seconds)
-        ledger = pair_ledger(involved, [key], band_seconds, period_seconds=1)
-        seconds = ledger.groupBy(key, "window_start").agg(*sums(*PERIOD_TOTALS))
-        periods = _contenders(_with_opening(seconds, "window_start", periods, key, period), [key, "period"])
-        period = micros(1)
+    from_sale = [F.col(f"{SALE}_{name}").alias(name) for name in (*labels, "opening")]
+    columns = [*PAIR_ORDER, "period", "profit", *from_sale]
+    if sum(pairs_by_day.values()) <= few_pairs:
+        pairs = _pairs_of_days(orders, days, key, band_seconds).select(*columns)
+        gains = pairs.withColumn("gain", F.sum("profit").over(Window.partitionBy(key, "period").orderBy(*PAIR_ORDER)))
+    else:
+        seconds = _contenders(_second_totals(orders, days, key, band_seconds), [key, "period"])
+        pairs = materialize(_pairs_of_seconds(orders, seconds, key, band_seconds).select(*columns))
+        gains = with_running(pairs, keys=[key, "period"], order=PAIR_ORDER, sums={"gain": F.col("profit")})
 
-    pairs = pair_orders(_involved(orders, periods, key, period, band_seconds), band_seconds).select(
-        *PAIR_ORDER, "profit", *[F.col(f"{SALE}_{name}").alias(name) for name in labels]
-    )
-    pairs = materialize(_with_opening(pairs, "pair_ts", periods, key, period))
     return (
-        with_running(pairs, keys=[key, "period"], order=PAIR_ORDER, sums={"gain": F.col("profit")})
-        .withColumn("peak_profit", F.col("opening") + F.col("gain"))
+        gains.withColumn("peak_profit", F.col("opening") + F.col("gain"))
         .where("peak_profit > 0")
         .orderBy(F.desc("peak_profit"), *PAIR_ORDER)
         .limit(1)
@@ -83,16 +84,48 @@ def _contenders(totals: DataFrame, within: Sequence[str]) -> DataFrame:
     return materialize(balances.where((at_most >= reached) & (at_most > 0) & (F.col("gain_ceiling") > 0)))
 
 
-def _involved(orders: DataFrame, periods: DataFrame, key: str, period: int, band_seconds: float) -> DataFrame:
-    """The purchases, and of the sales those that can have a pair in one of their group's `periods`."""
-    start = epoch_micros(F.col("window_start"))
-    starts = F.sequence(slot_start(start - micros(band_seconds), period), start, F.lit(period).cast("bigint"))
-    wanted = periods.select(key, F.explode(starts).alias("period"))
-    sales = in_lane(orders, SALE).withColumn("period", slot_start(epoch_micros(F.col("ts")), period))
-    return sales.join(wanted, [key, "period"], "left_semi").drop("period").unionByName(in_lane(orders, PURCHASE))
+def _second_totals(orders: DataFrame, days: DataFrame, key: str, band_seconds: float) -> DataFrame:
+    """The totals of each second of these `days`, with the day as `period` and its `opening`."""
+    sales, purchases = _taking_part(orders, days, key, _DAY, band_seconds)
+    both = sales.drop("n_pairs").unionByName(purchases, allowMissingColumns=True)
+    return (
+        pair_ledger(both, [key, "opening"], band_seconds, on=_MATCH, period_seconds=1)
+        .where(_in_period("window_start", _DAY))
+        .groupBy(key, "period", "opening", "window_start")
+        .agg(*sums(*PERIOD_TOTALS))
+    )
+
+
+def _pairs_of_days(orders: DataFrame, days: DataFrame, key: str, band_seconds: float) -> DataFrame:
+    sales, purchases = _taking_part(orders, days, key, _DAY, band_seconds)
+    both = sales.unionByName(purchases, allowMissingColumns=True)
+    return pair_orders(both, band_seconds, _MATCH).where(_in_period("pair_ts", _DAY))
+
+
+def _pairs_of_seconds(orders: DataFrame, seconds: DataFrame, key: str, band_seconds: float) -> DataFrame:
+    """Few orders can make very many pairs, which Spark cannot tell from the size of a shuffle.
+
+    The ledger can, so a second's sales are split into as many shares as its pairs call for.
+    """
+    sales, purchases = _taking_part(orders, seconds, key, _SECOND, band_seconds)
+    sales = sales.withColumn("share", F.pmod(F.xxhash64("record_id"), F.ceil(F.col("n_pairs") / PAIRS_PER_SHARE)))
+    purchases = purchases.join(sales.select(*_MATCH, "share").distinct(), list(_MATCH))
+    both = materialize(sales.unionByName(purchases, allowMissingColumns=True))
+    return pair_orders(both, band_seconds, [*_MATCH, "share"], dense=True).where(_in_period("pair_ts", _SECOND))
+
+
+def _taking_part(
+    orders: DataFrame, periods: DataFrame, key: str, width: int, band_seconds: float
+) -> tuple[DataFrame, DataFrame]:
+    """Sales and purchases, once for each `period` that they can have a pair in.
+
+    Of the sales only those remain for which it is one of their group's `periods`.
+    """
+    at = epoch_micros(F.col("ts"))
+    visits = orders.withColumn("period", F.explode(slots_between(at, at + micros(band_seconds), width)))
+    wanted = periods.select(key, epoch_micros(F.col("window_start")).alias("period"), "opening", "n_pairs")
+    return in_lane(visits, SALE).join(wanted, [key, "period"]), in_lane(visits, PURCHASE)
 
 
-def _with_opening(rows: DataFrame, ts: str, periods: DataFrame, key: str, period: int) -> DataFrame:
-    """The rows whose `ts` lies in one of their group's `periods`, with that `period` and its `opening`."""
-    openings = periods.select(key, epoch_micros(F.col("window_start")).alias("period"), "opening")
-    return rows.withColumn("period", slot_start(epoch_micros(F.col(ts)), period)).join(openings, [key, "period"])
+def _in_period(ts: str, width: int) -> Column:
+    return (epoch_micros(F.col(ts)) - F.col("period")).between(0, width - 1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.barrier import computed_once
+from tallyloom.session import shuffle_partitions
 from tallyloom.storage import materialize
 
 # Chunks are hashed to tasks, so several per task even out the load.
@@ -100,7 +101,7 @@ def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
     `MAX_CHUNKS` bounds the sample. It only steers the load, as any sorted cuts give the right result;
     fixing them in the plan makes a retried task cut its rows the same way.
     """
-    n_rows, n_partitions = places.count(), int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_rows, n_partitions = places.count(), shuffle_partitions(places.sparkSession)
     n_chunks = min(max(CHUNKS_PER_PARTITION * n_partitions, n_rows // ROWS_PER_CHUNK), MAX_CHUNKS)
     share = min(1.0, n_chunks * SAMPLES_PER_CHUNK / max(n_rows, 1))
     chosen = F.filter(F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % SAMPLES_PER_CHUNK == 0)

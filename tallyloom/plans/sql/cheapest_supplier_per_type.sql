@@ -1,5 +1,5 @@
 WITH offers AS (
-    SELECT *, round(buy_price::VARCHAR::DECIMAL(38, 20), 2)::DECIMAL(18, 2) AS best_price
+    SELECT *, round(buy_price::DOUBLE::DECIMAL(38, 20), 2)::DECIMAL(18, 2) AS best_price
     FROM socks
     JOIN suppliers USING (supplier_id)
     WHERE buy_price > 0 AND buy_price < 1000000

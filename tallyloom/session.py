@@ -26,3 +26,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Get or create a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tallyloom").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallyloom.definitions import sql_definition
+from tallyloom.plans.landing import order_decode
 from tallyloom.schemas import INPUT_SCHEMAS
 
 MONDAY = datetime(2025, 2, 3)
@@ -39,22 +40,21 @@ def topic(records: Iterable[tuple[float, str | None]], first_id: int = 1) -> lis
     return [(record_id, at(seconds), None, text) for record_id, (seconds, text) in enumerate(records, first_id)]
 
 
-def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
+def _arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
     columns = [column.split() for column in INPUT_SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def add_files(folder: Path, **tables: Sequence[tuple] | pa.Table) -> str:
+def add_files(folder: Path, **tables: Sequence[tuple]) -> str:
     """Add one more file to each named table in `folder`. Tables that are not there yet start empty."""
     for name in INPUT_SCHEMAS:
         path = folder / f"{name}.parquet"
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            rows = tables.get(name, [])
             # A running stream ignores hidden files, and so never sees one half written.
             hidden, n_files = path / ".next", len(list(path.glob("*.parquet")))
-            pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), hidden)
+            pq.write_table(_arrow_table(name, tables.get(name, [])), hidden)
             hidden.rename(path / f"{n_files:04d}.parquet")
     return str(folder)
 
@@ -67,6 +67,13 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def valid_orders(folder: str | Path, lane: str) -> list[dict]:
+    """A lane's orders with their `amount`, decoded without Spark."""
+    orders = run_sql(folder, f"SELECT * FROM ({sql_definition(order_decode)}) WHERE lane = '{lane}'").to_pylist()
+    # The plus sign turns Python's negative zero into zero.
+    return [order | {"amount": +(order["price"] * order["quantity"])} for order in orders]
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return _in_order(zip(*[column.to_pylist() for column in table.columns]))
