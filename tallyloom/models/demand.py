@@ -37,6 +37,7 @@ def demand_forecast(spark: SparkSession, inputs: InputsLike, output_dir: str | N
     day_totals = dict(daily.groupBy("day").sum("units").collect())
     test_start = first_test_day(max(day_totals, default=0))
     trading_days = {number: total for number, total in day_totals.items() if number < test_start}
+    n_earlier_days = test_start - min(trading_days, default=test_start)
 
     forecast = _forecast(daily.where(day < test_start), trading_days, range(test_start, test_start + TEST_DAYS))
     scored = forecast.join(daily, ["sock_type", "day"], "left").select(
@@ -44,7 +45,7 @@ def demand_forecast(spark: SparkSession, inputs: InputsLike, output_dir: str | N
         F.date_from_unix_date(day).alias("order_date"),
         F.coalesce(units, F.lit(0)).alias("actual_units"),
         "forecast_units",
-        F.try_divide("earlier_units", F.lit(test_start - min(trading_days, default=test_start))).alias("baseline_units"),
+        F.try_divide("earlier_units", F.lit(n_earlier_days)).alias("baseline_units"),
     )
     scored = write_result(scored, f"{folder}/demand_forecast")
     errors = [

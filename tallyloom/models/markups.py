@@ -88,7 +88,8 @@ def _regular_sales(spark: SparkSession, inputs: InputsLike) -> DataFrame:
         .where(F.col("quantity").between(MIN_QUANTITY, MAX_QUANTITY))
         .select("record_id", "ts", "sock_id", "sock_type", "price", "quantity")
     )
-    costed = join_as_of(sales, in_lane(read_catalog_entries(spark, inputs), SALE), keys=["sock_id"], values=["buy_price"])
+    published = in_lane(read_catalog_entries(spark, inputs), SALE)
+    costed = join_as_of(sales, published, keys=["sock_id"], values=["buy_price"])
     cost = F.col("match.buy_price")
     margin_in_cents = (F.col("price") - cost) * 100
     # Dividing whole cents makes equal markups come out as equal doubles.

@@ -38,9 +38,8 @@ def supplier_price_index(
         .groupBy("supplier_id", "sock_type")
         .agg(F.count("*").alias("n"), F.sum(F.log(price)).alias("logs"))
     )
-    types = cells.groupBy("sock_type").agg(*sums("n", "logs"))
-    listed = types.take(max_direct_types + 1)
-    effects = _solve_directly(cells, listed) if 0 < len(listed) <= max_direct_types else _solve_iteratively(cells)
+    types = cells.groupBy("sock_type").agg(*sums("n", "logs")).take(max_direct_types + 1)
+    effects = _solve_directly(cells, types) if 0 < len(types) <= max_direct_types else _solve_iteratively(cells)
     return effects.select("supplier_id", "n_socks", F.exp("effect").alias("price_index"))
 
 
@@ -61,7 +60,8 @@ def _solve_directly(cells: DataFrame, types: Sequence[Row]) -> DataFrame:
     counts, logs = np.array([row.n for row in types]), np.array([row.logs for row in types])
     levels = np.linalg.solve(np.diag(counts) - eliminated[:, :size], logs - eliminated[:, size])
     excess = F.col("logs") - F.col("n") * F.get(F.lit(levels.tolist()), "position")
-    return cells.groupBy("supplier_id").agg(F.sum("n").alias("n_socks"), (F.sum(excess) / (F.sum("n") + 1)).alias("effect"))
+    effect = F.sum(excess) / (F.sum("n") + 1)
+    return cells.groupBy("supplier_id").agg(F.sum("n").alias("n_socks"), effect.alias("effect"))
 
 
 def _eliminate_suppliers(size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,11 +80,8 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
     """Preconditioned conjugate gradients on the suppliers' equations, with the levels eliminated."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled = residual / (F.col("n_socks") + 1)
-    state = materialize(
-        _above_type_mean(cells, "logs").select(
-            "supplier_id", "n_socks", F.col("excess").alias("residual"), *[F.lit(0.0).alias(n) for n in ("effect", "direction")]
-        )
-    )
+    start = _above_type_mean(cells, "logs").withColumnRenamed("excess", "residual")
+    state = materialize(start.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
     previous_energy = float("inf")
     while True:
         energy, largest = state.agg(F.sum(residual * scaled), F.max(F.abs(residual))).first()

@@ -44,21 +44,23 @@ def with_running(
     sums, maxima = sums or {}, maxima or {}
     aggregate = {name: F.sum for name in sums} | {name: F.max for name in maxima}
     values = {**sums, **maxima}
-    group = F.struct(*keys) if keys else F.lit(0)
-    placed = rows.withColumn("_place", F.struct(group.alias("group"), F.struct(*order).alias("order")))
+    placed = _with_place(rows, [*keys, *order])
     cuts, n_cuts = _sample_cuts(placed.select("_place"))
-    chunked = _with_chunk(placed, cuts, n_cuts).withColumn("_group", F.col("_place.group")).drop("_place")
+    chunked = _with_chunk(placed, cuts, n_cuts).drop("_place")
 
-    # Only the groups at the two ends of a chunk can cross a cut: at most two rows per chunk.
-    ends = [F.get(cuts, F.col("_chunk") + side)["group"].eqNullSafe(F.col("_group")) for side in (-1, 0)]
+    def group_of(place: Column) -> Column:
+        return F.struct(*[place[name].alias(name) for name in keys]) if keys else F.lit(0)
+
+    # Only the groups at the two ends of a chunk can cross a cut. With at most two rows per chunk,
+    # their totals are small enough for one window and a broadcast, whatever the size of the data.
+    group = group_of(F.struct(*keys))
+    ends = [group_of(F.get(cuts, F.col("_chunk") + side)) == group for side in (-1, 0)]
     earlier_chunks = Window.partitionBy("_group").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         chunked.where(ends[0] | ends[1])
-        .groupBy("_chunk", "_group")
+        .groupBy("_chunk", group.alias("_group"))
         .agg(*[aggregate[name](value).alias(name) for name, value in values.items()])
-        .select(
-            "_chunk", "_group", *[aggregate[name](name).over(earlier_chunks).alias(f"_{name}") for name in values]
-        )
+        .select("_chunk", "_group", *[aggregate[name](name).over(earlier_chunks).alias(f"_{name}") for name in values])
     )
 
     within_chunk = (
@@ -95,6 +97,11 @@ def join_as_of(
     return matched.where("_asks").select(*rows.columns, "match")
 
 
+def _with_place(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # The cuts' fields are nullable. Were the place's not, it would be converted for every comparison.
+    return rows.withColumn("_place", F.struct(*columns).cast(rows.select(*columns).schema.toNullable()))
+
+
 def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
     """A sorted literal array of places that divide the rows evenly, and its length.
 

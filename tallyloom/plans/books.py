@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tallyloom.functions.money import sums
 from tallyloom.operators.band_totals import order_ledger
 from tallyloom.schemas import MONEY, PURCHASE, SALE
-from tallyloom.sinks import KeyedTable, output_folder, write_result
+from tallyloom.sinks import KeyedTable, output_folder
 from tallyloom.sources import InputsLike, read_order_records, read_orders
 
 
 def hourly_books_backfill(spark: SparkSession, inputs: InputsLike, output_dir: str | None = None) -> DataFrame:
     """Restate revenue, expenses and profit per hour, including the late orders that live windows drop.
 
-    A rerun replaces the hours of the written table.
+    A rerun replaces the hours that it finds orders for, and keeps those that have left the topics.
     """
     hours = (
         order_ledger(read_orders(spark, inputs))
@@ -26,7 +26,9 @@ def hourly_books_backfill(spark: SparkSession, inputs: InputsLike, output_dir: s
         .groupBy("window_start")
         .agg(*sums("n_sales", "revenue", "n_purchases", "expenses", "n_pairs", "profit"))
     )
-    return write_result(hours, f"{output_folder(spark, output_dir)}/hourly_books")
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/hourly_books", hours.schema, ["window_start"])
+    table.upsert(table.log.next_batch_id(), hours)
+    return table.read()
 
 
 def books_rollup(spark: SparkSession, inputs: InputsLike) -> DataFrame:
@@ -58,7 +60,9 @@ class DailyBooks:
     repeated, or was stopped midway, changes nothing. Only the days that it touches are read.
     """
 
-    SCHEMA = f"order_date date, sock_id bigint, units_sold bigint, revenue {MONEY}, units_bought bigint, expenses {MONEY}"
+    SCHEMA = (
+        f"order_date date, sock_id bigint, units_sold bigint, revenue {MONEY}, units_bought bigint, expenses {MONEY}"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark

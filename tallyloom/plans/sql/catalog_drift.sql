@@ -3,7 +3,8 @@ WITH published AS (
 ),
 compared AS (
     SELECT sock_id,
-        CASE WHEN p.sock_id IS NULL THEN 'unpublished' WHEN c.sock_id IS NULL THEN 'removed' ELSE 'changed' END AS drift,
+        CASE WHEN p.sock_id IS NULL THEN 'unpublished' WHEN c.sock_id IS NULL THEN 'removed' ELSE 'changed' END
+            AS drift,
         p.supplier_id <> c.supplier_id AS supplier_changed,
         p.supplier_name <> c.supplier_name AS name_changed,
         p.sock_type <> c.sock_type AS type_changed,

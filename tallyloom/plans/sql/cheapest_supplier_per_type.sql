@@ -5,7 +5,8 @@ WITH offers AS (
     WHERE buy_price > 0 AND buy_price < 1000000
 ),
 best AS (
-    SELECT sock_type, count(*) OVER (PARTITION BY sock_type) AS n_offers, sock_id, supplier_id, supplier_name, best_price
+    SELECT sock_type, count(*) OVER (PARTITION BY sock_type) AS n_offers,
+        sock_id, supplier_id, supplier_name, best_price
     FROM offers
     QUALIFY row_number() OVER (PARTITION BY sock_type ORDER BY best_price, sock_id) = 1
 )

@@ -1,5 +1,8 @@
 WITH hourly AS (
-    SELECT date_trunc('hour', ts) AS window_start, sum(amount) AS revenue FROM valid_orders WHERE lane = 'sale' GROUP BY 1
+    SELECT date_trunc('hour', ts) AS window_start, sum(amount) AS revenue
+    FROM valid_orders
+    WHERE lane = 'sale'
+    GROUP BY 1
 ),
 compared AS (
     SELECT *, median(revenue::DECIMAL(38, 3)) OVER (PARTITION BY isodow(window_start), hour(window_start)) AS usual

@@ -25,6 +25,8 @@ from tallyloom.storage import SharedPath, cached, no_rows, scratch_folder, scrat
 # on. Readers get as many batches' time to finish with a folder that was merged or replaced.
 MERGE_EVERY = 16
 
+_MANIFEST = "_manifest.json"
+
 DayFilter = Callable[[date], bool]
 Condenser = Callable[[DataFrame], DataFrame]
 
@@ -99,11 +101,8 @@ class BatchTable:
 
     def last_note(self, before: int | None = None) -> dict:
         """The note that came with the latest batch, or with the latest `before` a batch."""
-        for folder in self.folders(before)[:1]:
-            note = SharedPath(self.spark, f"{folder}/_note.json")
-            if note.is_file():
-                return json.loads(note.read_text())
-        return {}
+        folders = self.folders(before)
+        return _manifest(self.spark, folders[0])["note"] if folders else {}
 
     def _commit(self, first: int, last: int, rows: DataFrame, note: dict | None) -> None:
         commit = _Commit(first, last, f"{first:010d}-{last:010d}-{uuid.uuid4().hex}")
@@ -114,17 +113,18 @@ class BatchTable:
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{commit.folder}")
-        if note:
-            self._at(f"{commit.folder}/_note.json").write_text(json.dumps(note))
+        manifest = {"schema": self.schema.jsonValue(), "note": note or {}}
+        self._at(f"{commit.folder}/{_MANIFEST}").write_text(json.dumps(manifest))
         self._at(f"_commits/{commit.folder}").write_text("")
         self._written_here.append(commit)
         self._remove_superseded(before=last - MERGE_EVERY)
 
     def _merge_before(self, batch_id: int, condense: Condenser | None) -> None:
-        span = 1
-        while batch_id > 0 and batch_id % (span * MERGE_EVERY) == 0:
-            span *= MERGE_EVERY
-        parts = [commit for commit in self._current() if commit.first >= batch_id - span] if span > 1 else []
+        """Merge the widest block of batches that this batch is the first to leave."""
+        previous, block = max(self.next_batch_id() - 1, 0), 1
+        while previous // (block * MERGE_EVERY) != batch_id // (block * MERGE_EVERY):
+            block *= MERGE_EVERY
+        parts = [commit for commit in self._current() if commit.first // block == previous // block]
         if len(parts) > 1:
             rows = self._load([f"{self.path}/{commit.folder}" for commit in parts])
             self._commit(parts[-1].first, parts[0].last, condense(rows) if condense else rows, self.last_note())
@@ -256,17 +256,24 @@ def write_result(rows: DataFrame, path: str) -> DataFrame:
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job of this library has written."""
-    table = BatchTable(spark, str(path), StructType())
-    folders, note = table.folders(), table.last_note()
+    folders = BatchTable(spark, str(path), StructType()).folders()
     if not folders:
         # What Spark's own streaming sink wrote is plain Parquet.
-        return spark.read.parquet(table.path)
-    rows = spark.read.parquet(*folders, recursiveFileLookup=True)
+        if "_spark_metadata" in SharedPath(spark, str(path)).children():
+            return spark.read.parquet(str(path))
+        raise FileNotFoundError(f"no job has finished writing anything to {path}")
+
+    manifest = _manifest(spark, folders[0])
+    rows, note = BatchTable(spark, str(path), StructType.fromJson(manifest["schema"])).read(), manifest["note"]
     if "keys" not in note:
         return rows
     return latest_per_key(rows, note["keys"], note["order"]).where("NOT deleted").drop("batch_id", "deleted")
 
 
+def _manifest(spark: SparkSession, folder: str) -> dict:
+    return json.loads(SharedPath(spark, f"{folder}/{_MANIFEST}").read_text())
+
+
 def _conformed(field: StructField) -> Column:
     value = F.col(field.name).cast(field.dataType)
     if field.nullable:

@@ -75,7 +75,8 @@ def _numbered(parts: DataFrame, gap: Column) -> DataFrame:
     """Give the parts of a sock that overlap or nearly touch the same `run` number."""
     timeline = Window.partitionBy("sock_id").orderBy("first_ts", "is_new")
     reached = F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + gap
-    return parts.withColumn("starts", F.col("first_ts") > reached).withColumn("run", F.count_if("starts").over(timeline))
+    marked = parts.withColumn("starts", F.col("first_ts") > reached)
+    return marked.withColumn("run", F.count_if("starts").over(timeline))
 
 
 def _changed_runs(parts: DataFrame) -> DataFrame:

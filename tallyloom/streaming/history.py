@@ -14,7 +14,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyloom.functions.money import sums
 from tallyloom.functions.times import SECONDS_PER_DAY

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -148,7 +149,10 @@ class StreamJob:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         interval = self.settings.interval_seconds
         trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
-        self._queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self._checkpoint_dir}/{name}"))
+        checkpoint = f"{self._checkpoint_dir}/{name}"
+        # The name shows in Spark's metrics. It has to be unique in the session, and outlasts a restart.
+        writer = writer.trigger(**trigger).queryName(f"{name}_{zlib.crc32(checkpoint.encode()):08x}")
+        self._queries.append(writer.start(checkpointLocation=checkpoint))
 
     def _wait(self) -> None:
         running = self._queries

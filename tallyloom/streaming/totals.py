@@ -26,7 +26,8 @@ def start_lane_total(job: StreamJob, lane: str, orders: DataFrame) -> KeyedTable
 def start_type_averages(job: StreamJob, purchases: DataFrame) -> KeyedTable:
     """Types are kept apart by their text; only the key that they are published under is the legacy code."""
     averages = _unit_prices(purchases.groupBy("sock_type"), TYPE_AVERAGE_MESSAGE)
-    return job.keep_current("avg_spend_by_type", averages.withColumn("key", type_code(F.col("sock_type"))), ["sock_type"])
+    published = averages.withColumn("key", type_code(F.col("sock_type")))
+    return job.keep_current("avg_spend_by_type", published, ["sock_type"])
 
 
 def start_overall_average(job: StreamJob, purchases: DataFrame) -> KeyedTable:

@@ -60,7 +60,8 @@ def start_hourly_profit(job: StreamJob, orders: DataFrame) -> KeyedTable:
     band = job.settings.band_seconds
     orders = orders.select(*PAIRING_COLUMNS)
     table = _hourly_table(job, "hourly_profit", "n_pairs", "profit")
-    waiting = BatchTable(job.spark, job.state_path("hourly_profit_orders"), orders.schema.toNullable().add("hour", "long"))
+    schema = orders.schema.toNullable().add("hour", "long")
+    waiting = BatchTable(job.spark, job.state_path("hourly_profit_orders"), schema)
 
     def matchable(visits: DataFrame, clocks: Clocks) -> DataFrame:
         return visits.where(not_before(F.col("hour"), open_hours(of_other_lane(clocks))))

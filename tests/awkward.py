@@ -12,7 +12,7 @@ from tests.support import at, line, topic
 
 HOUR, DAY = 3600, 86_400
 
-TYPES = ["trail crew", "crew trail", "Trail crew", "", "bouclé", "bouclé", "party 🧦", "～ wave"]
+TYPES = ["trail crew", "crew trail", "Trail crew", "", "bouclé", "boucle\u0301", "party 🧦", "～ wave"]
 NAMES = ["Mill", "Mill ", 'The "Best" \\ Co', "", "織物", "Loom", "Weave"]
 SOCKS = [1, 1, 1, 2, 3, 4, -5, 5_000_000_000]
 
@@ -102,7 +102,8 @@ def _catalog_records(pick: random.Random) -> list[tuple]:
 def _sink_records(pick: random.Random) -> list[tuple[float, str | None]]:
     records = []
     for _ in range(60):
-        text = envelope(id=pick.choice(["1", "7", "007", ""]), name=pick.choice(NAMES), type="", sale=pick.randint(-3, 9))
+        sock = pick.choice(["1", "7", "007", ""])
+        text = envelope(id=sock, name=pick.choice(NAMES), type="", sale=pick.randint(-3, 9))
         broken = [None, text[:-2], text.replace('\\"', '"'), envelope(id=1, name="", type="", sale=1)]
         records.append((pick.choice(MOMENTS), pick.choice([text] * 8 + broken)))
     return records

@@ -3,6 +3,7 @@
 The broken lines and messages are made up for the tests.
 """
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -47,7 +48,7 @@ PAYLOAD = '{"payload":{"name":"a","id":1,"supplier_id":2,"type":"b","buy_price":
 VALID_MESSAGES = {
     PAYLOAD: ("a", 1, 2, "b", "3.79"),
     f" \n{PAYLOAD}\n": ("a", 1, 2, "b", "3.79"),
-    PAYLOAD.replace('"a"', r'"é\"\\🧦"'): ('é"\\🧦', 1, 2, "b", "3.79"),
+    PAYLOAD.replace('"a"', json.dumps('é"\\🧦')): ('é"\\🧦', 1, 2, "b", "3.79"),
     PAYLOAD.replace('"a"', '"null"'): ("null", 1, 2, "b", "3.79"),
     PAYLOAD.replace("3.785", "-1005e-3"): ("a", 1, 2, "b", "-1.01"),
     PAYLOAD.replace("3.785", "9999999999999999.99"): ("a", 1, 2, "b", "9999999999999999.99"),

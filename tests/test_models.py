@@ -1,7 +1,6 @@
 """The models against brute-force solutions and held-out data."""
 
 import math
-import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal

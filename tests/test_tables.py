@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.plans.books import DailyBooks, daily_books_merge
+from tallyloom.plans.books import DailyBooks, daily_books_merge, hourly_books_backfill
 from tallyloom.plans.catalog import catalog_load
 from tallyloom.plans.landing import catalog_decode
 from tallyloom.sinks import BatchTable, KeyedTable, read_result, tables
 from tallyloom.storage import cached, materialize, scratch_scope, shared_root
-from tests.support import assert_as_defined, assert_same_rows, rows_of, run_sql
+from tests.awkward import HOUR
+from tests.support import add_files, assert_as_defined, assert_same_rows, at, line, rows_of, run_sql, topic
 
 
 def values(spark, rows: str, columns: str = "id, value"):
@@ -62,6 +63,23 @@ def test_merging_batches_keeps_the_content_and_bounds_the_folders(spark, tmp_pat
     assert stranger.exists()
 
 
+def test_batches_are_merged_even_if_ids_are_skipped(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch_id in (3, 5, 17, 300):
+        table.append(batch_id, spark.range(batch_id, batch_id + 1))
+    assert len(table.folders()) == 2
+    assert_same_rows(rows_of(table.read()), [(3,), (5,), (17,), (300,)])
+
+
+def test_an_empty_table_can_be_read_but_an_unfinished_one_cannot(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/unfinished")
+    with pytest.raises(FileNotFoundError):
+        read_result(spark, tmp_path)
+    no_days = values(spark, "(DATE '2025-02-03')", "sold_on").limit(0)
+    BatchTable(spark, str(tmp_path), "sold_on date", day_of="sold_on").append(0, no_days)
+    assert read_result(spark, tmp_path).dtypes == [("sold_on", "date")]
+
+
 def test_a_higher_version_wins_over_a_later_batch(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], version="value")
     table.upsert(0, values(spark, "(1, 9), (2, NULL)"))
@@ -78,6 +96,13 @@ def test_daily_books_take_each_record_once_wherever_the_cuts_fall(spark, awkward
     assert_as_defined(daily_books_merge(spark, awkward, tmp_path), daily_books_merge, awkward)
 
 
+def test_a_backfill_replaces_its_hours_and_keeps_the_others(spark, tmp_path):
+    hourly_books_backfill(spark, add_files(tmp_path / "old", sale_topic=topic([(0, line()), (HOUR, line())])), tmp_path)
+    corrected = add_files(tmp_path / "new", sale_topic=topic([(HOUR, line()), (HOUR, line(quantity=2))]))
+    hours = hourly_books_backfill(spark, corrected, tmp_path)
+    assert rows_of(hours.select("window_start", "revenue")) == [(at(0), 1), (at(HOUR), 3)]
+
+
 def test_loading_the_catalog_twice_inserts_once(spark, awkward, tmp_path):
     catalog_load(spark, awkward, tmp_path)
     inserted = catalog_load(spark, awkward, tmp_path).where("status = 'inserted'")
