@@ -44,6 +44,11 @@ def hour_start(ts: Column) -> Column:
     return F.window(ts, "1 hour").start
 
 
+def day_number(moment: Column) -> Column:
+    """The date of a timestamp in days since 1970. Unlike Python's dates, these cover every timestamp."""
+    return F.unix_date(moment.cast("date"))
+
+
 def week_start(moment: Column) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.trunc(moment.cast("date"), "week")

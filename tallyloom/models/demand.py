@@ -8,7 +8,8 @@ from statistics import fmean, median
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.models.holdout import TEST_DAYS, day_number, first_test_day, report
+from tallyloom.functions.times import day_number
+from tallyloom.models.holdout import TEST_DAYS, first_test_day, report
 from tallyloom.schemas import SALE
 from tallyloom.sinks import output_folder, write_result
 from tallyloom.sources import InputsLike, read_orders
@@ -30,7 +31,7 @@ def demand_forecast(spark: SparkSession, inputs: InputsLike, output_dir: str | N
     day, units = F.col("day"), F.col("units")
     daily = materialize(
         read_orders(spark, inputs, SALE)
-        .groupBy("sock_type", day_number("ts").alias("day"))
+        .groupBy("sock_type", day_number(F.col("ts")).alias("day"))
         .agg(F.sum("quantity").alias("units"))
     )
     # One number per calendar day.

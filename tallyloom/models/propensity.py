@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import sum_or_zero
-from tallyloom.models.holdout import TEST_DAYS, day_number, first_test_day, report
+from tallyloom.functions.times import day_number
+from tallyloom.models.holdout import TEST_DAYS, first_test_day, report
 from tallyloom.schemas import PURCHASE, SALE
 from tallyloom.sinks import output_folder, write_result
 from tallyloom.sources import InputsLike, read_orders, read_table
@@ -28,7 +29,8 @@ def sale_propensity(spark: SparkSession, inputs: InputsLike, output_dir: str | N
     squared error, and the error of the best constant guess.
     """
     folder = output_folder(spark, output_dir)
-    activity = materialize(read_orders(spark, inputs).groupBy("lane", "sock_id", day_number("ts").alias("day")).count())
+    day = day_number(F.col("ts")).alias("day")
+    activity = materialize(read_orders(spark, inputs).groupBy("lane", "sock_id", day).count())
     (last_sale_day,) = activity.where(F.col("lane") == SALE).agg(F.max("day")).first()
     test_start = first_test_day(last_sale_day or 0)
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import SECONDS_PER_HOUR, epoch_micros, micros, slots_between
+from tallyloom.functions.times import SECONDS_PER_HOUR, epoch_micros, micros, slot_start, slots_between
 from tallyloom.operators.running import with_running
 from tallyloom.schemas import OTHER_LANE
 
@@ -55,9 +55,9 @@ def not_before(moment: Column, earliest: Clocks) -> Column:
     return allowed
 
 
-def open_hours(clocks: Clocks) -> dict[str, int]:
+def open_hours(clocks: Clocks, grace_seconds: float = 0) -> dict[str, int]:
     """The start of each lane's earliest hour that is still open."""
-    return {lane: clock - clock % HOUR for lane, clock in clocks.items()}
+    return {lane: (clock - micros(grace_seconds)) // HOUR * HOUR for lane, clock in clocks.items()}
 
 
 def hour_closings(openings: DataFrame, by: Sequence[str] = ("lane",)) -> DataFrame:
@@ -71,21 +71,28 @@ def hour_closings(openings: DataFrame, by: Sequence[str] = ("lane",)) -> DataFra
     return openings.select(*by, "hour", F.min("first_record_id").over(later_hours).alias("closed_by"))
 
 
-def in_open_hours(orders: DataFrame, clocks: Clocks, spans: Mapping[str, Span], reach_seconds: float = 0) -> DataFrame:
+def in_open_hours(
+    orders: DataFrame, clocks: Clocks, spans: Mapping[str, Span], *, reach_seconds: float = 0, grace_seconds: float = 0
+) -> DataFrame:
     """Each order once for every `hour` that was still open in its lane when the order arrived.
 
     The hours considered are the order's own and those that start at most `reach_seconds` after it.
-    `clocks` are those before these orders, and `spans` their `lane_spans`.
+    An hour closes when the clock is `grace_seconds` past its end. `clocks` are those before these
+    orders, and `spans` their `lane_spans`.
     """
-    at, reach = F.col("_at"), micros(reach_seconds)
-    reached = slots_between(at, at + reach, HOUR)
-    visits = orders.withColumn("_at", epoch_micros(F.col("ts"))).withColumn("hour", F.explode(reached))
-    opens_hour = F.when(F.col("hour") <= at, F.col("record_id"))
-    closings = hour_closings(visits.groupBy("lane", "hour").agg(F.min(opens_hour).alias("first_record_id")))
-    if all(span.last + reach - span.first < MAX_BROADCAST_HOURS * HOUR for span in spans.values()):
+    at, reach, grace = F.col("_at"), micros(reach_seconds), micros(grace_seconds)
+    timed = orders.withColumn("_at", epoch_micros(F.col("ts")))
+    reached, opened = slots_between(at, at + reach, HOUR), slot_start(at - grace, HOUR)
+    closings = hour_closings(
+        timed.withColumn("hour", F.explode(F.array_append(reached, opened)))
+        .groupBy("lane", "hour")
+        .agg(F.min(F.when(F.col("hour") == opened, F.col("record_id"))).alias("first_record_id"))
+    )
+    if all(span.last - span.first + reach + grace < MAX_BROADCAST_HOURS * HOUR for span in spans.values()):
         closings = F.broadcast(closings)
     return (
-        visits.where(not_before(F.col("hour"), open_hours(clocks)))
+        timed.withColumn("hour", F.explode(reached))
+        .where(not_before(F.col("hour"), open_hours(clocks, grace_seconds)))
         .join(closings, ["lane", "hour"])
         .where(F.isnull("closed_by") | (F.col("record_id") < F.col("closed_by")))
         .select(*orders.columns, "hour")

@@ -1,8 +1,9 @@
 """Matching sales with purchases of the same sock that lie within a time band of each other.
 
 All joins here are on the sock *and* a short time slot, so that a best seller's orders spread over
-many tasks and an order only ever meets its neighbours in time. To add up pairs without listing
-them, see `band_totals`.
+many tasks and an order only ever meets its neighbours in time. A flood of orders within one slot
+is split further by Spark's adaptive skew handling. To add up pairs without listing them, see
+`band_totals`.
 """
 
 from __future__ import annotations

@@ -9,13 +9,12 @@ is repeated on their seconds. Only the pairs of what remains are listed and adde
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import sums
-from tallyloom.functions.times import SECONDS_PER_DAY, epoch_micros, micros, slots_between
+from tallyloom.functions.times import SECONDS_PER_DAY, day_number, epoch_micros, micros, slots_between
 from tallyloom.operators.band_totals import pair_ledger
 from tallyloom.operators.pairing import BAND_SECONDS, PAIR_ORDER, in_lane, pair_orders
 from tallyloom.operators.running import with_running
@@ -34,7 +33,7 @@ _MATCH = ("sock_id", "period")
 
 def highest_balance(
     daily_totals: DataFrame,
-    orders_around: Callable[[set[date]], DataFrame],
+    orders_around: Callable[[set[int]], DataFrame],
     labels: Sequence[str],
     band_seconds: float = BAND_SECONDS,
     few_pairs: int = FEW_PAIRS,
@@ -45,11 +44,11 @@ def highest_balance(
     unless some balance rises above zero.
 
     `daily_totals` has that column, `window_start` and the `PERIOD_TOTALS`, one row per group and
-    day. `orders_around` gives at least the orders within the band of some days.
+    day. `orders_around` gives at least the orders of all pairs on the days with the given numbers.
     """
     key = labels[0]
     days = _contenders(daily_totals.withColumn("opening", F.lit(0)), [key])
-    pairs_by_day = dict(days.groupBy(F.col("window_start").cast("date")).sum("n_pairs").collect())
+    pairs_by_day = dict(days.groupBy(day_number(F.col("window_start"))).sum("n_pairs").collect())
     orders = orders_around(set(pairs_by_day))
 
     from_sale = [F.col(f"{SALE}_{name}").alias(name) for name in (*labels, "opening")]

@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SMALL_STATE_PARTITIONS = 16
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, spark-submit decides where it runs."""
@@ -32,3 +34,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before Spark merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def for_small_state(spark: SparkSession) -> SparkSession:
+    """A session like `spark` for a streaming aggregation with few groups.
+
+    Such a query commits one state store per shuffle partition in every batch, and Spark never merges
+    those. Thousands of them suit the large shuffles of other jobs, but not a few totals.
+    """
+    if shuffle_partitions(spark) <= SMALL_STATE_PARTITIONS:
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    return session

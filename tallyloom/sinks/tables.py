@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Container, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyloom.functions.money import sums
+from tallyloom.functions.times import day_number, duration
 from tallyloom.operators.latest import latest_per_key
-from tallyloom.storage import SharedPath, cached, no_rows, scratch_folder, scratch_scope
+from tallyloom.storage import SharedPath, materialize, no_rows, scratch_folder, scratch_scope
 
 # Against small files, every 16 batches are merged into one folder, every 16 of those again, and so
 # on. Readers get as many batches' time to finish with a folder that was merged or replaced.
@@ -27,7 +27,6 @@ MERGE_EVERY = 16
 
 _MANIFEST = "_manifest.json"
 
-DayFilter = Callable[[date], bool]
 Condenser = Callable[[DataFrame], DataFrame]
 
 
@@ -42,8 +41,8 @@ class _Commit(NamedTuple):
 class BatchTable:
     """A table that each batch appends to or replaces.
 
-    With `day_of`, rows are filed under the date of that column, and a reader that asks for some
-    days touches no other files.
+    With `day_of`, rows are filed under the `day_number` of that column, and a reader that asks for
+    some days touches no other files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *, day_of: str | None = None):
@@ -79,15 +78,15 @@ class BatchTable:
         if not self.has(batch_id):
             self._commit(0, batch_id, rows, note)
 
-    def read(self, *, before: int | None = None, days: DayFilter | None = None) -> DataFrame:
+    def read(self, *, before: int | None = None, days: Container[int] | None = None) -> DataFrame:
         """The table as it is, or as it was `before` a batch, on all days or on the wanted `days`."""
         folders = self.folders(before)
-        if days:
+        if days is not None:
             folders = [
                 f"{folder}/{name}"
                 for folder in folders
                 for name in SharedPath(self.spark, folder).children()
-                if name.startswith("day=") and days(date.fromisoformat(name.removeprefix("day=")))
+                if name.startswith("day=") and int(name.removeprefix("day=")) in days
             ]
         return self._load(folders)
 
@@ -108,7 +107,7 @@ class BatchTable:
         commit = _Commit(first, last, f"{first:010d}-{last:010d}-{uuid.uuid4().hex}")
         rows = rows.select(*map(_conformed, self.schema))
         if self._day_of:
-            dated = rows.withColumn("day", F.col(self._day_of).cast("date"))
+            dated = rows.withColumn("day", day_number(F.col(self._day_of)))
             writer = dated.hint("rebalance", "day").write.partitionBy("day")
         else:
             writer = rows.write
@@ -207,21 +206,21 @@ class KeyedTable:
         rows = increments.groupBy(*self.keys).agg(*totals)
         with scratch_scope():
             if self.log.folders(before=batch_id):
-                stored = self.lookup(cached(rows), before=batch_id)
-                rows = stored.unionByName(rows).groupBy(*self.keys).agg(*totals)
+                rows = materialize(rows)
+                rows = self.lookup(rows, before=batch_id).unionByName(rows).groupBy(*self.keys).agg(*totals)
             self.upsert(batch_id, rows, progress=progress)
 
     def progress(self, before: int | None = None) -> dict:
         """What the latest batch, or the latest `before` a batch, stored as its progress."""
         return self.log.last_note(before).get("progress", {})
 
-    def read(self, *, before: int | None = None, days: DayFilter | None = None) -> DataFrame:
+    def read(self, *, before: int | None = None, days: Container[int] | None = None) -> DataFrame:
         """The table as it is, or as it was `before` a batch, on all days or on the wanted `days`."""
         return self._resolve(self.log.read(before=before, days=days), before)
 
     def lookup(self, wanted: DataFrame, *, before: int | None = None) -> DataFrame:
         """The rows whose keys occur in `wanted`."""
-        days = days_in(wanted, self._day_of).__contains__ if self._day_of else None
+        days = days_in(wanted, self._day_of) if self._day_of else None
         changes = self.log.read(before=before, days=days)
         return self._resolve(changes.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi"), before)
 
@@ -237,9 +236,11 @@ class KeyedTable:
         return current.where("NOT deleted").select(*self.schema.names)
 
 
-def days_in(rows: DataFrame, column: str) -> set[date]:
-    """The calendar days that occur in a date or timestamp column."""
-    return {day for (day,) in rows.select(F.col(column).cast("date")).distinct().collect()}
+def days_in(rows: DataFrame, ts: str, margin_seconds: float = 0) -> set[int]:
+    """The numbers of the days that have a `ts` of these rows in them, or within a margin of them."""
+    moment = F.col(ts).cast("timestamp_ntz")
+    first, last = (day_number(moment + duration(margin)) for margin in (-margin_seconds, margin_seconds))
+    return {day for (day,) in rows.select(F.explode(F.sequence(first, last))).distinct().collect()}
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import sums
 from tallyloom.schemas import LANES, PURCHASE, SALE, TERMS
+from tallyloom.session import for_small_state
 from tallyloom.sources import InputsLike, read_orders
 from tallyloom.streaming.history import follow_arrivals
 from tallyloom.streaming.leaders import BEST_SUPPLIER, BEST_TYPE, Leader
@@ -29,7 +30,7 @@ def order_flow_app(spark: SparkSession, inputs: InputsLike, settings: StreamSett
     with StreamJob(spark, settings) as job:
         landed = {lane: job.append(f"{lane}_orders", read_orders(spark, inputs, lane, stream=True)) for lane in LANES}
         job.finish_stage()
-        orders = {lane: table.read_stream() for lane, table in landed.items()}
+        orders = {lane: table.read_stream(spark) for lane, table in landed.items()}
         both_lanes = orders[SALE].union(orders[PURCHASE])
 
         pairs, profit = PairProfits(job), TotalProfit(job)
@@ -42,7 +43,7 @@ def order_flow_app(spark: SparkSession, inputs: InputsLike, settings: StreamSett
             amounts[lane] = start_order_amounts(job, lane, orders[lane])
             totals[lane] = start_lane_total(job, lane, orders[lane])
             start_hourly_total(job, lane, orders[lane])
-        type_averages = start_type_averages(job, orders[PURCHASE])
+        type_averages = start_type_averages(job, landed[PURCHASE].read_stream(for_small_state(spark)))
         overall_average = start_overall_average(job, orders[PURCHASE])
         start_sink_messages(job, orders[SALE])
         last_sales = start_sales_table(job, orders[SALE])

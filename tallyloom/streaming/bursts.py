@@ -7,15 +7,17 @@ that even a best seller has only one row per slot of the calendar left to sort.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import sums
 from tallyloom.functions.times import duration
 from tallyloom.schemas import MONEY, SALE
-from tallyloom.sinks import KeyedTable
+from tallyloom.sinks import KeyedTable, days_in
 from tallyloom.sources import InputsLike, read_orders
-from tallyloom.storage import cached
+from tallyloom.storage import materialize
 from tallyloom.streaming.runner import DRAIN_ONCE, StreamJob, StreamSettings
 
 _RUN = f"sock_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_sales bigint, revenue {MONEY}"
@@ -56,16 +58,17 @@ def _extend(runs: KeyedTable, batch_id: int, sales: DataFrame, gap_seconds: int)
         runs.upsert(batch_id, _changed_runs(_numbered(pieces, gap)))
         return
 
+    pieces = materialize(pieces)
     # Runs are filed by their end, and one that ended before the batch's earliest sale stays as it is.
-    (since,) = cached(pieces).agg((F.min("first_ts") - gap).cast("date")).first()
+    first_day = min(days_in(pieces, "first_ts", gap_seconds), default=sys.maxsize)
     reach = pieces.groupBy("sock_id").agg((F.min("first_ts") - gap).alias("since"))
     stored = (
-        runs.read(before=batch_id, days=lambda day: since is not None and day >= since)
+        runs.read(before=batch_id, days=range(first_day, sys.maxsize))
         .join(reach, "sock_id")
         .where("last_ts >= since")
         .select(*runs.schema.names, F.lit(False).alias("is_new"))
     )
-    parts = cached(_numbered(pieces.unionByName(stored), gap))
+    parts = materialize(_numbered(pieces.unionByName(stored), gap))
     run_end = F.max("last_ts").over(Window.partitionBy("sock_id", "run"))
     outgrown = parts.withColumn("run_end", run_end).where("NOT is_new AND last_ts < run_end")
     runs.upsert(batch_id, _changed_runs(parts), deletes=outgrown)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from tallyloom.operators.band_totals import pair_ledger
 from tallyloom.operators.pairing import PAIRING_COLUMNS, having_partner, meetings, pair_orders
 from tallyloom.operators.peaks import PERIOD_TOTALS
 from tallyloom.sinks import BatchTable, days_in
-from tallyloom.storage import cached
+from tallyloom.storage import materialize
 from tallyloom.streaming.runner import StreamJob
 
 
@@ -39,8 +38,8 @@ class Arrival:
         """The orders of earlier batches that pair with a new one; None for the first batch."""
         if not self._history.folders(before=self.batch_id):
             return None
-        nearby = self._history.read(before=self.batch_id, days=self._around(days_in(self.new, "ts")))
-        return cached(having_partner(nearby, self.new, self.band_seconds))
+        nearby = self._history.read(before=self.batch_id, days=days_in(self.new, "ts", self.band_seconds))
+        return materialize(having_partner(nearby, self.new, self.band_seconds))
 
     def pairs(self) -> DataFrame:
         return pair_orders(meetings(self.new, self.earlier), self.band_seconds, on=["sock_id", "meeting"])
@@ -56,16 +55,12 @@ class Arrival:
             on=["sock_id", "meeting"],
             period_seconds=SECONDS_PER_DAY,
         )
-        return cached(ledger.groupBy("window_start", *labels).agg(*sums(*PERIOD_TOTALS)))
+        return materialize(ledger.groupBy("window_start", *labels).agg(*sums(*PERIOD_TOTALS)))
 
-    def orders_around(self, days: set[date]) -> DataFrame:
+    def orders_around(self, days: set[int]) -> DataFrame:
         """All orders so far that can be part of a pair on one of the days."""
-        return self._history.read(days=self._around(days))
-
-    def _around(self, days: set[date]) -> Callable[[date], bool]:
         reach = math.ceil(self.band_seconds / SECONDS_PER_DAY)
-        wanted = {day.toordinal() + shift for day in days for shift in range(-reach, reach + 1)}
-        return lambda day: day.toordinal() in wanted
+        return self._history.read(days={day - back for day in days for back in range(reach + 1)})
 
 
 def follow_arrivals(

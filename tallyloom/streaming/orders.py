@@ -13,7 +13,7 @@ from tallyloom.operators.running import with_running
 from tallyloom.schemas import MONEY, ORDER_FIELDS, PRICE, PURCHASE, SALE, TERMS
 from tallyloom.sinks import BatchTable, KeyedTable, days_in
 from tallyloom.sources import InputsLike, read_order_records, read_orders
-from tallyloom.storage import cached
+from tallyloom.storage import cached, materialize
 from tallyloom.streaming.runner import DRAIN_ONCE, AppendedRows, StreamJob, StreamSettings
 
 
@@ -65,8 +65,10 @@ def stream_resend_filter(spark: SparkSession, inputs: InputsLike, settings: Stre
         def pass_on(records: DataFrame, batch_id: int) -> None:
             fresh = records.distinct()
             if passed.folders(before=batch_id):
-                seen = passed.read(before=batch_id, days=days_in(records, "ts").__contains__)
-                fresh = cached(fresh).join(seen, identity, "left_anti")
+                fresh = materialize(fresh)
+                seen = passed.read(before=batch_id, days=days_in(fresh, "ts"))
+                # An anti join alone would shuffle whole days, even for a batch small enough to broadcast.
+                fresh = fresh.join(seen.join(fresh, identity, "left_semi"), identity, "left_anti")
             passed.append(batch_id, decode_orders(fresh))
 
         job.for_each_batch("distinct_orders", read_order_records(spark, inputs, stream=True).select(*identity), pass_on)
@@ -86,7 +88,7 @@ def stream_cost_jumps(
         last_prices = KeyedTable(spark, job.state_path("last_purchase_prices"), schema, ["sock_id"])
 
         def compare(batch: DataFrame, batch_id: int) -> None:
-            remembered = last_prices.lookup(cached(batch), before=batch_id)
+            remembered = materialize(last_prices.lookup(cached(batch), before=batch_id))
             alerts.append(batch_id, _price_jumps(remembered, batch, jump_percent))
             last_prices.upsert(batch_id, latest_per_key(batch, ["sock_id"]))
 
@@ -96,7 +98,7 @@ def stream_cost_jumps(
 
 def _price_jumps(remembered: DataFrame, new: DataFrame, jump_percent: int) -> DataFrame:
     """The jumps among the `new` purchases, given the one `remembered` purchase before each sock's."""
-    purchases = cached(remembered).withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    purchases = remembered.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     previous = F.col("previous_price")
     change = F.col("price") - previous
     return (

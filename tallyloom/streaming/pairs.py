@@ -12,7 +12,7 @@ from tallyloom.operators.pairing import lacking_partner, meetings, pair_orders
 from tallyloom.schemas import MONEY
 from tallyloom.sinks import BatchTable, KeyedTable
 from tallyloom.sources import InputsLike, read_orders
-from tallyloom.storage import cached
+from tallyloom.storage import cached, materialize
 from tallyloom.streaming.history import Arrival, follow_arrivals
 from tallyloom.streaming.runner import DRAIN_ONCE, StreamJob, StreamSettings
 
@@ -90,9 +90,9 @@ def stream_pairs_without_grace(
     """Match sales and purchases, but drop each order that arrives more than the band behind its lane.
 
     In return the job needs no history: once the other lane's clock is two bands past an order,
-    nothing can match it any more, and it is forgotten.
+    nothing can match it any more, and it is forgotten. A grace in the settings extends both limits.
     """
-    band = settings.band_seconds
+    band, delay = settings.band_seconds, settings.band_seconds + settings.grace_seconds
     with StreamJob(spark, settings) as job:
         pairs = BatchTable(spark, job.output_path("pairs_without_grace"), _PAIR)
         waiting = BatchTable(spark, job.state_path("pairs_without_grace_orders"), _ORDER)
@@ -100,12 +100,12 @@ def stream_pairs_without_grace(
         def match(batch: DataFrame, batch_id: int) -> None:
             clocks = waiting.last_note(before=batch_id)
             earlier = waiting.read(before=batch_id)
-            new = cached(within_delay(cached(batch), clocks, band))
+            new = materialize(within_delay(cached(batch), clocks, delay))
             candidates = meetings(new, earlier if clocks else None)
             pairs.append(batch_id, pair_orders(candidates, band, on=["sock_id", "meeting"]))
 
             clocks = advanced(clocks, lane_spans(batch))
-            matchable = not_before(epoch_micros(F.col("ts")) + 2 * micros(band), of_other_lane(clocks))
+            matchable = not_before(epoch_micros(F.col("ts")) + micros(band + delay), of_other_lane(clocks))
             waiting.replace(batch_id, new.unionByName(earlier).where(matchable), note=clocks)
 
         orders = read_orders(spark, inputs, stream=True).select(*waiting.schema.names)

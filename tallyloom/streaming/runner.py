@@ -33,6 +33,8 @@ class StreamSettings:
     interval_seconds: run until stopped, with a micro-batch this often, instead of draining the
         input and returning.
     band_seconds: how far apart a sale and a purchase may be to form a pair.
+    grace_seconds: how much longer the jobs that drop late orders wait for them. Like a watermark's
+        delay, it trades the size of their state for completeness.
     kafka: also send the published results to their topics on this cluster.
     sales_table: also upsert each sock's last sale into this database table.
     """
@@ -41,14 +43,15 @@ class StreamSettings:
     checkpoint_dir: str | None = None
     interval_seconds: float | None = None
     band_seconds: float = BAND_SECONDS
+    grace_seconds: float = 0
     kafka: KafkaCluster | None = None
     sales_table: DatabaseTable | None = None
 
     def __post_init__(self):
         if self.checkpoint_dir and not self.output_dir:
             raise ValueError("a job can only resume from checkpoint_dir if output_dir keeps what it has written")
-        if self.band_seconds < 0:
-            raise ValueError("band_seconds must not be negative")
+        if self.band_seconds < 0 or self.grace_seconds < 0:
+            raise ValueError("band_seconds and grace_seconds must not be negative")
 
 
 DRAIN_ONCE = StreamSettings()
@@ -64,8 +67,8 @@ class AppendedRows(NamedTuple):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def read_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return spark.readStream.schema(self.schema).parquet(self.path)
 
 
 class StreamJob:

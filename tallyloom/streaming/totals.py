@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.messages import GLOBAL_KEY, OVERALL_AVERAGE_MESSAGE, TYPE_AVERAGE_MESSAGE, fill, type_code
 from tallyloom.functions.money import quotient_to_cents, ratio
 from tallyloom.schemas import PURCHASE, SALE, TERMS
+from tallyloom.session import for_small_state
 from tallyloom.sinks import KeyedTable
 from tallyloom.sources import InputsLike, read_orders
 from tallyloom.streaming.runner import DRAIN_ONCE, StreamJob, StreamSettings
@@ -52,7 +53,7 @@ def total_expenses(spark: SparkSession, inputs: InputsLike, settings: StreamSett
 def avg_spend_by_type(spark: SparkSession, inputs: InputsLike, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Keep the average price paid per purchased unit current for each sock type."""
     with StreamJob(spark, settings) as job:
-        table = start_type_averages(job, read_orders(spark, inputs, PURCHASE, stream=True))
+        table = start_type_averages(job, read_orders(for_small_state(spark), inputs, PURCHASE, stream=True))
     return table.read().drop("key")
 
 

@@ -24,6 +24,7 @@ from tallyloom.operators.lateness import (
 )
 from tallyloom.operators.pairing import PAIRING_COLUMNS, meetings
 from tallyloom.schemas import LANES, MONEY, PURCHASE, SALE, TERMS
+from tallyloom.session import for_small_state
 from tallyloom.sinks import BatchTable, KeyedTable
 from tallyloom.sources import InputsLike, read_order_records, read_orders
 from tallyloom.storage import cached
@@ -33,7 +34,7 @@ _WINDOW = "window_start timestamp_ntz, window_end timestamp_ntz"
 
 
 def start_hourly_total(job: StreamJob, lane: str, orders: DataFrame) -> KeyedTable:
-    """Total a lane's orders per clock hour. The first order of a later hour closes an hour."""
+    """Total a lane's orders per clock hour. Without a grace, the first order of a later hour closes it."""
     terms = TERMS[lane]
     name = f"hourly_{terms.total}"
     table = _hourly_table(job, name, terms.count, terms.total)
@@ -41,7 +42,7 @@ def start_hourly_total(job: StreamJob, lane: str, orders: DataFrame) -> KeyedTab
     def update(batch: DataFrame, batch_id: int) -> None:
         clocks, spans = table.progress(before=batch_id), lane_spans(cached(batch))
         hours = (
-            in_open_hours(batch, clocks, spans)
+            in_open_hours(batch, clocks, spans, grace_seconds=job.settings.grace_seconds)
             .groupBy("hour")
             .agg(F.count("*").alias(terms.count), F.sum("amount").alias(terms.total))
         )
@@ -57,18 +58,18 @@ def start_hourly_profit(job: StreamJob, orders: DataFrame) -> KeyedTable:
 
     An order is kept for partners to come only until the other lane has closed the hour.
     """
-    band = job.settings.band_seconds
+    band, grace = job.settings.band_seconds, job.settings.grace_seconds
     orders = orders.select(*PAIRING_COLUMNS)
     table = _hourly_table(job, "hourly_profit", "n_pairs", "profit")
     schema = orders.schema.toNullable().add("hour", "long")
     waiting = BatchTable(job.spark, job.state_path("hourly_profit_orders"), schema)
 
     def matchable(visits: DataFrame, clocks: Clocks) -> DataFrame:
-        return visits.where(not_before(F.col("hour"), open_hours(of_other_lane(clocks))))
+        return visits.where(not_before(F.col("hour"), open_hours(of_other_lane(clocks), grace)))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         clocks, spans = table.progress(before=batch_id), lane_spans(cached(batch))
-        new = in_open_hours(batch, clocks, spans, reach_seconds=band)
+        new = in_open_hours(batch, clocks, spans, reach_seconds=band, grace_seconds=grace)
         earlier = matchable(waiting.read(before=batch_id), clocks) if clocks else None
         hours = (
             pair_ledger(meetings(new, earlier), band_seconds=band, on=["sock_id", "meeting", "hour"])
@@ -137,7 +138,7 @@ def stream_last_hour_revenue(
 def stream_feed_health(spark: SparkSession, inputs: InputsLike, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Watch both order topics hour by hour for their volume and their share of unusable lines."""
     hours = (
-        judge_lines(read_order_records(spark, inputs, stream=True))
+        judge_lines(read_order_records(for_small_state(spark), inputs, stream=True))
         .groupBy("lane", hour_start(F.col("ts")).alias("window_start"))
         .agg(F.count("*").alias("n_records"), F.count("reason").alias("n_invalid"))
         .withColumn("invalid_share", ratio(F.col("n_invalid"), F.col("n_records")))

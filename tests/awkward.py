@@ -7,8 +7,11 @@ from __future__ import annotations
 
 import json
 import random
+from collections.abc import Iterator
+from datetime import datetime
+from pathlib import Path
 
-from tests.support import at, line, topic
+from tests.support import add_files, at, line, topic
 
 HOUR, DAY = 3600, 86_400
 
@@ -33,6 +36,14 @@ BROKEN_LINES = [
     "1;2;Mill;crew;3.0;2\r",
 ]
 
+# How much of each topic has arrived by each run. The lanes take turns at lagging behind.
+SHARES = {
+    "sale_topic": (0.29, 0.51, 1),
+    "purchase_topic": (0.16, 0.72, 1),
+    "catalog_topic": (0.5, 0.5, 1),
+    "sink_topic": (0, 0.6, 1),
+}
+
 
 def envelope(**payload) -> str:
     return json.dumps({"schema": {}, "payload": payload})
@@ -74,6 +85,26 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+def extreme_tables() -> dict[str, list[tuple]]:
+    """The awkward tables plus orders at the ends of the ranges of ids, amounts and the calendar."""
+    tables = awkward_tables(seed=1)
+    moments = [datetime(2, 1, 1), datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 58), datetime(9998, 1, 1)]
+    record_ids = [-(2**63), -1, 2**63 - 2, 2**63 - 1]
+    for name, price, quantity in [("sale_topic", "9" * 16, 2**31 - 1), ("purchase_topic", "9" * 15, -(2**31))]:
+        text = line(2**63 - 1, price, quantity, supplier=-(2**63))
+        tables[name] += [(record_id, moment, None, text) for record_id, moment in zip(record_ids, moments)]
+    return tables
+
+
+def deliveries(folder: Path) -> Iterator[str]:
+    """Deliver the awkward tables in instalments, pausing after each."""
+    tables = awkward_tables()
+    add_files(folder, **{name: rows for name, rows in tables.items() if name not in SHARES})
+    cuts = {name: [round(share * len(tables[name])) for share in (0, *shares)] for name, shares in SHARES.items()}
+    for run in range(3):
+        yield add_files(folder, **{name: tables[name][cut[run] : cut[run + 1]] for name, cut in cuts.items()})
+
+
 def _order_records(pick: random.Random, per_moment: int, prices: list[str]) -> list[tuple[float, str | None]]:
     arrivals = []
     for moment in MOMENTS:

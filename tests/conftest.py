@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyloom.session import build_session
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, extreme_tables
 from tests.support import add_files
 
 
@@ -44,6 +44,11 @@ def awkward(tmp_path_factory) -> str:
     return add_files(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory) -> str:
+    return add_files(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return add_files(tmp_path_factory.mktemp("empty"))

@@ -10,10 +10,10 @@ JOBS = find_jobs()
 DEFINED = [name for name, job in JOBS.items() if has_definition(job)]
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "extreme", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, awkward, empty, side_by_side, name, tables):
-    folders = {"sample": data_dir / "sf0.01", "awkward": awkward, "empty": empty}
+def test_job_matches_its_definition(spark, data_dir, awkward, extreme, empty, side_by_side, name, tables):
+    folders = {"sample": data_dir / "sf0.01", "awkward": awkward, "extreme": extreme, "empty": empty}
 
     def check(name, tables):
         assert_as_defined(JOBS[name](spark, folders[tables]), JOBS[name], folders[tables])
@@ -22,8 +22,9 @@ def test_job_matches_its_definition(spark, data_dir, awkward, empty, side_by_sid
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(DEFINED)))
-def test_other_jobs_give_no_rows_for_no_input(spark, empty, side_by_side, name):
+def test_other_jobs_cope_with_extreme_and_empty_tables(spark, extreme, empty, side_by_side, name):
     def check(name):
+        assert JOBS[name](spark, extreme).collect() != []
         assert JOBS[name](spark, empty).collect() == []
 
     side_by_side(check)

@@ -14,29 +14,12 @@ from tallyloom.sinks.topics import RESULT_TOPICS
 from tallyloom.storage import SharedPath
 from tallyloom.streaming import StreamSettings
 from tallyloom.streaming.app import order_flow_app
-from tests.awkward import awkward_tables
-from tests.support import add_files, assert_as_defined
+from tests.awkward import deliveries
+from tests.support import assert_as_defined
 
 JOBS = {name: job for name, job in find_jobs("streaming").items() if has_definition(job)}
 APP_RESULTS = [name for name in JOBS if name in RESULT_TOPICS]
 
-# How much of each topic has arrived by each run. The lanes take turns at lagging behind.
-SHARES = {
-    "sale_topic": (0.29, 0.51, 1),
-    "purchase_topic": (0.16, 0.72, 1),
-    "catalog_topic": (0.5, 0.5, 1),
-    "sink_topic": (0, 0.6, 1),
-}
-
-
-def deliveries(folder: Path):
-    """Deliver the awkward tables in instalments, pausing after each."""
-    tables = awkward_tables()
-    add_files(folder, **{name: rows for name, rows in tables.items() if name not in SHARES})
-    cuts = {name: [round(share * len(tables[name])) for share in (0, *shares)] for name, shares in SHARES.items()}
-    for run in range(3):
-        yield add_files(folder, **{name: tables[name][cut[run] : cut[run + 1]] for name, cut in cuts.items()})
-
 
 def forget_last_commits(output_dir: Path) -> None:
     """Leave the checkpoints as a crash would just after a batch's output was written."""

@@ -5,6 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 
+import pytest
+
+from tallyloom.definitions import sql_definition
+from tallyloom.session import SMALL_STATE_PARTITIONS
 from tallyloom.sinks import BatchTable, read_result
 from tallyloom.sources import Inputs
 from tallyloom.streaming import StreamSettings
@@ -13,9 +17,10 @@ from tallyloom.streaming.bursts import stream_sale_bursts
 from tallyloom.streaming.catalog import catalog_publish, stream_catalog_check
 from tallyloom.streaming.pairs import stream_pairs_without_grace, total_profit
 from tallyloom.streaming.sales_table import sink_table_upsert
-from tallyloom.streaming.totals import total_revenue
-from tests.awkward import DAY, envelope
-from tests.support import add_files, at, line, rows_of, topic
+from tallyloom.streaming.totals import avg_spend_by_type, total_revenue
+from tallyloom.streaming.windows import hourly_profit, hourly_revenue
+from tests.awkward import DAY, deliveries, envelope
+from tests.support import add_files, assert_as_defined, at, line, rows_of, run_sql, topic
 
 
 @contextmanager
@@ -104,6 +109,29 @@ def test_a_wider_band_finds_partners_on_other_days(spark, tmp_path):
     assert rows_of(total_profit(spark, inputs, settings)) == [(1, 2)]
 
 
+@pytest.mark.parametrize("job", [hourly_revenue, hourly_profit, stream_pairs_without_grace])
+def test_a_grace_sets_every_clock_back(spark, tmp_path_factory, side_by_side, job):
+    def check(job):
+        folder = tmp_path_factory.mktemp(f"grace_{job.__name__}")
+        for inputs in deliveries(folder / "in"):
+            result = job(spark, inputs, StreamSettings(f"{folder}/out", grace_seconds=65))
+        strict = sql_definition(job)
+        lenient = strict.replace("AS clock", "- INTERVAL 65 SECOND AS clock")
+        assert rows_of(result) == rows_of(run_sql(inputs, lenient)) != rows_of(run_sql(inputs, strict))
+
+    side_by_side(check)
+
+
+def test_a_few_totals_do_not_get_a_state_store_per_shuffle_partition(spark, awkward, tmp_path):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 2000)
+    wide.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    assert_as_defined(avg_spend_by_type(wide, awkward, StreamSettings(str(tmp_path))), avg_spend_by_type, awkward)
+    assert len(list(tmp_path.glob("_checkpoints/*/state/0/[0-9]*"))) == SMALL_STATE_PARTITIONS
+    assert list(tmp_path.glob("*/*/*.gz.parquet"))
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_invalid_sink_messages_are_set_aside(spark, tmp_path):
     good = envelope(id="1", name="Mill", type="crew", sale=2)
     # The cut-off message is made up for the test.

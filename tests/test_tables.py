@@ -41,7 +41,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_a_reader_of_some_days_touches_only_their_files(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "sold_on date", day_of="sold_on")
     table.append(0, values(spark, "(DATE '2025-02-03'), (DATE '2025-02-04')", "sold_on"))
-    rows = table.read(days={date(2025, 2, 4)}.__contains__)
+    rows = table.read(days={(date(2025, 2, 4) - date(1970, 1, 1)).days})
     assert rows_of(rows) == [(date(2025, 2, 4),)]
     assert len(rows.inputFiles()) == 1
 
