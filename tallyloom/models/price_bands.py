@@ -34,9 +34,8 @@ def robust_price_bands(spark: SparkSession, inputs: InputsLike, *, bins: int = B
     """Find the sale prices that each sock type has left once none is over three deviations from their mean."""
     cents = (F.col("price") * 100).cast("bigint").alias("cents")
     prices = materialize(read_orders(spark, inputs, SALE).groupBy("sock_type", cents).count())
-    unsettled = prices.groupBy("sock_type").agg(
-        F.sum("count").alias("n_sales"), F.min("cents").alias("low"), F.max("cents").alias("high")
-    )
+    extent = [F.sum("count").alias("n_sales"), F.min("cents").alias("low"), F.max("cents").alias("high")]
+    unsettled = materialize(prices.groupBy("sock_type").agg(*extent))
     settled = []
     while not settled or not unsettled.isEmpty():
         bands = materialize(_binned(prices, unsettled, bins).groupBy("sock_type").applyInPandas(_clip, _BAND))

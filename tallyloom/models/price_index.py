@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import is_finite, sums
+from tallyloom.operators.groups import with_group_totals
 from tallyloom.sources import InputsLike, read_table
 from tallyloom.storage import materialize
 
@@ -101,9 +102,8 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
 
 def _above_type_mean(cells: DataFrame, totals: str) -> DataFrame:
     """Per supplier, the `excess` of its cells' `totals` over what average socks of their types have."""
-    means = cells.groupBy("sock_type").agg((F.sum(totals) / F.sum("n")).alias("mean"))
     return (
-        cells.join(materialize(means), "sock_type")
+        with_group_totals(cells, "sock_type", (F.sum(totals) / F.sum("n")).alias("mean"))
         .groupBy("supplier_id")
         .agg(F.sum("n").alias("n_socks"), F.sum(F.col(totals) - F.col("n") * F.col("mean")).alias("excess"))
     )

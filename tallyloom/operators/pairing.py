@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import epoch_micros, micros, slot_start, slots_between
+from tallyloom.functions.times import duration, epoch_micros, micros, slot_start, slots_between
 from tallyloom.schemas import PURCHASE, SALE
 from tallyloom.session import shuffle_partitions
 
@@ -39,31 +39,25 @@ def pair_orders(
     the two times and `profit` the sale's amount minus the purchase's. `dense` says that there may be
     far more pairs than orders, so that Spark must not merge partitions merely because they are small.
     """
-    band = micros(band_seconds)
-    width = max(2 * band, 1)
-    carried = [name for name in orders.columns if name not in ("lane", *on)]
+    return _join_in_band(in_lane(orders, SALE), in_lane(orders, PURCHASE), band_seconds, on, dense)
 
-    def side(lane: str) -> DataFrame:
-        return in_lane(orders, lane).select(
-            *on,
-            epoch_micros(F.col("ts")).alias(f"_{lane}_at"),
-            *[F.col(name).alias(f"{lane}_{name}") for name in carried],
-        )
 
-    sale_at, purchase_at = F.col("_sale_at"), F.col("_purchase_at")
-    sales = side(SALE).withColumn("_slot", slot_start(sale_at, width))
-    reached = slots_between(purchase_at - band, purchase_at + band, width)
-    purchases = side(PURCHASE).withColumn("_slot", F.explode(reached))
-    keys = [*on, "_slot"]
-    if dense:
-        n_partitions = shuffle_partitions(orders.sparkSession)
-        sales, purchases = sales.repartition(n_partitions, *keys), purchases.repartition(n_partitions, *keys)
+def pair_streams(sales: DataFrame, purchases: DataFrame, band_seconds: float, max_delay_seconds: int) -> DataFrame:
+    """`pair_orders` for two streams, which forget an order once both are `max_delay_seconds` past its band.
+
+    An order that is later than that may miss its partners, depending on where the batches are cut.
+    """
+
+    def with_watermark(orders: DataFrame) -> DataFrame:
+        timed = orders.withColumn("time", F.timestamp_micros(epoch_micros(F.col("ts"))))
+        return timed.withWatermark("time", f"{max_delay_seconds} seconds")
+
+    # Spark works out what it may forget from the band, but only if it is stated in this form.
+    band, purchased = duration(band_seconds), F.col("purchase_time")
     return (
-        sales.join(purchases, keys)
-        .where(F.abs(sale_at - purchase_at) <= band)
-        .drop("_slot", "_sale_at", "_purchase_at")
-        .withColumn("pair_ts", F.greatest("sale_ts", "purchase_ts"))
-        .withColumn("profit", F.col("sale_amount") - F.col("purchase_amount"))
+        _join_in_band(with_watermark(sales), with_watermark(purchases), band_seconds, ["sock_id"], dense=False)
+        .where(F.col("sale_time").between(purchased - band, purchased + band))
+        .drop("sale_time", "purchase_time")
     )
 
 
@@ -90,6 +84,32 @@ def lacking_partner(orders: DataFrame, among: DataFrame, band_seconds: float = B
     return _partner_join(orders, among, band_seconds, "left_anti")
 
 
+def _join_in_band(
+    sales: DataFrame, purchases: DataFrame, band_seconds: float, on: Sequence[str], dense: bool
+) -> DataFrame:
+    def side(orders: DataFrame, lane: str) -> DataFrame:
+        carried = [F.col(name).alias(f"{lane}_{name}") for name in orders.columns if name not in ("lane", *on)]
+        return orders.select(*on, epoch_micros(F.col("ts")).alias(f"_{lane}_at"), *carried)
+
+    band = micros(band_seconds)
+    width = max(2 * band, 1)
+    sale_at, purchase_at = F.col("_sale_at"), F.col("_purchase_at")
+    reached = slots_between(purchase_at - band, purchase_at + band, width)
+    sales = side(sales, SALE).withColumn("_slot", slot_start(sale_at, width))
+    purchases = side(purchases, PURCHASE).withColumn("_slot", F.explode(reached))
+    keys = [*on, "_slot"]
+    if dense:
+        n_partitions = shuffle_partitions(sales.sparkSession)
+        sales, purchases = sales.repartition(n_partitions, *keys), purchases.repartition(n_partitions, *keys)
+    return (
+        sales.join(purchases, keys)
+        .where(F.abs(sale_at - purchase_at) <= band)
+        .drop("_slot", "_sale_at", "_purchase_at")
+        .withColumn("pair_ts", F.greatest("sale_ts", "purchase_ts"))
+        .withColumn("profit", F.col("sale_amount") - F.col("purchase_amount"))
+    )
+
+
 def _partner_join(orders: DataFrame, among: DataFrame, band_seconds: float, how: str) -> DataFrame:
     """Test each order against at most two time spans, however many partners it has.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import ratio
 from tallyloom.functions.times import hour_start, week_start
+from tallyloom.operators.groups import with_group_totals
 from tallyloom.operators.running import with_running
 from tallyloom.schemas import SALE
 from tallyloom.sources import InputsLike, read_orders
@@ -38,13 +39,11 @@ def weekly_type_growth(spark: SparkSession, inputs: InputsLike) -> DataFrame:
         .groupBy(week_start(F.col("ts")).alias("week_start"), "sock_type")
         .agg(F.sum("amount").alias("revenue"))
     )
-    weekly = materialize(weekly)
-    week_totals = weekly.groupBy("week_start").agg(F.sum("revenue").alias("week_revenue"))
     week_before = Window.partitionBy("sock_type").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     revenue, previous, whole_week = F.col("revenue"), F.col("previous_revenue"), F.col("week_revenue")
     return (
-        weekly.withColumn("previous_revenue", F.max("revenue").over(week_before))
-        .join(week_totals, "week_start")
+        with_group_totals(materialize(weekly), "week_start", F.sum("revenue").alias("week_revenue"))
+        .withColumn("previous_revenue", F.max("revenue").over(week_before))
         .withColumn("growth", F.when(previous > 0, ratio(revenue - previous, previous)))
         .withColumn("week_share", F.when(whole_week > 0, ratio(revenue, whole_week)))
         .drop("week_revenue")

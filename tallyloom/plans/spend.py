@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.messages import type_code
-from tallyloom.functions.money import ratio, sum_or_zero, sums
-from tallyloom.schemas import MONEY, PRICE, PURCHASE
+from tallyloom.functions.money import ratio, sums
+from tallyloom.schemas import PRICE, PURCHASE
 from tallyloom.sources import InputsLike, read_catalog, read_orders
+from tallyloom.storage import materialize
 
 # A catalog price from here on is taken for a typing mistake rather than an offer.
 IMPLAUSIBLE_PRICE = 1_000_000
@@ -47,22 +48,24 @@ def avg_spend_by_type_code(spark: SparkSession, inputs: InputsLike) -> DataFrame
 def cheapest_supplier_per_type(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Find each sock type's cheapest catalog offer and what buying only there would have saved."""
     offer = F.struct(F.col("buy_price").cast(PRICE).alias("best_price"), "sock_id", "supplier_id", "supplier_name")
-    cheapest = (
+    cheapest = materialize(
         read_catalog(spark, inputs)
         .where((F.col("buy_price") > 0) & (F.col("buy_price") < IMPLAUSIBLE_PRICE))
         .groupBy("sock_type")
         .agg(F.count("*").alias("n_offers"), F.min(offer).alias("best"))
         .select("sock_type", "n_offers", "best.sock_id", "best.supplier_id", "best.supplier_name", "best.best_price")
     )
-    units_by_price = (
-        read_orders(spark, inputs, PURCHASE).where("quantity > 0").groupBy("sock_type", "price").agg(*sums("quantity"))
-    )
-    overpaid = F.greatest(F.col("price") - F.col("best_price"), F.lit(0)) * F.col("quantity")
-    return (
-        cheapest.join(units_by_price, "sock_type", "left")
-        .groupBy(*cheapest.columns)
-        .agg(sum_or_zero(overpaid).cast(MONEY).alias("savings"))
+    savings = (
+        read_orders(spark, inputs, PURCHASE)
+        .where("quantity > 0")
+        .groupBy("sock_type", "price")
+        .agg(*sums("quantity"))
+        .join(cheapest, "sock_type")
+        .where("price > best_price")
+        .groupBy("sock_type")
+        .agg(F.sum((F.col("price") - F.col("best_price")) * F.col("quantity")).alias("savings"))
     )
+    return cheapest.join(savings, "sock_type", "left").fillna({"savings": 0})
 
 
 def _spend_by_type(spark: SparkSession, inputs: InputsLike) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.money import sums
 from tallyloom.operators.band_totals import order_ledger
 from tallyloom.operators.components import connected_components
+from tallyloom.operators.groups import with_group_totals
 from tallyloom.operators.running import with_running
 from tallyloom.sources import InputsLike, read_orders, read_table
 from tallyloom.storage import materialize
@@ -43,8 +44,8 @@ def supplier_alias_groups(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 
     # Linking each id to the smallest id of the name connects as much as linking all to all would.
     named = names.where(F.col("supplier_name") != "")
-    smallest = named.groupBy("supplier_name").agg(F.min("supplier_id").alias("b"))
-    links = named.join(smallest, "supplier_name").select(F.col("supplier_id").alias("a"), "b")
+    with_smallest = with_group_totals(named, "supplier_name", F.min("supplier_id").alias("b"))
+    links = with_smallest.select(F.col("supplier_id").alias("a"), "b")
 
     members = materialize(
         names.select("supplier_id")
@@ -52,5 +53,5 @@ def supplier_alias_groups(spark: SparkSession, inputs: InputsLike) -> DataFrame:
         .join(connected_components(links).withColumnRenamed("node", "supplier_id"), "supplier_id", "left")
         .withColumn("component", F.coalesce("component", "supplier_id"))
     )
-    groups = members.groupBy("component").agg(F.min("supplier_id").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").drop("component")
+    group = [F.min("supplier_id").alias("group_id"), F.count("*").alias("group_size")]
+    return with_group_totals(members, "component", *group).drop("component")

@@ -23,6 +23,13 @@ _DEFAULTS = {
 
 SMALL_STATE_PARTITIONS = 16
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, spark-submit decides where it runs."""
@@ -44,9 +51,20 @@ def for_small_state(spark: SparkSession) -> SparkSession:
     """
     if shuffle_partitions(spark) <= SMALL_STATE_PARTITIONS:
         return spark
+    return _with_settings(spark, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)})
+
+
+def for_large_state(spark: SparkSession) -> SparkSession:
+    """A session like `spark` whose streaming queries keep their state on disk rather than on the heap."""
+    return _with_settings(spark, _STATE_ON_DISK)
+
+
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the runtime settings of `spark`, which is left as it is, and then these."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(name) or not name.startswith("spark."):
             session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions.messages import GLOBAL_KEY, PAIR_MESSAGE, fill
 from tallyloom.functions.times import epoch_micros, micros
 from tallyloom.operators.lateness import advanced, lane_spans, not_before, of_other_lane, within_delay
-from tallyloom.operators.pairing import lacking_partner, meetings, pair_orders
-from tallyloom.schemas import MONEY
+from tallyloom.operators.pairing import lacking_partner, meetings, pair_orders, pair_streams
+from tallyloom.schemas import LANES, MONEY
+from tallyloom.session import for_large_state
 from tallyloom.sinks import BatchTable, KeyedTable
 from tallyloom.sources import InputsLike, read_orders
 from tallyloom.storage import cached, materialize
@@ -31,8 +32,7 @@ class PairProfits:
         self.table = BatchTable(job.spark, job.output_path(self.NAME), f"key bigint, {_PAIR}, message string")
 
     def update(self, arrival: Arrival) -> None:
-        published = arrival.pairs().withColumns({"key": F.col("sock_id"), "message": fill(PAIR_MESSAGE)})
-        self.table.append(arrival.batch_id, published)
+        self.table.append(arrival.batch_id, _as_published(arrival.pairs()))
         self._job.publish(self.NAME, self.table, arrival.batch_id)
 
 
@@ -51,12 +51,30 @@ class TotalProfit:
         self._job.publish(self.NAME, self.table, arrival.batch_id)
 
 
-def profit_per_pair(spark: SparkSession, inputs: InputsLike, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
-    """Match each sock's sales and purchases within the band and publish the profit of every match."""
+def profit_per_pair(
+    spark: SparkSession,
+    inputs: InputsLike,
+    settings: StreamSettings = DRAIN_ONCE,
+    *,
+    max_delay_seconds: int | None = None,
+) -> DataFrame:
+    """Match each sock's sales and purchases within the band and publish the profit of every match.
+
+    Orders pair however late they are. If they are known to be at most `max_delay_seconds` late,
+    Spark's stream-stream join is used instead, which answers small batches sooner as it reads no history.
+    """
     with StreamJob(spark, settings) as job:
-        profits = PairProfits(job)
-        follow_arrivals(job, profits.NAME, read_orders(spark, inputs, stream=True), [profits.update], profits.LABELS)
-    return profits.table.read().drop("key")
+        if max_delay_seconds is None:
+            profits = PairProfits(job)
+            orders = read_orders(spark, inputs, stream=True)
+            follow_arrivals(job, profits.NAME, orders, [profits.update], profits.LABELS)
+            output = profits.table
+        else:
+            session = for_large_state(spark)
+            sales, purchases = (read_orders(session, inputs, lane, stream=True) for lane in LANES)
+            pairs = pair_streams(sales, purchases, settings.band_seconds, max_delay_seconds)
+            output = job.append(PairProfits.NAME, _as_published(pairs))
+    return output.read().drop("key")
 
 
 def total_profit(spark: SparkSession, inputs: InputsLike, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
@@ -111,3 +129,8 @@ def stream_pairs_without_grace(
         orders = read_orders(spark, inputs, stream=True).select(*waiting.schema.names)
         job.for_each_batch("pairs_without_grace", orders, match)
     return pairs.read()
+
+
+def _as_published(pairs: DataFrame) -> DataFrame:
+    columns = ["sale_record_id", "purchase_record_id", "sock_id", "pair_ts", "profit"]
+    return pairs.select(F.col("sock_id").alias("key"), *columns, fill(PAIR_MESSAGE).alias("message"))

@@ -5,10 +5,14 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.functions.times import from_epoch_micros
 from tallyloom.jobs import find_jobs
+from tallyloom.operators.groups import with_group_totals
+from tallyloom.operators.pairing import lacking_partner, pair_orders
 from tallyloom.operators.running import with_running
 from tallyloom.plans.audits import feed_outages
 from tallyloom.plans.profit import profit_by_type
+from tallyloom.storage import materialize
 from tallyloom.streaming.catalog import check_against_catalog
 from tallyloom.streaming.leaders import best_type_peak
 from tests.support import add_files, line, rows_of, topic
@@ -49,20 +53,35 @@ def test_the_plan_of_a_running_sum_stays_small_with_thousands_of_partitions(spar
         assert running.where("n <> id + 1").count() == 0
 
 
-def test_a_best_seller_is_split_when_the_catalog_is_too_large_to_broadcast(spark):
-    labels = {"supplier_id": F.col("id"), "sock_type": F.lit("crew")}
-    sales = spark.range(100_000).withColumns({"sock_id": F.col("id") * F.least(F.col("id") % 3, F.lit(1)), **labels})
-    catalog = spark.range(1000).withColumns({"sock_id": F.col("id"), **labels}).drop("id")
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda sales, few: check_against_catalog(sales, few.select("sock_id", "supplier_id", "sock_type")),
+        lambda sales, few: with_group_totals(sales, "sock_id", F.count("*")),
+        lambda sales, few: pair_orders(sales.unionByName(few)),
+        lambda sales, few: lacking_partner(sales, few),
+    ],
+    ids=["catalog lookup", "group totals", "pairs", "partner test"],
+)
+def test_a_third_of_all_sales_in_one_sock_and_instant_is_split(spark, join):
+    def orders(n, lane, sock_id):
+        same = {"lane": lane, "sock_type": "crew", "amount": 1}
+        columns = {"sock_id": sock_id, "supplier_id": F.xxhash64("id"), "ts": from_epoch_micros(sock_id)}
+        return materialize(spark.range(n).withColumns(columns | {name: F.lit(value) for name, value in same.items()}))
+
+    sales = orders(100_000, "sale", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    few = orders(1000, "purchase", F.col("id"))
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with settings(spark, scaled_down):
-        checked = check_against_catalog(sales, catalog)
-        assert checked.toArrow().num_rows == 100_000
-        assert "skew=true" in plan_of(checked)
+        joined = join(sales, few)
+        assert joined.toArrow().num_rows > 33_000
+        assert "skew=true" in plan_of(joined)
 
 
 @pytest.fixture(scope="module")

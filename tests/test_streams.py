@@ -15,7 +15,7 @@ from tallyloom.streaming import StreamSettings
 from tallyloom.streaming.app import order_flow_app
 from tallyloom.streaming.bursts import stream_sale_bursts
 from tallyloom.streaming.catalog import catalog_publish, stream_catalog_check
-from tallyloom.streaming.pairs import stream_pairs_without_grace, total_profit
+from tallyloom.streaming.pairs import profit_per_pair, stream_pairs_without_grace, total_profit
 from tallyloom.streaming.sales_table import sink_table_upsert
 from tallyloom.streaming.totals import avg_spend_by_type, total_revenue
 from tallyloom.streaming.windows import hourly_profit, hourly_revenue
@@ -122,6 +122,22 @@ def test_a_grace_sets_every_clock_back(spark, tmp_path_factory, side_by_side, jo
     side_by_side(check)
 
 
+def test_the_watermark_join_finds_every_pair_within_the_allowed_delay(spark, tmp_path):
+    for inputs in deliveries(tmp_path / "in"):
+        result = profit_per_pair(spark, inputs, StreamSettings(f"{tmp_path}/out"), max_delay_seconds=31 * DAY)
+    assert_as_defined(result, profit_per_pair, inputs)
+
+
+def test_the_watermark_join_forgets_old_orders(spark, tmp_path):
+    orders = topic([(0, line()), (DAY, line())])
+    inputs = add_files(tmp_path / "in", sale_topic=orders, purchase_topic=orders)
+    assert profit_per_pair(spark, inputs, StreamSettings(f"{tmp_path}/out"), max_delay_seconds=60).count() == 2
+    # Only the later sale is left, and the later purchase under the two slots that it reaches.
+    for side, n_rows in (("left", 1), ("right", 2)):
+        state = spark.read.load(f"{tmp_path}/out/_checkpoints/profit_per_pair", format="statestore", joinSide=side)
+        assert state.count() == n_rows
+
+
 def test_a_few_totals_do_not_get_a_state_store_per_shuffle_partition(spark, awkward, tmp_path):
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", 2000)
