@@ -58,6 +58,7 @@ def order_ledger(
             "_partners": _sum_in_band(F.when(is_purchase, F.col("n_orders")), timeline, band),
             "_partner_amount": _sum_in_band(F.when(is_purchase, F.col("amount")), timeline, band),
             "_partner_income": _sum_in_band(F.when(is_purchase, F.col("_income")), timeline, band),
+            "_cheapest_so_far": F.min(F.when(is_purchase, -F.col("_best_effect"))).over(up_to_band_end),
             "_last_partner_at": F.max(F.when(is_purchase, at)).over(up_to_band_end),
         }
     )
@@ -69,6 +70,11 @@ def order_ledger(
     sold_here = is_sale & (F.col("_slot") == slot_start(at, width))
     paired = is_sale & (partners > 0)
     last_pair = F.struct(F.greatest(at, "_last_partner_at").alias("at"), F.col("_last_id").alias("sale_record_id"))
+    # The first limit is not thrown by one freak amount; the second is tight where amounts are alike.
+    gain_ceiling = F.least(
+        F.col("_income") * partners + F.col("_partner_income") * n_orders,
+        F.greatest(F.col("_best_effect") - F.col("_cheapest_so_far"), F.lit(0)) * n_orders * partners,
+    )
     return visits.select(
         *on,
         *by,
@@ -82,7 +88,7 @@ def order_ledger(
         only(paired, n_orders * partners).alias("n_pairs"),
         only(paired, F.col("amount") * partners).alias("sales_value"),
         only(paired, F.col("_partner_amount") * n_orders).alias("purchase_value"),
-        only(paired, F.col("_income") * partners + F.col("_partner_income") * n_orders).alias("gain_ceiling"),
+        only(paired, gain_ceiling).alias("gain_ceiling"),
         F.when(paired, last_pair).alias("last_pair"),
     ).withColumn("profit", F.col("sales_value") - F.col("purchase_value"))
 
@@ -144,6 +150,7 @@ def _per_instant(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("amount").alias("amount"),
         F.sum("quantity").alias("_units"),
         F.sum(F.greatest(effect, F.lit(0))).alias("_income"),
+        F.max(effect).alias("_best_effect"),
         F.max("record_id").alias("_last_id"),
     )
 

@@ -74,6 +74,10 @@ def valid_orders(folder: str | Path, lane: str) -> list[dict]:
     return [order | {"amount": +(order["price"] * order["quantity"])} for order in orders]
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return _in_order(zip(*[column.to_pylist() for column in table.columns]))

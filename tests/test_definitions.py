@@ -4,11 +4,13 @@ import pytest
 
 from tallyloom.definitions import has_definition
 from tallyloom.jobs import find_jobs
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, plan_of
 
 JOBS = find_jobs()
 DEFINED = [name for name, job in JOBS.items() if has_definition(job)]
 
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "extreme", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
@@ -16,7 +18,9 @@ def test_job_matches_its_definition(spark, data_dir, awkward, extreme, empty, si
     folders = {"sample": data_dir / "sf0.01", "awkward": awkward, "extreme": extreme, "empty": empty}
 
     def check(name, tables):
-        assert_as_defined(JOBS[name](spark, folders[tables]), JOBS[name], folders[tables])
+        result = JOBS[name](spark, folders[tables])
+        assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+        assert_as_defined(result, JOBS[name], folders[tables])
 
     side_by_side(check)
 

@@ -6,22 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import from_epoch_micros
-from tallyloom.jobs import find_jobs
+from tallyloom.operators.band_totals import pair_ledger
 from tallyloom.operators.groups import with_group_totals
 from tallyloom.operators.pairing import lacking_partner, pair_orders
 from tallyloom.operators.running import with_running
 from tallyloom.plans.audits import feed_outages
 from tallyloom.plans.profit import profit_by_type
+from tallyloom.sources import read_orders
 from tallyloom.storage import materialize
 from tallyloom.streaming.catalog import check_against_catalog
 from tallyloom.streaming.leaders import best_type_peak
-from tests.support import add_files, line, rows_of, topic
-
-BATCH_JOBS = find_jobs("plans")
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import add_files, line, plan_of, rows_of, topic
 
 
 @contextmanager
@@ -113,15 +108,12 @@ def test_the_peak_needs_only_a_sliver_of_the_pairs(spark, best_seller, monkeypat
     assert sum(listed) < n_pairs / 25
 
 
+def test_pairs_that_all_break_even_are_ruled_out_of_the_peak(spark, tmp_path):
+    copies = topic((step / 10, line()) for step in range(1000))
+    orders = read_orders(spark, add_files(tmp_path, sale_topic=copies, purchase_topic=copies))
+    assert rows_of(pair_ledger(orders).agg(F.max("gain_ceiling"))) == [(0,)]
+
+
 def test_outages_are_found_without_reading_the_lines(spark, awkward):
     plan = plan_of(feed_outages(spark, awkward))
     assert plan.count("ReadSchema: struct<ts:timestamp_ntz>") == plan.count("ReadSchema") == 2
-
-
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_report_ends_in_a_cross_join_or_row_by_row_python(spark, awkward, side_by_side, name):
-    def check(name):
-        plan = plan_of(BATCH_JOBS[name](spark, awkward))
-        assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
-
-    side_by_side(check)
