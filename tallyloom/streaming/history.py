@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tallyloom.functions.money import sums
@@ -23,39 +26,40 @@ from tallyloom.sinks import BatchTable, days_in
 from tallyloom.storage import materialize
 from tallyloom.streaming.runner import StreamJob
 
+_MATCH = ("sock_id", "meeting")
+
 
 class Arrival:
-    """One micro-batch of orders that has been added to the history, and the pairs that it completes."""
+    """One micro-batch of orders that has been added to the history, and the pairs that it completes.
+
+    `new` are its orders. `earlier` are those of earlier batches that pair with a new one, or None if
+    it is the first batch.
+    """
 
     def __init__(self, history: BatchTable, batch_id: int, band_seconds: float):
         self.batch_id = batch_id
         self.band_seconds = band_seconds
         self.new = history.read_batch(batch_id)
+        self.earlier: DataFrame | None = None
+        if history.folders(before=batch_id):
+            nearby = history.read(before=batch_id, days=days_in(self.new, "ts", band_seconds))
+            self.earlier = materialize(having_partner(nearby, self.new, band_seconds))
         self._history = history
-
-    @cached_property
-    def earlier(self) -> DataFrame | None:
-        """The orders of earlier batches that pair with a new one; None for the first batch."""
-        if not self._history.folders(before=self.batch_id):
-            return None
-        nearby = self._history.read(before=self.batch_id, days=days_in(self.new, "ts", self.band_seconds))
-        return materialize(having_partner(nearby, self.new, self.band_seconds))
+        self._daily_totals: DataFrame | None = None
+        self._lock = Lock()
 
     def pairs(self) -> DataFrame:
-        return pair_orders(meetings(self.new, self.earlier), self.band_seconds, on=["sock_id", "meeting"])
+        return pair_orders(meetings(self.new, self.earlier), self.band_seconds, _MATCH)
 
-    @cached_property
     def daily_totals(self) -> DataFrame:
-        """Totals of those pairs per day and labels of the sale, computed without listing them."""
-        labels = [name for name in self.new.columns if name not in PAIRING_COLUMNS]
-        ledger = pair_ledger(
-            meetings(self.new, self.earlier),
-            labels,
-            self.band_seconds,
-            on=["sock_id", "meeting"],
-            period_seconds=SECONDS_PER_DAY,
-        )
-        return materialize(ledger.groupBy("window_start", *labels).agg(*sums(*PERIOD_TOTALS)))
+        """Totals of those pairs per day and labels of the sale, computed once and without listing them."""
+        with self._lock:
+            if self._daily_totals is None:
+                labels = [name for name in self.new.columns if name not in PAIRING_COLUMNS]
+                orders = meetings(self.new, self.earlier)
+                ledger = pair_ledger(orders, labels, self.band_seconds, on=_MATCH, period_seconds=SECONDS_PER_DAY)
+                self._daily_totals = materialize(ledger.groupBy("window_start", *labels).agg(*sums(*PERIOD_TOTALS)))
+            return self._daily_totals
 
     def orders_around(self, days: set[int]) -> DataFrame:
         """All orders so far that can be part of a pair on one of the days."""
@@ -70,14 +74,22 @@ def follow_arrivals(
     updates: Sequence[Callable[[Arrival], None]],
     labels: Sequence[str] = (),
 ) -> None:
-    """Record a stream of both lanes' orders, with their `labels`, and pass each batch to all `updates`."""
+    """Record a stream of both lanes' orders, with their `labels`, and pass each batch to all `updates`.
+
+    The updates of one batch run side by side.
+    """
     kept = orders.select(*PAIRING_COLUMNS, *labels)
     history = BatchTable(job.spark, job.state_path(f"{name}_orders"), kept.schema.toNullable(), day_of="ts")
 
     def record(batch: DataFrame, batch_id: int) -> None:
         history.append(batch_id, batch)
         arrival = Arrival(history, batch_id, job.settings.band_seconds)
-        for update in updates:
-            update(arrival)
+        # The threads inherit the query's job group and the batch's scratch scope.
+        inheriting = inheritable_thread_target(job.spark)
+        with ThreadPoolExecutor() as pool:
+            others = [pool.submit(inheriting(copy_context().run), update, arrival) for update in updates[1:]]
+            updates[0](arrival)
+        for other in others:
+            other.result()
 
     job.for_each_batch(name, kept, record)

@@ -53,7 +53,7 @@ class Leader:
         self.table = KeyedTable(job.spark, job.output_path(contest.name), schema, ["key"])
 
     def update(self, arrival: Arrival) -> None:
-        self._days.append(arrival.batch_id, self._per_day(arrival.daily_totals), condense=self._per_day)
+        self._days.append(arrival.batch_id, self._per_day(arrival.daily_totals()), condense=self._per_day)
         if self._days.read_batch(arrival.batch_id).isEmpty():
             return
         days = self._per_day(self._days.read())

@@ -47,7 +47,7 @@ class TotalProfit:
         self.table = KeyedTable(job.spark, job.output_path(self.NAME), schema, ["key"])
 
     def update(self, arrival: Arrival) -> None:
-        self.table.add(arrival.batch_id, arrival.daily_totals.withColumn("key", F.lit(GLOBAL_KEY)))
+        self.table.add(arrival.batch_id, arrival.daily_totals().withColumn("key", F.lit(GLOBAL_KEY)))
         self._job.publish(self.NAME, self.table, arrival.batch_id)
 
 

@@ -65,8 +65,8 @@ def failing_commits():
 @pytest.mark.parametrize(
     "name, table",
     [
+        ("order_flow_app", "total_profit"),
         ("total_revenue", "total_revenue"),
-        ("total_profit", "total_profit"),
         ("best_type_peak", "best_type_peak"),
         ("hourly_profit", "_checkpoints/tables/hourly_profit_orders"),
         ("stream_cost_jumps", "_checkpoints/tables/last_purchase_prices"),
