@@ -3,6 +3,9 @@
 Spark's watermark moves only between micro-batches, so what it drops depends on where the batches
 are cut. These rules depend on `record_id` and `ts` alone. All that they need to know of earlier
 batches is each lane's *clock*: the latest `ts` seen in it, in microseconds since the epoch.
+
+The partitions of a topic have no common order, so within a batch an order is held only against those
+of its own partition, its *feed*.
 """
 
 from __future__ import annotations
@@ -19,22 +22,25 @@ from tallyloom.schemas import OTHER_LANE
 
 HOUR = micros(SECONDS_PER_HOUR)
 
-# The closing times of this many hours, over twenty years' worth, take a few megabytes per lane.
-MAX_BROADCAST_HOURS = 200_000
+FEED = ("lane", "partition")
+
+# This many closing times, one per hour and partition, take about ten megabytes per lane.
+MAX_BROADCAST_CLOSINGS = 200_000
 
 Clocks = Mapping[str, int]
 
 
 class Span(NamedTuple):
-    """The earliest and latest `ts` of a lane's orders, in microseconds."""
+    """The earliest and latest `ts` of a lane's orders, in microseconds, and how many partitions it has."""
 
     first: int
     last: int
+    n_partitions: int
 
 
 def lane_spans(orders: DataFrame) -> dict[str, Span]:
-    extent = orders.groupBy("lane").agg(epoch_micros(F.min("ts")), epoch_micros(F.max("ts")))
-    return {lane: Span(first, last) for lane, first, last in extent.collect()}
+    extent = orders.groupBy("lane").agg(epoch_micros(F.min("ts")), epoch_micros(F.max("ts")), F.max("partition") + 1)
+    return {lane: Span(*span) for lane, *span in extent.collect()}
 
 
 def advanced(clocks: Clocks, spans: Mapping[str, Span]) -> dict[str, int]:
@@ -60,7 +66,7 @@ def open_hours(clocks: Clocks, grace_seconds: float = 0) -> dict[str, int]:
     return {lane: (clock - micros(grace_seconds)) // HOUR * HOUR for lane, clock in clocks.items()}
 
 
-def hour_closings(openings: DataFrame, by: Sequence[str] = ("lane",)) -> DataFrame:
+def hour_closings(openings: DataFrame, by: Sequence[str] = FEED) -> DataFrame:
     """For each hour, `closed_by`: the first record of any later hour, or null while it is open.
 
     `openings` has one row per `by` and `hour`, with the `first_record_id` of that hour. An order is
@@ -85,15 +91,16 @@ def in_open_hours(
     reached, opened = slots_between(at, at + reach, HOUR), slot_start(at - grace, HOUR)
     closings = hour_closings(
         timed.withColumn("hour", F.explode(F.array_append(reached, opened)))
-        .groupBy("lane", "hour")
+        .groupBy(*FEED, "hour")
         .agg(F.min(F.when(F.col("hour") == opened, F.col("record_id"))).alias("first_record_id"))
     )
-    if all(span.last - span.first + reach + grace < MAX_BROADCAST_HOURS * HOUR for span in spans.values()):
+    sizes = [((span.last - span.first + reach + grace) // HOUR + 2) * span.n_partitions for span in spans.values()]
+    if all(size <= MAX_BROADCAST_CLOSINGS for size in sizes):
         closings = F.broadcast(closings)
     return (
         timed.withColumn("hour", F.explode(reached))
         .where(not_before(F.col("hour"), open_hours(clocks, grace_seconds)))
-        .join(closings, ["lane", "hour"])
+        .join(closings, [*FEED, "hour"])
         .where(F.isnull("closed_by") | (F.col("record_id") < F.col("closed_by")))
         .select(*orders.columns, "hour")
     )
@@ -104,7 +111,7 @@ def within_delay(orders: DataFrame, clocks: Clocks, delay_seconds: float) -> Dat
     at, delay = F.col("_at"), micros(delay_seconds)
     timed = orders.withColumn("_at", epoch_micros(F.col("ts")))
     return (
-        with_running(timed, keys=["lane"], order=["record_id"], maxima={"_clock": at})
+        with_running(timed, keys=FEED, order=["record_id"], maxima={"_clock": at})
         .where((at + delay >= F.col("_clock")) & not_before(at + delay, clocks))
         .select(*orders.columns)
     )

@@ -18,7 +18,7 @@ from tallyloom.functions.times import (
     slot_start,
 )
 from tallyloom.operators.decoding import decode_orders
-from tallyloom.operators.lateness import hour_closings
+from tallyloom.operators.lateness import FEED, hour_closings
 from tallyloom.operators.latest import latest_per_key
 from tallyloom.operators.running import join_as_of
 from tallyloom.schemas import MAX_MARKUP_PERCENT, MIN_MARKUP_PERCENT, SALE
@@ -140,13 +140,13 @@ def grace_period_sweep(
     """Show how many late orders the hourly windows would lose at different grace periods."""
     at, hour = F.col("at"), micros(SECONDS_PER_HOUR)
     orders = materialize(
-        read_orders(spark, inputs).select("lane", "record_id", epoch_micros(F.col("ts")).alias("at"), "amount")
+        read_orders(spark, inputs).select(*FEED, "record_id", epoch_micros(F.col("ts")).alias("at"), "amount")
     )
     # Every deadline falls on a multiple of this step, so the first record of each step says enough.
     step = micros(math.gcd(SECONDS_PER_HOUR, *graces_seconds))
     each_grace = F.explode(F.lit(list(graces_seconds)))
     steps = (
-        orders.groupBy("lane", slot_start(at, step).alias("at"))
+        orders.groupBy(*FEED, slot_start(at, step).alias("at"))
         .agg(F.min("record_id").alias("record_id"))
         .withColumn("grace_seconds", each_grace)
     )
@@ -155,12 +155,12 @@ def grace_period_sweep(
     acts_in = slot_start(at - F.col("grace_seconds").cast("bigint") * MICROS_PER_SECOND, hour)
     openings = (
         steps.withColumn("hour", F.explode(F.array(slot_start(at, hour), acts_in)))
-        .groupBy("lane", "grace_seconds", "hour")
+        .groupBy(*FEED, "grace_seconds", "hour")
         .agg(F.min(F.when(F.col("hour") == acts_in, F.col("record_id"))).alias("first_record_id"))
     )
     dropped = (
         orders.withColumn("hour", slot_start(at, hour))
-        .join(materialize(hour_closings(openings, by=["lane", "grace_seconds"])), ["lane", "hour"])
+        .join(materialize(hour_closings(openings, by=[*FEED, "grace_seconds"])), [*FEED, "hour"])
         .where("record_id > closed_by")
         .groupBy("lane", "grace_seconds")
         .agg(F.count("*").alias("n_dropped"), F.sum("amount").alias("dropped_amount"))

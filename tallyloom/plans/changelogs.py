@@ -78,7 +78,7 @@ def best_supplier_history(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 
 
 def _in_open_hours(spark: SparkSession, inputs: InputsLike, reach_seconds: float) -> DataFrame:
-    orders = materialize(read_orders(spark, inputs).select(*PAIRING_COLUMNS))
+    orders = materialize(read_orders(spark, inputs).select(*PAIRING_COLUMNS, "partition"))
     kept = in_open_hours(orders, {}, lane_spans(orders), reach_seconds=reach_seconds)
     return kept.withColumn("window_start", from_epoch_micros(F.col("hour")))
 

@@ -26,7 +26,7 @@ def order_decode(spark: SparkSession, inputs: InputsLike, output_dir: str | None
 
 def order_quarantine(spark: SparkSession, inputs: InputsLike, output_dir: str | None = None) -> DataFrame:
     """Set aside every line that `order_decode` cannot use, with the first reason why not."""
-    rejected = judge_lines(read_order_records(spark, inputs)).where("reason IS NOT NULL")
+    rejected = judge_lines(read_order_records(spark, inputs).drop("partition")).where("reason IS NOT NULL")
     return write_result(rejected, f"{output_folder(spark, output_dir)}/rejected_lines")
 
 

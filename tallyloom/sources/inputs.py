@@ -55,18 +55,21 @@ def read_table(spark: SparkSession, inputs: InputsLike, name: str, *, stream: bo
 
 
 def read_order_records(spark: SparkSession, inputs: InputsLike, *lanes: str, stream: bool = False) -> DataFrame:
-    """`lane`, `record_id`, `ts` and the raw `line` of the given lanes, by default of both."""
-    topics = [
-        read_table(spark, inputs, ORDER_TOPICS[lane], stream=stream).select(
-            F.lit(lane).alias("lane"), "record_id", "ts", "line"
-        )
-        for lane in lanes or LANES
-    ]
-    return reduce(DataFrame.union, topics)
+    """`lane`, `partition`, `record_id`, `ts` and the raw `line` of the given lanes, by default of both.
+
+    `record_id` gives the order of arrival within a partition. Only a Kafka topic has more than one.
+    """
+
+    def records(lane: str) -> DataFrame:
+        topic = read_table(spark, inputs, ORDER_TOPICS[lane], stream=stream)
+        partition = F.col("partition") if "partition" in topic.columns else F.lit(0)
+        return topic.select(F.lit(lane).alias("lane"), partition.alias("partition"), "record_id", "ts", "line")
+
+    return reduce(DataFrame.union, map(records, lanes or LANES))
 
 
 def read_orders(spark: SparkSession, inputs: InputsLike, *lanes: str, stream: bool = False) -> DataFrame:
-    """The valid orders of the given lanes: `lane`, `record_id`, `ts`, the six fields and `amount`."""
+    """The valid records of the given lanes, with the six fields and the `amount` in place of the line."""
     return decode_orders(read_order_records(spark, inputs, *lanes, stream=stream)).drop("line")
 
 

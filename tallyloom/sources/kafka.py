@@ -31,8 +31,8 @@ class KafkaCluster:
 class KafkaTopic:
     """A topic by name or, for the catalog, a mapping from each lane to the name of its topic.
 
-    Kafka orders records only within a partition. Records of different partitions are taken to
-    arrive in the order of their offsets, which holds while the partitions fill at the same pace.
+    Kafka orders records only within a partition, so each record also gets its `partition`. Where the
+    last record of a sock wins, that is exact if the topic is keyed by sock or has one partition.
     """
 
     cluster: KafkaCluster
@@ -65,4 +65,5 @@ class KafkaTopic:
             "line": F.col("value"),
             "message": F.col("value"),
         }
-        return raw.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
+        declared = [columns[f.name].cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+        return raw.select(*declared, "partition")

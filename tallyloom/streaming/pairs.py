@@ -118,7 +118,7 @@ def stream_pairs_without_grace(
         def match(batch: DataFrame, batch_id: int) -> None:
             clocks = waiting.last_note(before=batch_id)
             earlier = waiting.read(before=batch_id)
-            new = materialize(within_delay(cached(batch), clocks, delay))
+            new = materialize(within_delay(cached(batch), clocks, delay).drop("partition"))
             candidates = meetings(new, earlier if clocks else None)
             pairs.append(batch_id, pair_orders(candidates, band, on=["sock_id", "meeting"]))
 
@@ -126,7 +126,7 @@ def stream_pairs_without_grace(
             matchable = not_before(epoch_micros(F.col("ts")) + micros(band + delay), of_other_lane(clocks))
             waiting.replace(batch_id, new.unionByName(earlier).where(matchable), note=clocks)
 
-        orders = read_orders(spark, inputs, stream=True).select(*waiting.schema.names)
+        orders = read_orders(spark, inputs, stream=True).select(*waiting.schema.names, "partition")
         job.for_each_batch("pairs_without_grace", orders, match)
     return pairs.read()
 

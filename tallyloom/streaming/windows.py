@@ -13,6 +13,7 @@ from tallyloom.functions.times import SECONDS_PER_HOUR, from_epoch_micros, hour_
 from tallyloom.operators.band_totals import pair_ledger
 from tallyloom.operators.decoding import judge_lines
 from tallyloom.operators.lateness import (
+    FEED,
     HOUR,
     Clocks,
     advanced,
@@ -49,7 +50,7 @@ def start_hourly_total(job: StreamJob, lane: str, orders: DataFrame) -> KeyedTab
         table.add(batch_id, _with_bounds(hours), progress=advanced(clocks, spans))
         job.publish(name, table, batch_id)
 
-    job.for_each_batch(name, orders.select("lane", "record_id", "ts", "amount"), update)
+    job.for_each_batch(name, orders.select(*FEED, "record_id", "ts", "amount"), update)
     return table
 
 
@@ -59,7 +60,7 @@ def start_hourly_profit(job: StreamJob, orders: DataFrame) -> KeyedTable:
     An order is kept for partners to come only until the other lane has closed the hour.
     """
     band, grace = job.settings.band_seconds, job.settings.grace_seconds
-    orders = orders.select(*PAIRING_COLUMNS)
+    orders = orders.select(*PAIRING_COLUMNS, "partition")
     table = _hourly_table(job, "hourly_profit", "n_pairs", "profit")
     schema = orders.schema.toNullable().add("hour", "long")
     waiting = BatchTable(job.spark, job.state_path("hourly_profit_orders"), schema)

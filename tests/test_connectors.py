@@ -2,7 +2,7 @@
 source with the columns of the Kafka connector keeps its topics in files."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, timedelta
 from pathlib import Path
 
 import pytest
@@ -19,10 +19,11 @@ from tallyloom.sinks.database import upsert_into_database
 from tallyloom.sources import DatabaseTable, Inputs, KafkaCluster, KafkaTopic, read_catalog, read_table
 from tallyloom.streaming import StreamSettings
 from tallyloom.streaming.catalog import catalog_to_order_lines
+from tallyloom.streaming.pairs import stream_pairs_without_grace
 from tallyloom.streaming.sales_table import sales_to_database
 from tallyloom.streaming.windows import hourly_revenue
 from tests.awkward import HOUR, catalog_message
-from tests.support import add_files, line, rows_of, topic
+from tests.support import MONDAY, add_files, line, rows_of, topic
 
 
 @pytest.fixture
@@ -62,7 +63,7 @@ def test_the_sales_table_is_created_and_upserted(spark, tmp_path, database):
 @pytest.fixture
 def cluster(spark, tmp_path):
     """Topics that read `in.json` and append to `out.jsonl`. The classes are local so as to travel by value."""
-    folder = str(tmp_path)
+    folder, origin = str(tmp_path), MONDAY.replace(tzinfo=UTC)
 
     class Reader(SimpleDataSourceStreamReader):
         def __init__(self, topics):
@@ -74,8 +75,8 @@ def cluster(spark, tmp_path):
         def read(self, start):
             records = json.loads(Path(folder, "in.json").read_text())
             rows = [
-                (None, value.encode(), name, 0, offset, datetime.fromtimestamp(seconds, UTC))
-                for offset, (name, seconds, value) in enumerate(records)
+                (None, value.encode(), name, partition, offset, origin + timedelta(seconds=seconds))
+                for offset, (name, partition, seconds, value) in enumerate(records)
                 if name in self.topics and offset >= start["offset"]
             ]
             return iter(rows), {"offset": len(records)}
@@ -114,17 +115,27 @@ def sent(tmp_path):
 
 
 def test_hourly_totals_go_from_topic_to_topic_in_the_order_of_their_hours(spark, tmp_path, cluster):
-    records = [("sales", hour * HOUR, line(quantity=9 - hour)) for hour in range(6)]
+    records = [("sales", 0, hour * HOUR, line(quantity=9 - hour)) for hour in range(6)]
     (tmp_path / "in.json").write_text(json.dumps(records))
     inputs = Inputs(sources={"sale_topic": KafkaTopic(cluster, "sales")})
     hours = hourly_revenue(spark, inputs, StreamSettings(kafka=cluster))
-    assert min(row.window_start for row in hours.collect()) == datetime(1970, 1, 1)
+    assert min(row.window_start for row in hours.collect()) == MONDAY
     assert sent(tmp_path) == [("topic-14", "100", f"{9 - hour}.00") for hour in range(6)]
 
 
+def test_an_order_is_not_late_because_another_partition_is_ahead(spark, tmp_path, cluster):
+    ahead, late, punctual = (0, 2 * HOUR, line()), (0, 0, line(quantity=5)), (1, 0, line(quantity=3))
+    (tmp_path / "in.json").write_text(json.dumps([("sales", *record) for record in (ahead, late, punctual)]))
+    purchases = add_files(tmp_path / "files", purchase_topic=topic([(0, line())]))
+    inputs = Inputs(purchases, {"sale_topic": KafkaTopic(cluster, "sales")})
+    assert rows_of(hourly_revenue(spark, inputs).select("revenue")) == [(1,), (3,)]
+    assert rows_of(stream_pairs_without_grace(spark, inputs).select("profit")) == [(2,)]
+
+
 def test_each_catalog_topic_feeds_its_own_lane(spark, tmp_path, cluster):
     topics = {"sale": "for_customers", "purchase": "for_buyers"}
-    (tmp_path / "in.json").write_text(json.dumps([(name, 0, catalog_message(price=4)) for name in topics.values()]))
+    records = [(name, 0, 0, catalog_message(price=4)) for name in topics.values()]
+    (tmp_path / "in.json").write_text(json.dumps(records))
     inputs = Inputs(sources={"catalog_topic": KafkaTopic(cluster, topics)})
     catalog_to_order_lines(spark, inputs, StreamSettings(kafka=cluster), markup_percent=10, quantity=2)
     assert sorted(sent(tmp_path)) == [
