@@ -50,7 +50,7 @@ def order_ledger(
     # Slots divide the period and purchases stay in theirs, so all pairs of an entry share a period.
     width = math.gcd(period, micros(MIN_SLOT_SECONDS if band_seconds <= MIN_SLOT_SECONDS else SECONDS_PER_HOUR))
     at, is_sale, is_purchase = F.col("_at"), F.col("lane") == SALE, F.col("lane") == PURCHASE
-    timeline = Window.partitionBy(*on, "_slot").orderBy(at)
+    timeline = Window.partitionBy("_slot", *on).orderBy(at)
     up_to_band_end = timeline.rangeBetween(Window.unboundedPreceding, band)
 
     visits = _spread(_per_instant(orders, [*on, *by]), F.when(is_sale, band).otherwise(0), width).withColumns(

@@ -97,7 +97,8 @@ def _join_in_band(
     reached = slots_between(purchase_at - band, purchase_at + band, width)
     sales = side(sales, SALE).withColumn("_slot", slot_start(sale_at, width))
     purchases = side(purchases, PURCHASE).withColumn("_slot", F.explode(reached))
-    keys = [*on, "_slot"]
+    # Spark sorts fastest when the first key alone tells most rows apart.
+    keys = ["_slot", *on]
     if dense:
         n_partitions = shuffle_partitions(sales.sparkSession)
         sales, purchases = sales.repartition(n_partitions, *keys), purchases.repartition(n_partitions, *keys)
@@ -132,9 +133,9 @@ def _partner_join(orders: DataFrame, among: DataFrame, band_seconds: float, how:
         )
     )
     reached = [
-        F.col("lane") == F.col("_lane"),
-        F.col("sock_id") == F.col("_sock_id"),
         slot_start(at, width) == F.col("_slot"),
+        F.col("sock_id") == F.col("_sock_id"),
+        F.col("lane") == F.col("_lane"),
         at.between(F.col("_from"), F.col("_to")),
     ]
     return orders.withColumn("_at", epoch_micros(F.col("ts"))).join(spans, reached, how).drop("_at")

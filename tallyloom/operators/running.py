@@ -39,7 +39,8 @@ def with_running(
     over nothing is null. The maximum of a struct that starts with the order columns is the last
     value seen. Rows that tie in `order` stay in one chunk, so it should end with a unique column.
 
-    `rows` is read several times and should be a stored or cached table.
+    `rows` is read several times and should be a stored or cached table. The sort is fastest with
+    the most varied of the `keys` first.
     """
     sums, maxima = sums or {}, maxima or {}
     aggregate = {name: F.sum for name in sums} | {name: F.max for name in maxima}
@@ -64,7 +65,7 @@ def with_running(
     )
 
     within_chunk = (
-        Window.partitionBy("_chunk", *keys)
+        Window.partitionBy(*keys, "_chunk")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )

@@ -56,7 +56,7 @@ def order_price_audit(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     A purchase should cost the catalog price, and a sale should add an allowed markup to it.
     """
     orders = read_orders(spark, inputs).select("lane", "record_id", "ts", "sock_id", "price")
-    priced = join_as_of(orders, read_catalog_entries(spark, inputs), keys=["lane", "sock_id"], values=["buy_price"])
+    priced = join_as_of(orders, read_catalog_entries(spark, inputs), keys=["sock_id", "lane"], values=["buy_price"])
     price, listed = F.col("price"), F.col("match.buy_price")
 
     def bound(sale_markup_percent: int) -> Column:

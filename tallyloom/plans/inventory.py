@@ -35,7 +35,7 @@ def fifo_cost_of_sales(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     orders = read_orders(spark, inputs).where("quantity > 0").drop("supplier_id", "supplier_name", "sock_type")
     numbered = with_running(
         materialize(orders),
-        keys=["lane", "sock_id"],
+        keys=["sock_id", "lane"],
         order=["ts", "record_id"],
         sums={"units": F.col("quantity"), "spent": F.col("amount")},
         inclusive=False,

@@ -14,6 +14,7 @@ from tallyloom.functions.messages import type_code
 from tallyloom.functions.money import sum_or_zero, sums
 from tallyloom.functions.times import SECONDS_PER_DAY
 from tallyloom.operators.band_totals import pair_ledger, partner_totals
+from tallyloom.operators.groups import with_group_totals
 from tallyloom.operators.pairing import BAND_SECONDS, PAIRING_COLUMNS
 from tallyloom.operators.peaks import PERIOD_TOTALS, highest_balance
 from tallyloom.schemas import SALE
@@ -52,8 +53,8 @@ def best_type_code_peak(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     It explains figures that were published under that key. `sock_type` is that of the sale that set
     the mark. There is no row unless a running profit has been above zero.
     """
-    code = F.when(F.col("lane") == SALE, type_code(F.col("sock_type")))
-    orders = materialize(read_orders(spark, inputs).select(*PAIRING_COLUMNS, "sock_type", code.alias("type_code")))
+    orders = materialize(read_orders(spark, inputs).select(*PAIRING_COLUMNS, "sock_type"))
+    orders = with_group_totals(orders, "sock_type", type_code(F.col("sock_type")).alias("type_code"))
     days = (
         pair_ledger(orders, ["type_code"], period_seconds=SECONDS_PER_DAY)
         .groupBy("type_code", "window_start")

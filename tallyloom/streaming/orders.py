@@ -47,7 +47,7 @@ def latest_order_per_sock(spark: SparkSession, inputs: InputsLike, settings: Str
     """Keep a lookup table of each sock's last sale and last purchase. The last to arrive wins."""
     orders = read_orders(spark, inputs, stream=True).select("lane", "sock_id", "record_id", "ts", *ORDER_FIELDS[1:])
     with StreamJob(spark, settings) as job:
-        table = job.keep_latest("latest_orders", orders, ["lane", "sock_id"])
+        table = job.keep_latest("latest_orders", orders, ["sock_id", "lane"])
     return table.read()
 
 
