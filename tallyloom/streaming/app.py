@@ -27,7 +27,7 @@ def order_flow_app(spark: SparkSession, inputs: InputsLike, settings: StreamSett
     Each topic is read and decoded once, into a typed table. The results follow those tables, each
     reading only its own columns, and the four that need every pair share one order history.
     """
-    with StreamJob(spark, settings) as job:
+    with StreamJob(spark, settings, owner="order_flow_app") as job:
         landed = {lane: job.append(f"{lane}_orders", read_orders(spark, inputs, lane, stream=True)) for lane in LANES}
         job.finish_stage()
         orders = {lane: table.read_stream(spark) for lane, table in landed.items()}

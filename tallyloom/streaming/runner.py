@@ -16,7 +16,7 @@ from tallyloom.operators.pairing import BAND_SECONDS
 from tallyloom.sinks import BatchTable, KeyedTable, output_folder
 from tallyloom.sinks.topics import RESULT_TOPICS, send_result, topic_records
 from tallyloom.sources import DatabaseTable, KafkaCluster
-from tallyloom.storage import scratch_scope
+from tallyloom.storage import SharedPath, scratch_scope
 
 # How long to wait on one query before looking whether another has failed.
 _WATCH_SECONDS = 1
@@ -72,11 +72,15 @@ class AppendedRows(NamedTuple):
 
 
 class StreamJob:
-    """The queries of one job. Leaving its `with` block waits for them, and one failure stops them all."""
+    """The queries of one job. Leaving its `with` block waits for them, and one failure stops them all.
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings):
+    A job that writes outputs which other jobs can write too names itself as their `owner`.
+    """
+
+    def __init__(self, spark: SparkSession, settings: StreamSettings, owner: str = "single_job"):
         self.spark = spark
         self.settings = settings
+        self._owner = owner
         self._output_dir = output_folder(spark, settings.output_dir)
         self._checkpoint_dir = settings.checkpoint_dir or f"{self._output_dir}/_checkpoints"
         self._queries: list[StreamingQuery] = []
@@ -93,6 +97,19 @@ class StreamJob:
                 query.stop()
 
     def output_path(self, name: str) -> str:
+        """Where the output `name` goes. It is claimed for this job in both of the job's folders.
+
+        Resuming another job's output, or with only one of the folders, would lose or repeat records.
+        """
+        claims = [f"{folder}/_owners/{name}" for folder in (self._checkpoint_dir, self._output_dir)]
+        in_checkpoints, in_outputs = (SharedPath(self.spark, claim).children() for claim in claims)
+        if in_checkpoints != in_outputs:
+            raise ValueError(f"{name} is in only one of {self._output_dir} and {self._checkpoint_dir}")
+        if not in_outputs:
+            for claim in claims:
+                SharedPath(self.spark, f"{claim}/{self._owner}").write_text("")
+        elif in_outputs != [self._owner]:
+            raise ValueError(f"{name} in {self._output_dir} belongs to another job; choose another output_dir")
         return f"{self._output_dir}/{name}"
 
     def state_path(self, name: str) -> str:
@@ -101,11 +118,12 @@ class StreamJob:
 
     def append(self, name: str, rows: DataFrame) -> AppendedRows:
         """Write every row of a stream to the output `name`."""
-        self._start(name, rows.writeStream.format("parquet").option("path", self.output_path(name)))
+        path = self.output_path(name)
+        self._start(name, rows.writeStream.format("parquet").option("path", path))
         if kafka := self._kafka_for(name):
             writer = topic_records(name, rows).writeStream.format(kafka.connector).options(**kafka.connection())
             self._start(f"{name}_topic", writer)
-        return AppendedRows(self.spark, self.output_path(name), rows.schema)
+        return AppendedRows(self.spark, path, rows.schema)
 
     def keep_current(self, name: str, totals: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """Upsert every update of a streaming aggregation into the output `name`."""

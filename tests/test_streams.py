@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -10,13 +11,13 @@ import pytest
 from tallyloom.definitions import sql_definition
 from tallyloom.session import SMALL_STATE_PARTITIONS
 from tallyloom.sinks import BatchTable, read_result
-from tallyloom.sources import Inputs
+from tallyloom.sources import Inputs, ParquetTable
 from tallyloom.streaming import StreamSettings
 from tallyloom.streaming.app import order_flow_app
 from tallyloom.streaming.bursts import stream_sale_bursts
 from tallyloom.streaming.catalog import catalog_publish, stream_catalog_check
 from tallyloom.streaming.pairs import profit_per_pair, stream_pairs_without_grace, total_profit
-from tallyloom.streaming.sales_table import sink_table_upsert
+from tallyloom.streaming.sales_table import sale_sink_publish, sales_to_database, sink_table_upsert
 from tallyloom.streaming.totals import avg_spend_by_type, total_revenue
 from tallyloom.streaming.windows import hourly_profit, hourly_revenue
 from tests.awkward import DAY, deliveries, envelope
@@ -70,6 +71,23 @@ def test_every_batch_publishes_an_update(spark, tmp_path):
     assert rows_of(updates.read()) == [(0, 100, 1), (1, 100, 2), (2, 100, 3)]
 
 
+def test_a_job_refuses_to_resume_from_state_that_is_not_its_own(spark, empty, tmp_path):
+    settings = StreamSettings(f"{tmp_path}/out", f"{tmp_path}/state")
+    total_profit(spark, empty, settings)
+    with pytest.raises(ValueError, match="belongs to another job"):
+        order_flow_app(spark, empty, settings)
+    for lost in ("output_dir", "checkpoint_dir"):
+        with pytest.raises(ValueError, match="in only one of"):
+            total_profit(spark, empty, replace(settings, **{lost: f"{tmp_path}/new"}))
+    assert spark.streams.active == []
+
+
+def test_one_job_can_follow_what_another_publishes(spark, awkward, empty, tmp_path):
+    sale_sink_publish(spark, awkward, StreamSettings(str(tmp_path)))
+    messages = Inputs(empty, {"sink_topic": ParquetTable(f"{tmp_path}/sink_messages")})
+    assert rows_of(sink_table_upsert(spark, messages).drop("outcome")) == rows_of(sales_to_database(spark, awkward))
+
+
 def test_each_poll_rereads_the_catalog(spark, tmp_path, monkeypatch):
     pauses = []
 
