@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the neighbour, or itself, that hashes lowest. That shrinks the
     graph by a constant share in expectation, so even a long chain needs only logarithmically many
-    passes, each over a smaller table than the last.
+    passes, each over a smaller table than the last. The first pass goes by the nodes' own order instead,
+    which finishes at once every component that is a star around its lowest node.
     """
     merges = []
     remaining = materialize(_simplified(edges))
@@ -33,7 +34,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(end, F.lit(salt)).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
+    ranks = {end: F.xxhash64(end, F.lit(salt)) if salt else F.lit(0) for end in ("a", "b")}
+    ranked = [F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items()]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower_end"))
         .groupBy("node")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_local_root_lock = threading.Lock()
 
 
 class SharedPath:
@@ -35,10 +38,13 @@ class SharedPath:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -62,16 +68,22 @@ class SharedPath:
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    Only a local session may do without the setting; it then gets a temporary folder, which goes when
+    the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
-    return context.getCheckpointDir()
+    with _local_root_lock:
+        return _local_root().name
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tallyloom-", ignore_cleanup_errors=True)
 
 
 @contextmanager
@@ -85,13 +97,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def application_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder that lasts as long as the Spark application."""
+    folder = f"{shared_root(spark).rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
+    SharedPath(spark, folder).make_temporary_folder()
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the `scratch_scope`, or else the application."""
-    folder = f"{shared_root(spark).rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
-    path = SharedPath(spark, folder)
-    path.make_temporary_folder()
+    folder = application_folder(spark)
     if releases := _scope.get():
-        releases.callback(path.delete)
+        releases.callback(SharedPath(spark, folder).delete)
     return folder
 
 
