@@ -16,6 +16,7 @@ from tallyloom.llm.pii import BASE_KINDS, builtin_examples, find_personal_data,
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.repeats import remove_repeats
 from tallyloom.llm.token_counts import apply_edits, count_tokens
+from tallyloom.storage import materialize
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +78,13 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens as it is, and after the edits that mask its addresses, card and phone numbers."""
     docs = find_personal_data(read_documents(spark, folder), None).withColumn("edits", masking_edits())
-    counted = count_tokens(docs).withColumns({"before": F.col("n_tokens"), "n_edits": F.size("edits").cast("long")})
+    n_edits = F.size("edits").cast("long")
+    # The trees are stored for all documents, but a text is needed again only where it is edited.
+    text = F.when(n_edits > 0, F.col("text")).alias("text")
+    before = F.col("n_tokens").alias("before")
+    index = materialize(count_tokens(docs).select("doc_id", text, "token_tree", "edits", before, n_edits.alias("n_edits")))
     counts = F.col("before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_masked")
-    return apply_edits(counted).select("doc_id", *counts, "n_edits", "n_reencoded")
+    return apply_edits(index).select("doc_id", *counts, "n_edits", "n_reencoded")
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
