@@ -36,8 +36,10 @@ def over_slices(spark: SparkSession, kernel: Callable[[pa.Array], Sequence], res
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
-    def run(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(kernel(part), arrow_type) for part in _slices(values)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in _slices(values):
+                yield pa.array(kernel(part), arrow_type)
 
     return F.arrow_udf(run, spark_type)
 

@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.frames import digest, stored, text_or_empty, with_fields, with_lookup
@@ -27,11 +27,14 @@ from tallyloom.storage import materialize
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 
-def encode_pieces(docs: DataFrame, model_file: PathLike = DEFAULT_MODEL, *, chunk_chars: int = 1 << 14) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: PathLike = DEFAULT_MODEL, *, chunk_chars: int = 1 << 14, verify: bool = False
+) -> DataFrame:
     """Add `token_ids`: the text under a unigram or BPE model with byte fallback, without start or end marks.
 
     Texts with at least twice `chunk_chars` bytes are chunked. The ids do not depend on that, except that of two
-    equally likely unigram segmentations either may be chosen at a chunk's boundary.
+    equally likely unigram segmentations either may be chosen at a chunk's boundary. With `verify`, the ids
+    are decoded again where they were made, and `round_trip` says whether that gave the text.
 
     A null text is empty and has no ids. Every row gets its own result, whatever its id; equal giant texts
     are encoded once. Rows do not keep their order.
@@ -41,10 +44,15 @@ def encode_pieces(docs: DataFrame, model_file: PathLike = DEFAULT_MODEL, *, chun
         raise ValueError("a chunk must be at least twice as long as the longest piece")
     giant = F.coalesce(F.octet_length("text") >= 2 * chunk_chars, F.lit(False))
 
-    encode = over_slices(docs.sparkSession, partial(_encode_whole, model), "array<int>")
-    ordinary = with_fields(docs.where(~giant), encode(text_or_empty()), lambda ids: {"token_ids": ids})
+    added = ("token_ids", "round_trip") if verify else ("token_ids",)
+    kernel = partial(_encode_whole, model, verify)
+    encoded = over_slices(docs.sparkSession, kernel, "token_ids array<int>, round_trip boolean")(text_or_empty())
+    ordinary = with_fields(docs.where(~giant), encoded, lambda found: {name: found[name] for name in added})
+
     scanned = _scan(docs.where(giant), model, chunk_chars)
     giants = with_lookup(docs.where(giant), digest("text"), scanned, lambda found: {"token_ids": found["ids"]})
+    if verify:
+        giants = giants.withColumn("round_trip", _decoded_bytes(docs, model) == text_or_empty().cast("binary"))
     return ordinary.union(giants)
 
 
@@ -55,9 +63,8 @@ def decode_pieces(rows: DataFrame, model_file: PathLike = DEFAULT_MODEL) -> Data
     back as a space. Null ids and start or end marks spell nothing, and a null list is empty. An id outside
     the vocabulary, or bytes that are no UTF-8, give U+FFFD.
     """
-    decode = over_slices(rows.sparkSession, partial(_decode, read_vocabulary(model_file)), "binary")
-    ids = F.coalesce(F.col("token_ids"), F.array())
-    return with_fields(rows, decode(ids), lambda raw: {"decoded": F.make_valid_utf8(raw.cast("string"))})
+    decoded = _decoded_bytes(rows, read_vocabulary(model_file))
+    return with_fields(rows, decoded, lambda raw: {"decoded": F.make_valid_utf8(raw.cast("string"))})
 
 
 def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
@@ -120,15 +127,21 @@ def _overhangs(chain: list[dict]) -> list[tuple[int, int, int]]:
     return [(chunk, *both) for chunk, both in enumerate(pairwise([0, *chosen]))]
 
 
-def _encode_whole(model: Vocabulary, texts: pa.Array) -> pa.ListArray:
+def _encode_whole(model: Vocabulary, verify: bool, texts: pa.Array) -> pa.StructArray:
     lattice = lattice_of(model)
-    return lattice.encode([lattice.normalize(text) for text in texts.to_pylist()])
+    ids = lattice.encode([lattice.normalize(text) for text in texts.to_pylist()])
+    same = pc.equal(pa.array(_decode(model, ids), pa.binary()), texts) if verify else pa.nulls(len(ids), pa.bool_())
+    return pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trip"])
 
 
 def _encode_normalized(model: Vocabulary, texts: pa.Array) -> pa.ListArray:
     return lattice_of(model).encode(texts.to_pylist())
 
 
+def _decoded_bytes(rows: DataFrame, model: Vocabulary) -> Column:
+    return over_slices(rows.sparkSession, partial(_decode, model), "binary")(F.coalesce("token_ids", F.array()))
+
+
 def _decode(model: Vocabulary, lists: pa.ListArray) -> list[bytes]:
     spellings, prefix = _spellings(model)
     ids, replacement = lists.flatten(), len(spellings) - 1

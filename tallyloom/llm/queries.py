@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.embeddings import near_duplicate_vectors
-from tallyloom.llm.frames import text_bytes, text_or_empty
+from tallyloom.llm.frames import text_bytes
 from tallyloom.llm.licenses import scan_licenses
 from tallyloom.llm.lines import remove_boilerplate_lines
 from tallyloom.llm.minhash import MinHash, near_duplicate_classes
 from tallyloom.llm.mixing import mix_sources
-from tallyloom.llm.pieces import decode_pieces, encode_pieces
+from tallyloom.llm.pieces import encode_pieces
 from tallyloom.llm.pii import BASE_KINDS, builtin_examples, find_personal_data, masking_edits, train_tagger
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.repeats import remove_repeats
@@ -67,12 +67,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return decode_pieces(encode_pieces(read_documents(spark, folder))).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == text_or_empty()).alias("round_trip"),
-    )
+    encoded = encode_pieces(read_documents(spark, folder), verify=True)
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,12 @@ def test_a_unigram_model_gets_its_most_likely_segmentation(spark, tmp_path):
         assert sum(map(library.get_score, row.token_ids)) == sum(map(library.get_score, library.encode(row.text)))
 
 
+def test_verifying_tells_which_texts_do_not_come_back(spark):
+    rows = [(1, None, "a"), (2, "a b", "a"), (3, "a▁b", "a"), (4, "a b" * 99, "a"), (5, "a▁b" * 99, "a")]
+    verified = encode_pieces(documents(spark, rows), chunk_chars=40, verify=True).select("doc_id", "round_trip")
+    assert dict(verified.collect()) == {1: True, 2: True, 3: False, 4: True, 5: False}
+
+
 def test_decoding_odd_ids(spark):
     word = LIBRARY.piece_to_id("▁the")
     cases = [(None, ""), ([], ""), ([1, word, None, word, 2], "the the"), ([word, -1, 99_999, 0, 258], "the" + "�" * 4)]
