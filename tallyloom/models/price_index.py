@@ -1,36 +1,25 @@
 """How dear each supplier is, once the mix of types that it offers is accounted for.
 
 The logarithm of a sock's cost is modelled as its type's level plus its supplier's effect, by least
-squares with the squared effects as a penalty. A catalog has many suppliers but usually few types,
-so the suppliers are eliminated on the executors, which leaves one small equation per type. With
-more types than that allows, conjugate gradients solve for the effects without gathering anything.
+squares with the squared effects as a penalty. Conjugate gradients solve for the effects on the
+executors, so no table of suppliers or types is ever gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.money import is_finite, sums
+from tallyloom.functions.money import is_finite
 from tallyloom.operators.groups import with_group_totals
 from tallyloom.sources import InputsLike, read_table
 from tallyloom.storage import materialize
 
-# The equations for this many types take two megabytes.
-MAX_DIRECT_TYPES = 500
-
 # No effect is further from its optimum than the largest residual, which is driven below this.
 TOLERANCE = 1e-4
 
 
-def supplier_price_index(
-    spark: SparkSession, inputs: InputsLike, *, max_direct_types: int = MAX_DIRECT_TYPES
-) -> DataFrame:
+def supplier_price_index(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Give each supplier a price index; above 1 it is dearer than others for the same types."""
     price = F.col("buy_price")
     cells = materialize(
@@ -39,45 +28,10 @@ def supplier_price_index(
         .groupBy("supplier_id", "sock_type")
         .agg(F.count("*").alias("n"), F.sum(F.log(price)).alias("logs"))
     )
-    types = cells.groupBy("sock_type").agg(*sums("n", "logs")).take(max_direct_types + 1)
-    effects = _solve_directly(cells, types) if 0 < len(types) <= max_direct_types else _solve_iteratively(cells)
-    return effects.select("supplier_id", "n_socks", F.exp("effect").alias("price_index"))
-
-
-def _solve_directly(cells: DataFrame, types: Sequence[Row]) -> DataFrame:
-    size = len(types)
-    position = F.array_position(F.lit([row.sock_type for row in types]), F.col("sock_type")).cast("int") - 1
-    cells = cells.withColumn("position", position)
-    ranges = (
-        cells.groupBy("supplier_id")
-        .agg(F.collect_list(F.struct("position", "n")).alias("types"), *sums("logs"))
-        .select("types.position", "types.n", "logs")
-    )
-    shares = ranges.mapInPandas(partial(_eliminate_suppliers, size), "cell bigint, share double")
-    eliminated = np.zeros((size, size + 1))
-    for cell, share in shares.groupBy("cell").sum("share").collect():
-        eliminated.flat[cell] = share
-
-    counts, logs = np.array([row.n for row in types]), np.array([row.logs for row in types])
-    levels = np.linalg.solve(np.diag(counts) - eliminated[:, :size], logs - eliminated[:, size])
-    excess = F.col("logs") - F.col("n") * F.get(F.lit(levels.tolist()), "position")
-    effect = F.sum(excess) / (F.sum("n") + 1)
-    return cells.groupBy("supplier_id").agg(F.sum("n").alias("n_socks"), effect.alias("effect"))
-
-
-def _eliminate_suppliers(size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What these suppliers' effects absorb of the types' normal equations, right-hand side last."""
-    absorbed = np.zeros((size, size + 1))
-    for suppliers in batches:
-        counts = np.zeros((len(suppliers), size))
-        rows = np.repeat(np.arange(len(suppliers)), suppliers["position"].map(len))
-        counts[rows, np.concatenate(suppliers["position"].tolist())] = np.concatenate(suppliers["n"].tolist())
-        absorbed += (counts.T / (counts.sum(axis=1) + 1)) @ np.column_stack([counts, suppliers["logs"]])
-    cell = np.flatnonzero(absorbed)
-    yield pd.DataFrame({"cell": cell, "share": absorbed.flat[cell]})
+    return _solve(cells).select("supplier_id", "n_socks", F.exp("effect").alias("price_index"))
 
 
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
+def _solve(cells: DataFrame) -> DataFrame:
     """Preconditioned conjugate gradients on the suppliers' equations, with the levels eliminated."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled = residual / (F.col("n_socks") + 1)

@@ -16,15 +16,22 @@ from tallyloom.sinks import output_folder, write_result
 from tallyloom.sources import InputsLike, read_orders, read_table
 from tallyloom.storage import materialize
 
-# Each of this many weeks before the test week gives one training example per sock.
-TRAINING_WEEKS = 2
-LOOKBACK_DAYS = 35
 REGULARISATION = 0.003
 
 
-def sale_propensity(spark: SparkSession, inputs: InputsLike, output_dir: str | None = None) -> DataFrame:
+def sale_propensity(
+    spark: SparkSession,
+    inputs: InputsLike,
+    output_dir: str | None = None,
+    *,
+    training_weeks: int = 2,
+    lookback_days: int = 35,
+) -> DataFrame:
     """Predict for every catalog sock whether it sells in the last week, from the orders before it.
 
+    Each of the `training_weeks` before the last gives one labelled example per sock. An example's counts of
+    sales and purchases cover the `lookback_days` before its week.
+
     Next to the predictions it writes `sale_propensity_report`: the area under the ROC curve, the mean
     squared error, and the error of the best constant guess.
     """
@@ -34,8 +41,9 @@ def sale_propensity(spark: SparkSession, inputs: InputsLike, output_dir: str | N
     (last_sale_day,) = activity.where(F.col("lane") == SALE).agg(F.max("day")).first()
     test_start = first_test_day(last_sale_day or 0)
 
-    starts = [test_start - TEST_DAYS * weeks_back for weeks_back in range(TRAINING_WEEKS + 1)]
-    examples = materialize(_examples(read_table(spark, inputs, "socks").select("sock_id"), activity, starts))
+    starts = [test_start - TEST_DAYS * weeks_back for weeks_back in range(training_weeks + 1)]
+    socks = read_table(spark, inputs, "socks").select("sock_id")
+    examples = materialize(_examples(socks, activity, starts, lookback_days))
     examples = examples.withColumns({"features": array_to_vector("features"), "label": F.col("sold").cast("double")})
     in_test_week = F.col("start") == test_start
     predicted = _predict(examples.where(~in_test_week), examples.where(in_test_week))
@@ -45,7 +53,7 @@ def sale_propensity(spark: SparkSession, inputs: InputsLike, output_dir: str | N
     return result
 
 
-def _examples(socks: DataFrame, activity: DataFrame, starts: list[int]) -> DataFrame:
+def _examples(socks: DataFrame, activity: DataFrame, starts: list[int], lookback_days: int) -> DataFrame:
     """Per sock and week `start`: whether it `sold` in that week, and `features` from before it."""
     days_ago = F.col("start") - F.col("day")
     is_sale = F.col("lane") == SALE
@@ -56,9 +64,9 @@ def _examples(socks: DataFrame, activity: DataFrame, starts: list[int]) -> DataF
     days_unsold = F.min(F.when(is_sale & (days_ago > 0), days_ago))
     counts = [
         recent(SALE, TEST_DAYS),
-        recent(SALE, LOOKBACK_DAYS),
-        recent(PURCHASE, LOOKBACK_DAYS),
-        F.least(days_unsold, F.lit(LOOKBACK_DAYS)),
+        recent(SALE, lookback_days),
+        recent(PURCHASE, lookback_days),
+        F.least(days_unsold, F.lit(lookback_days)),
         days_unsold.isNull().cast("int"),
     ]
     return (

@@ -52,9 +52,9 @@ def test_price_bands_match_repeated_removal(spark, data_dir, tmp_path_factory, s
     side_by_side(check)
 
 
-@pytest.mark.parametrize("tables, max_direct_types", [("sf0.01", 500), ("awkward", 500), ("sf0.001", 1)])
-def test_price_index_is_the_least_squares_optimum(spark, data_dir, awkward, side_by_side, tables, max_direct_types):
-    def check(tables, max_direct_types):
+@pytest.mark.parametrize("tables", ["sf0.01", "awkward", "sf0.001"])
+def test_price_index_is_the_least_squares_optimum(spark, data_dir, awkward, side_by_side, tables):
+    def check(tables):
         inputs = awkward if tables == "awkward" else data_dir / tables
         socks = run_sql(inputs, "SELECT * FROM socks WHERE isfinite(buy_price) AND buy_price > 0").to_pylist()
         counts, types = Counter(sock["supplier_id"] for sock in socks), {sock["sock_type"] for sock in socks}
@@ -63,7 +63,7 @@ def test_price_index_is_the_least_squares_optimum(spark, data_dir, awkward, side
         targets = [math.log(sock["buy_price"]) for sock in socks] + [0] * len(counts)
         effects = np.linalg.lstsq(np.vstack([design, penalty]), targets)[0]
 
-        found = supplier_price_index(spark, inputs, max_direct_types=max_direct_types).collect()
+        found = supplier_price_index(spark, inputs).collect()
         assert {row.supplier_id: row.n_socks for row in found} == counts
         expected = dict(zip(counts, np.exp(effects)))
         assert {row.supplier_id: row.price_index for row in found} == pytest.approx(expected, rel=2e-4)
