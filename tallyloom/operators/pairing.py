@@ -1,9 +1,8 @@
 """Matching sales with purchases of the same sock that lie within a time band of each other.
 
 All joins here are on the sock *and* a short time slot, so that a best seller's orders spread over
-many tasks and an order only ever meets its neighbours in time. A flood of orders within one slot
-is split further by Spark's adaptive skew handling. To add up pairs without listing them, see
-`band_totals`.
+many tasks and an order only ever meets its neighbours in time. A slot with very many pairs is split
+into shares. To add up pairs without listing them, see `band_totals`.
 """
 
 from __future__ import annotations
@@ -16,9 +15,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import duration, epoch_micros, micros, slot_start, slots_between
 from tallyloom.schemas import PURCHASE, SALE
 from tallyloom.session import shuffle_partitions
+from tallyloom.storage import materialize
 
 BAND_SECONDS = 5
 
+# About so many pairs are formed under one join key at most.
+PAIRS_PER_SHARE = 100_000
+
 # What every result that depends on pairs needs to know of an order.
 PAIRING_COLUMNS = ("lane", "record_id", "ts", "sock_id", "quantity", "amount")
 
@@ -31,15 +34,19 @@ def in_lane(orders: DataFrame, lane: str) -> DataFrame:
 
 
 def pair_orders(
-    orders: DataFrame, band_seconds: float = BAND_SECONDS, on: Sequence[str] = ("sock_id",), *, dense: bool = False
+    orders: DataFrame,
+    band_seconds: float = BAND_SECONDS,
+    on: Sequence[str] = ("sock_id",),
+    *,
+    shared_out: bool = False,
 ) -> DataFrame:
     """One row for every sale and purchase that agree in `on` and whose `ts` are at most the band apart.
 
     Each side keeps its columns under the prefix `sale_` or `purchase_`. `pair_ts` is the later of
-    the two times and `profit` the sale's amount minus the purchase's. `dense` says that there may be
-    far more pairs than orders, so that Spark must not merge partitions merely because they are small.
+    the two times and `profit` the sale's amount minus the purchase's. `shared_out` says that the caller has
+    already split crowded slots, by a column in `on`.
     """
-    return _join_in_band(in_lane(orders, SALE), in_lane(orders, PURCHASE), band_seconds, on, dense)
+    return _join_in_band(in_lane(orders, SALE), in_lane(orders, PURCHASE), band_seconds, on, shared_out)
 
 
 def pair_streams(sales: DataFrame, purchases: DataFrame, band_seconds: float, max_delay_seconds: int) -> DataFrame:
@@ -55,7 +62,7 @@ def pair_streams(sales: DataFrame, purchases: DataFrame, band_seconds: float, ma
     # Spark works out what it may forget from the band, but only if it is stated in this form.
     band, purchased = duration(band_seconds), F.col("purchase_time")
     return (
-        _join_in_band(with_watermark(sales), with_watermark(purchases), band_seconds, ["sock_id"], dense=False)
+        _join_in_band(with_watermark(sales), with_watermark(purchases), band_seconds, ["sock_id"], shared_out=False)
         .where(F.col("sale_time").between(purchased - band, purchased + band))
         .drop("sale_time", "purchase_time")
     )
@@ -85,7 +92,7 @@ def lacking_partner(orders: DataFrame, among: DataFrame, band_seconds: float = B
 
 
 def _join_in_band(
-    sales: DataFrame, purchases: DataFrame, band_seconds: float, on: Sequence[str], dense: bool
+    sales: DataFrame, purchases: DataFrame, band_seconds: float, on: Sequence[str], shared_out: bool
 ) -> DataFrame:
     def side(orders: DataFrame, lane: str) -> DataFrame:
         carried = [F.col(name).alias(f"{lane}_{name}") for name in orders.columns if name not in ("lane", *on)]
@@ -99,18 +106,32 @@ def _join_in_band(
     purchases = side(purchases, PURCHASE).withColumn("_slot", F.explode(reached))
     # Spark sorts fastest when the first key alone tells most rows apart.
     keys = ["_slot", *on]
-    if dense:
+    if not (shared_out or sales.isStreaming or (crowded := _crowded_slots(sales, purchases, keys)).isEmpty()):
+        shares, own = F.coalesce("_shares", F.lit(1)), F.xxhash64("sale_record_id")
+        sales = sales.join(crowded, keys, "left").withColumn("_share", F.pmod(own, shares) + 1)
+        purchases = purchases.join(crowded, keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(1), shares)))
+        keys, shared_out = [*keys, "_share"], True
+    if shared_out:
+        # Spark would merge these partitions by their size, which says nothing of the pairs that they make.
         n_partitions = shuffle_partitions(sales.sparkSession)
         sales, purchases = sales.repartition(n_partitions, *keys), purchases.repartition(n_partitions, *keys)
     return (
         sales.join(purchases, keys)
         .where(F.abs(sale_at - purchase_at) <= band)
-        .drop("_slot", "_sale_at", "_purchase_at")
+        .drop("_slot", "_share", "_shares", "_sale_at", "_purchase_at")
         .withColumn("pair_ts", F.greatest("sale_ts", "purchase_ts"))
         .withColumn("profit", F.col("sale_amount") - F.col("purchase_amount"))
     )
 
 
+def _crowded_slots(sales: DataFrame, purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The join keys whose sales must be dealt into several `_shares` to keep the pairs of each in bounds."""
+    sides = sales.select(*keys, F.lit(True).alias("sold")).union(purchases.select(*keys, F.lit(False)))
+    n_sales, n_purchases = F.count_if("sold"), F.count_if(~F.col("sold"))
+    shares = F.least(F.ceil(n_sales / PAIRS_PER_SHARE * n_purchases), n_sales)
+    return materialize(sides.groupBy(*keys).agg(shares.alias("_shares")).where("_shares > 1"))
+
+
 def _partner_join(orders: DataFrame, among: DataFrame, band_seconds: float, how: str) -> DataFrame:
     """Test each order against at most two time spans, however many partners it has.
 

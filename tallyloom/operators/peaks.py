@@ -2,67 +2,93 @@
 
 Totals per day come cheaply from the ledger. The best balance at the end of any day has certainly
 been reached, and during a day a balance cannot rise by more than the day's `gain_ceiling`. That
-rules out nearly all days of nearly all groups. If the rest still hold too many pairs, the same test
-is repeated on their seconds. Only the pairs of what remains are listed and added up in order.
+rules out nearly all days of nearly all groups. Within each day that remains, the same test is repeated
+on its seconds. Only the pairs of the seconds that pass it are listed and added up in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.messages import NO_LEADER
 from tallyloom.functions.money import sums
-from tallyloom.functions.times import SECONDS_PER_DAY, day_number, epoch_micros, micros, slots_between
+from tallyloom.functions.times import (
+    SECONDS_PER_DAY,
+    epoch_micros,
+    from_epoch_micros,
+    micros,
+    slot_start,
+    slots_between,
+)
 from tallyloom.operators.band_totals import pair_ledger
-from tallyloom.operators.pairing import BAND_SECONDS, PAIR_ORDER, in_lane, pair_orders
+from tallyloom.operators.pairing import BAND_SECONDS, PAIR_ORDER, PAIRS_PER_SHARE, in_lane, pair_orders
 from tallyloom.operators.running import with_running
 from tallyloom.schemas import PURCHASE, SALE
 from tallyloom.storage import materialize
 
 PERIOD_TOTALS = ("n_pairs", "profit", "gain_ceiling")
 
-# Up to this many pairs are listed more quickly than they are narrowed down, even by a single task.
-FEW_PAIRS = 500_000
-PAIRS_PER_SHARE = 250_000
-
 _SECOND, _DAY = micros(1), micros(SECONDS_PER_DAY)
 _MATCH = ("sock_id", "period")
 
 
 def highest_balance(
-    daily_totals: DataFrame,
-    orders_around: Callable[[set[int]], DataFrame],
-    labels: Sequence[str],
-    band_seconds: float = BAND_SECONDS,
-    few_pairs: int = FEW_PAIRS,
+    daily_totals: DataFrame, orders: DataFrame, labels: Sequence[str], band_seconds: float = BAND_SECONDS
 ) -> DataFrame:
     """The `labels` of the first pair that brings its group to the highest balance, and that `peak_profit`.
 
     Pairs belong to the group that their sale names in the first of the `labels`. There is no row
-    unless some balance rises above zero.
+    unless some balance rises above zero. `daily_totals` has that column, `window_start` and the
+    `PERIOD_TOTALS`, one row per group and day.
+    """
+    days = contending_days(daily_totals, labels[0])
+    return best_of(days, day_peaks(days, orders, labels, band_seconds), labels)
+
+
+def contending_days(daily_totals: DataFrame, key: str) -> DataFrame:
+    """The groups and days in which the peak may lie, with the balance at their `opening`."""
+    balances = materialize(_with_openings(daily_totals, [key]))
+    return balances.where(_may_reach(F.lit(balances.agg(F.max(F.col("opening") + F.col("profit"))).first()[0])))
+
 
-    `daily_totals` has that column, `window_start` and the `PERIOD_TOTALS`, one row per group and
-    day. `orders_around` gives at least the orders of all pairs on the days with the given numbers.
+def day_version(key: str) -> list[str]:
+    """The columns that tell a group's day from others, and from itself before late orders added pairs."""
+    return [key, "window_start", "n_pairs"]
+
+
+def day_peaks(days: DataFrame, orders: DataFrame, labels: Sequence[str], band_seconds: float) -> DataFrame:
+    """For each `day_version`, its highest `gain` since midnight and the first pair to reach it; null without a gain.
+
+    That does not depend on earlier days, so it holds until the day itself changes. `orders` include those of
+    all pairs on the `days`.
     """
-    key = labels[0]
-    days = _contenders(daily_totals.withColumn("opening", F.lit(0)), [key])
-    pairs_by_day = dict(days.groupBy(day_number(F.col("window_start"))).sum("n_pairs").collect())
-    orders = orders_around(set(pairs_by_day))
+    key, midnight = labels[0], slot_start(F.col("period"), _DAY)
+    sales, purchases = _taking_part(orders, days.select(key, "window_start"), key, _DAY, band_seconds)
+    both = materialize(sales.unionByName(purchases.join(sales, list(_MATCH), "left_semi")))
+
+    ledger = pair_ledger(both, [key], band_seconds, on=_MATCH, period_seconds=1).where(_in_period("window_start", _DAY))
+    seconds = _with_openings(ledger.groupBy(key, "period", "window_start").agg(*sums(*PERIOD_TOTALS)), [key, "period"])
+    reached = F.max(F.col("opening") + F.col("profit")).over(Window.partitionBy(key, "period"))
+    seconds = seconds.withColumn("reached", reached).where(_may_reach(F.col("reached")))
 
     from_sale = [F.col(f"{SALE}_{name}").alias(name) for name in (*labels, "opening")]
-    columns = [*PAIR_ORDER, "period", "profit", *from_sale]
-    if sum(pairs_by_day.values()) <= few_pairs:
-        pairs = _pairs_of_days(orders, days, key, band_seconds).select(*columns)
-        gains = pairs.withColumn("gain", F.sum("profit").over(Window.partitionBy(key, "period").orderBy(*PAIR_ORDER)))
-    else:
-        seconds = _contenders(_second_totals(orders, days, key, band_seconds), [key, "period"])
-        pairs = materialize(_pairs_of_seconds(orders, seconds, key, band_seconds).select(*columns))
-        gains = with_running(pairs, keys=[key, "period"], order=PAIR_ORDER, sums={"gain": F.col("profit")})
+    pairs = _pairs_of_seconds(both.withColumnRenamed("period", "midnight"), seconds, key, band_seconds)
+    pairs = materialize(pairs.select(*PAIR_ORDER, "period", "profit", *from_sale))
+    running = with_running(pairs, keys=[key, "period"], order=PAIR_ORDER, sums={"so_far": F.col("profit")})
+    gain = F.col("opening") + F.col("so_far")
+    best = F.min(F.struct((-gain).alias("rank"), *PAIR_ORDER, gain.alias("gain"), *labels[1:])).alias("best")
+    peaks = running.groupBy(key, from_epoch_micros(midnight).alias("window_start")).agg(best)
+    return days.join(peaks, [key, "window_start"], "left").select(*day_version(key), "best.*").drop("rank")
+
 
+def best_of(days: DataFrame, peaks: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The `highest_balance`, given the `contending_days` and at least their `day_peaks`."""
     return (
-        gains.withColumn("peak_profit", F.col("opening") + F.col("gain"))
+        days.join(peaks, day_version(labels[0]))
+        .withColumn("peak_profit", F.col("opening") + F.col("gain"))
         .where("peak_profit > 0")
         .orderBy(F.desc("peak_profit"), *PAIR_ORDER)
         .limit(1)
@@ -70,47 +96,33 @@ def highest_balance(
     )
 
 
-def _contenders(totals: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The periods in which the peak may lie, with the balance at their `opening`.
+def or_no_leader(best: DataFrame) -> DataFrame:
+    """The row of `highest_balance` or, if there is none, what is published for a profit that was never positive."""
+    one_row = best.agg(*[F.first(name).alias(name) for name in best.columns])
+    return one_row.fillna({best.columns[-2]: NO_LEADER, "peak_profit": 0})
 
-    On entry `opening` is the balance before the first period `within` a group. Such a group has a
-    row for each day of the calendar or each second of a day at most.
-    """
-    so_far = F.sum("profit").over(Window.partitionBy(*within).orderBy("window_start"))
-    balances = materialize(totals.withColumn("opening", F.col("opening") + so_far - F.col("profit")))
-    reached = balances.agg(F.max(F.col("opening") + F.col("profit"))).scalar()
-    at_most = F.col("opening") + F.col("gain_ceiling")
-    return materialize(balances.where((at_most >= reached) & (at_most > 0) & (F.col("gain_ceiling") > 0)))
 
-
-def _second_totals(orders: DataFrame, days: DataFrame, key: str, band_seconds: float) -> DataFrame:
-    """The totals of each second of these `days`, with the day as `period` and its `opening`."""
-    sales, purchases = _taking_part(orders, days, key, _DAY, band_seconds)
-    both = sales.drop("n_pairs").unionByName(purchases, allowMissingColumns=True)
-    return (
-        pair_ledger(both, [key, "opening"], band_seconds, on=_MATCH, period_seconds=1)
-        .where(_in_period("window_start", _DAY))
-        .groupBy(key, "period", "opening", "window_start")
-        .agg(*sums(*PERIOD_TOTALS))
-    )
+def _with_openings(totals: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add the profit of the earlier periods. A group has a row per day of the calendar or second of a day at most."""
+    so_far = F.sum("profit").over(Window.partitionBy(*within).orderBy("window_start"))
+    return totals.withColumn("opening", so_far - F.col("profit"))
 
 
-def _pairs_of_days(orders: DataFrame, days: DataFrame, key: str, band_seconds: float) -> DataFrame:
-    sales, purchases = _taking_part(orders, days, key, _DAY, band_seconds)
-    both = sales.unionByName(purchases, allowMissingColumns=True)
-    return pair_orders(both, band_seconds, _MATCH).where(_in_period("pair_ts", _DAY))
+def _may_reach(mark: Column) -> Column:
+    at_most = F.col("opening") + F.col("gain_ceiling")
+    return (at_most >= mark) & (at_most > 0) & (F.col("gain_ceiling") > 0)
 
 
 def _pairs_of_seconds(orders: DataFrame, seconds: DataFrame, key: str, band_seconds: float) -> DataFrame:
-    """Few orders can make very many pairs, which Spark cannot tell from the size of a shuffle.
-
-    The ledger can, so a second's sales are split into as many shares as its pairs call for.
-    """
-    sales, purchases = _taking_part(orders, seconds, key, _SECOND, band_seconds)
-    sales = sales.withColumn("share", F.pmod(F.xxhash64("record_id"), F.ceil(F.col("n_pairs") / PAIRS_PER_SHARE)))
+    """The ledger has counted each second's pairs, so its sales are split into as many shares as these call for."""
+    wanted = seconds.select(key, "window_start", "opening", "n_pairs")
+    same_day = slot_start(F.col("period"), _DAY) == F.col("midnight")
+    sales, purchases = (side.where(same_day) for side in _taking_part(orders, wanted, key, _SECOND, band_seconds))
+    share = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("n_pairs") / PAIRS_PER_SHARE))
+    sales = materialize(sales.withColumn("share", share))
     purchases = purchases.join(sales.select(*_MATCH, "share").distinct(), list(_MATCH))
-    both = materialize(sales.unionByName(purchases, allowMissingColumns=True))
-    return pair_orders(both, band_seconds, [*_MATCH, "share"], dense=True).where(_in_period("pair_ts", _SECOND))
+    both = in_lane(sales, SALE).unionByName(purchases, allowMissingColumns=True)
+    return pair_orders(both, band_seconds, [*_MATCH, "share"], shared_out=True).where(_in_period("pair_ts", _SECOND))
 
 
 def _taking_part(
@@ -118,11 +130,11 @@ def _taking_part(
 ) -> tuple[DataFrame, DataFrame]:
     """Sales and purchases, once for each `period` that they can have a pair in.
 
-    Of the sales only those remain for which it is one of their group's `periods`.
+    Of the sales only those remain for which it is one of their group's `periods`, and they get its columns.
     """
     at = epoch_micros(F.col("ts"))
     visits = orders.withColumn("period", F.explode(slots_between(at, at + micros(band_seconds), width)))
-    wanted = periods.select(key, epoch_micros(F.col("window_start")).alias("period"), "opening", "n_pairs")
+    wanted = periods.withColumn("period", epoch_micros(F.col("window_start"))).drop("window_start")
     return in_lane(visits, SALE).join(wanted, [key, "period"]), in_lane(visits, PURCHASE)
 
 

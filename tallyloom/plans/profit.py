@@ -16,7 +16,7 @@ from tallyloom.functions.times import SECONDS_PER_DAY
 from tallyloom.operators.band_totals import pair_ledger, partner_totals
 from tallyloom.operators.groups import with_group_totals
 from tallyloom.operators.pairing import BAND_SECONDS, PAIRING_COLUMNS
-from tallyloom.operators.peaks import PERIOD_TOTALS, highest_balance
+from tallyloom.operators.peaks import PERIOD_TOTALS, highest_balance, or_no_leader
 from tallyloom.schemas import SALE
 from tallyloom.sources import InputsLike, read_orders
 from tallyloom.storage import materialize
@@ -51,16 +51,18 @@ def best_type_code_peak(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Give the highest running profit by the legacy numeric type key, which merges anagrams.
 
     It explains figures that were published under that key. `sock_type` is that of the sale that set
-    the mark. There is no row unless a running profit has been above zero.
+    the mark. If no running profit has been above zero, it is the placeholder that was published then,
+    with a profit of 0. Without pairs there is no row.
     """
     orders = materialize(read_orders(spark, inputs).select(*PAIRING_COLUMNS, "sock_type"))
     orders = with_group_totals(orders, "sock_type", type_code(F.col("sock_type")).alias("type_code"))
-    days = (
+    days = materialize(
         pair_ledger(orders, ["type_code"], period_seconds=SECONDS_PER_DAY)
         .groupBy("type_code", "window_start")
         .agg(*sums(*PERIOD_TOTALS))
     )
-    return highest_balance(days, lambda _: orders, ["type_code", "sock_type"])
+    best = highest_balance(days, orders, ["type_code", "sock_type"])
+    return best if days.isEmpty() else or_no_leader(best)
 
 
 def hourly_leaders(spark: SparkSession, inputs: InputsLike) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Pairs enter a running total in the order of event time, so a late order can move a peak that was
 reached days ago, or undo it. Each batch therefore adds to a small table of daily totals and has the
-peak worked out anew from those; see `operators.peaks`.
+peak worked out anew from those; see `operators.peaks`. The orders of a day are read only if it is in
+contention and has not been examined since it last changed.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.messages import BEST_SUPPLIER_MESSAGE, BEST_TYPE_MESSAGE, GLOBAL_KEY, NO_LEADER, fill
+from tallyloom.functions.messages import BEST_SUPPLIER_MESSAGE, BEST_TYPE_MESSAGE, GLOBAL_KEY, fill
 from tallyloom.functions.money import sums
-from tallyloom.operators.peaks import PERIOD_TOTALS, highest_balance
+from tallyloom.operators.pairing import PAIRING_COLUMNS
+from tallyloom.operators.peaks import PERIOD_TOTALS, best_of, contending_days, day_peaks, day_version, or_no_leader
 from tallyloom.schemas import MONEY
-from tallyloom.sinks import BatchTable, KeyedTable
+from tallyloom.sinks import BatchTable, KeyedTable, days_in
 from tallyloom.sources import InputsLike, read_orders
 from tallyloom.streaming.history import Arrival, follow_arrivals
 from tallyloom.streaming.runner import DRAIN_ONCE, StreamJob, StreamSettings
@@ -49,6 +51,12 @@ class Leader:
             job.state_path(f"{contest.name}_days"),
             f"{columns[0]}, window_start timestamp_ntz, n_pairs bigint, profit {MONEY}, gain_ceiling {MONEY}",
         )
+        self._peaks = BatchTable(
+            job.spark,
+            job.state_path(f"{contest.name}_day_peaks"),
+            f"{', '.join(columns)}, window_start timestamp_ntz, n_pairs bigint, gain {MONEY}, "
+            "pair_ts timestamp_ntz, sale_record_id bigint, purchase_record_id bigint",
+        )
         schema = f"key int, {', '.join(columns)}, peak_profit {MONEY}, message string"
         self.table = KeyedTable(job.spark, job.output_path(contest.name), schema, ["key"])
 
@@ -56,13 +64,13 @@ class Leader:
         self._days.append(arrival.batch_id, self._per_day(arrival.daily_totals()), condense=self._per_day)
         if self._days.read_batch(arrival.batch_id).isEmpty():
             return
-        days = self._per_day(self._days.read())
-        best = highest_balance(days, arrival.orders_around, self._labels, arrival.band_seconds)
-        published = (
-            best.agg(*[F.first(name).alias(name) for name in best.columns])
-            .fillna({self._labels[-1]: NO_LEADER, "peak_profit": 0})
-            .withColumns({"key": F.lit(GLOBAL_KEY), "message": fill(self._contest.message)})
-        )
+        days = contending_days(self._per_day(self._days.read()), self._labels[0])
+        unexamined = days.join(self._peaks.read(), day_version(self._labels[0]), "left_anti")
+        if numbers := days_in(unexamined, "window_start"):
+            orders = arrival.orders_around(numbers).select(*PAIRING_COLUMNS, *self._labels)
+            self._peaks.append(arrival.batch_id, day_peaks(unexamined, orders, self._labels, arrival.band_seconds))
+        best = or_no_leader(best_of(days, self._peaks.read(), self._labels))
+        published = best.withColumns({"key": F.lit(GLOBAL_KEY), "message": fill(self._contest.message)})
         self.table.upsert(arrival.batch_id, published)
         self._job.publish(self._contest.name, self.table, arrival.batch_id)
 
