@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Container, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyloom.functions.money import sums
-from tallyloom.functions.times import day_number, duration
+from tallyloom.functions.times import SECONDS_PER_HOUR, day_number, duration, epoch_micros, micros, slot_start
 from tallyloom.operators.latest import latest_per_key
 from tallyloom.storage import SharedPath, materialize, no_rows, scratch_folder, scratch_scope
 
@@ -27,6 +29,12 @@ MERGE_EVERY = 16
 
 _MANIFEST = "_manifest.json"
 
+# Files of a day are sorted by this copy of the time. Unlike a zone-less timestamp, a number lets Parquet
+# skip pages, which are kept short for that. A lookup names a bounded number of ranges of it.
+_INSTANT = "_instant"
+_ROWS_PER_PAGE = 500
+_MAX_RANGES = 64
+
 Condenser = Callable[[DataFrame], DataFrame]
 
 
@@ -80,15 +88,15 @@ class BatchTable:
 
     def read(self, *, before: int | None = None, days: Container[int] | None = None) -> DataFrame:
         """The table as it is, or as it was `before` a batch, on all days or on the wanted `days`."""
-        folders = self.folders(before)
-        if days is not None:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in SharedPath(self.spark, folder).children()
-                if name.startswith("day=") and int(name.removeprefix("day=")) in days
-            ]
-        return self._load(folders)
+        return self._load(self.folders(before) if days is None else self._day_folders(before, days))
+
+    def read_near(self, rows: DataFrame, margin_seconds: float = 0, *, before: int | None = None) -> DataFrame:
+        """At least the part of the table whose time lies within a margin of that of one of the `rows`."""
+        ranges, day = _time_ranges(rows, self._day_of, micros(margin_seconds)), micros(24 * SECONDS_PER_HOUR)
+        days = {number for first, last in ranges for number in range(first // day, last // day + 1)}
+        wanted = [F.col(_INSTANT).between(*bounds) for bounds in _at_most(_MAX_RANGES, ranges)]
+        timed = self._load(self._day_folders(before, days), StructType(list(self.schema)).add(_INSTANT, "long"))
+        return timed.where(reduce(or_, wanted, F.isnull(_INSTANT))).drop(_INSTANT)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that a recent batch appended."""
@@ -107,8 +115,10 @@ class BatchTable:
         commit = _Commit(first, last, f"{first:010d}-{last:010d}-{uuid.uuid4().hex}")
         rows = rows.select(*map(_conformed, self.schema))
         if self._day_of:
-            dated = rows.withColumn("day", day_number(F.col(self._day_of)))
-            writer = dated.hint("rebalance", "day").write.partitionBy("day")
+            moment = F.col(self._day_of).cast("timestamp_ntz")
+            dated = rows.withColumns({"day": day_number(moment), _INSTANT: epoch_micros(moment)})
+            writer = dated.hint("rebalance", "day").sortWithinPartitions("day", _INSTANT).write.partitionBy("day")
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{commit.folder}")
@@ -151,10 +161,18 @@ class BatchTable:
                 current.append(commit)
         return current
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _day_folders(self, before: int | None, days: Container[int]) -> list[str]:
+        return [
+            f"{folder}/{name}"
+            for folder in self.folders(before)
+            for name in SharedPath(self.spark, folder).children()
+            if name.startswith("day=") and int(name.removeprefix("day=")) in days
+        ]
+
+    def _load(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+            return no_rows(self.spark, schema or self.schema)
+        return self.spark.read.schema(schema or self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _at(self, relative_path: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{relative_path}")
@@ -271,6 +289,19 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
     return latest_per_key(rows, note["keys"], note["order"]).where("NOT deleted").drop("batch_id", "deleted")
 
 
+def _time_ranges(rows: DataFrame, ts: str, margin: int) -> list[tuple[int, int]]:
+    """For each hour that has rows, in order, the microseconds from a margin before its first to one after its last."""
+    at = epoch_micros(F.col(ts).cast("timestamp_ntz"))
+    hours = rows.groupBy(slot_start(at, micros(SECONDS_PER_HOUR))).agg(F.min(at) - margin, F.max(at) + margin)
+    return sorted((first, last) for _, first, last in hours.collect())
+
+
+def _at_most(count: int, ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Cover ordered ranges with `count` or fewer, leaving out only the widest gaps."""
+    cuts = sorted(sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])[: count - 1])
+    return [(ranges[start][0], ranges[end - 1][1]) for start, end in zip([0, *cuts], [*cuts, len(ranges)]) if ranges]
+
+
 def _manifest(spark: SparkSession, folder: str) -> dict:
     return json.loads(SharedPath(spark, f"{folder}/{_MANIFEST}").read_text())
 

@@ -2,8 +2,8 @@
 
 Spark's stream-stream join forgets an order only behind a watermark, and then misses its late
 partners; without a watermark it keeps every order in the state store. Here past orders lie in a
-Parquet table filed by day. A batch reads only the days that it touches, and joins with them as any
-batch job would, with adaptive handling of skew.
+Parquet table filed by day and sorted by time. A batch reads only the stretches of time that it touches,
+and joins with them as any batch job would.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tallyloom.functions.times import SECONDS_PER_DAY
 from tallyloom.operators.band_totals import pair_ledger
 from tallyloom.operators.pairing import PAIRING_COLUMNS, having_partner, meetings, pair_orders
 from tallyloom.operators.peaks import PERIOD_TOTALS
-from tallyloom.sinks import BatchTable, days_in
+from tallyloom.sinks import BatchTable
 from tallyloom.storage import materialize
 from tallyloom.streaming.runner import StreamJob
 
@@ -42,7 +42,7 @@ class Arrival:
         self.new = history.read_batch(batch_id)
         self.earlier: DataFrame | None = None
         if history.folders(before=batch_id):
-            nearby = history.read(before=batch_id, days=days_in(self.new, "ts", band_seconds))
+            nearby = history.read_near(self.new, band_seconds, before=batch_id)
             self.earlier = materialize(having_partner(nearby, self.new, band_seconds))
         self._history = history
         self._daily_totals: DataFrame | None = None

@@ -11,7 +11,7 @@ from tallyloom.operators.decoding import decode_orders
 from tallyloom.operators.latest import latest_per_key
 from tallyloom.operators.running import with_running
 from tallyloom.schemas import MONEY, ORDER_FIELDS, PRICE, PURCHASE, SALE, TERMS
-from tallyloom.sinks import BatchTable, KeyedTable, days_in
+from tallyloom.sinks import BatchTable, KeyedTable
 from tallyloom.sources import InputsLike, read_order_records, read_orders
 from tallyloom.storage import cached, materialize
 from tallyloom.streaming.runner import DRAIN_ONCE, AppendedRows, StreamJob, StreamSettings
@@ -55,7 +55,7 @@ def stream_resend_filter(spark: SparkSession, inputs: InputsLike, settings: Stre
     """Pass each order on once, however often and however much later its record is sent again.
 
     Copies agree in lane, `ts` and line. The output itself is the memory of what has been seen: it
-    is filed by the day of `ts`, so a batch is compared with its own days only.
+    is filed by `ts`, so a batch is compared with its own stretches of time only.
     """
     identity = ["lane", "ts", "line"]
     schema = f"lane string, ts timestamp_ntz, line string, sock_id bigint, amount {MONEY}"
@@ -66,8 +66,8 @@ def stream_resend_filter(spark: SparkSession, inputs: InputsLike, settings: Stre
             fresh = records.distinct()
             if passed.folders(before=batch_id):
                 fresh = materialize(fresh)
-                seen = passed.read(before=batch_id, days=days_in(fresh, "ts"))
-                # An anti join alone would shuffle whole days, even for a batch small enough to broadcast.
+                seen = passed.read_near(fresh, before=batch_id)
+                # An anti join alone would shuffle all of these, even for a batch small enough to broadcast.
                 fresh = fresh.join(seen.join(fresh, identity, "left_semi"), identity, "left_anti")
             passed.append(batch_id, decode_orders(fresh))
 

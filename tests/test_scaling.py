@@ -12,10 +12,14 @@ from tallyloom.operators.pairing import lacking_partner, pair_orders
 from tallyloom.operators.running import with_running
 from tallyloom.plans.audits import feed_outages
 from tallyloom.plans.profit import profit_by_type
+from tallyloom.sinks import BatchTable
 from tallyloom.sources import read_orders
 from tallyloom.storage import materialize
+from tallyloom.streaming import StreamSettings
 from tallyloom.streaming.catalog import check_against_catalog
+from tallyloom.streaming.history import Arrival
 from tallyloom.streaming.leaders import best_type_peak
+from tests.awkward import DAY
 from tests.support import add_files, line, plan_of, rows_of, topic
 
 
@@ -108,6 +112,35 @@ def test_the_peak_needs_only_a_sliver_of_the_pairs(spark, best_seller, monkeypat
     assert sum(listed) < n_pairs / 25
 
 
+def test_a_batch_rereads_no_day_that_it_leaves_unchanged(spark, tmp_path, monkeypatch):
+    asked, orders_around = [], Arrival.orders_around
+    monkeypatch.setattr(Arrival, "orders_around", lambda self, days: asked.append(days) or orders_around(self, days))
+    settings = StreamSettings(f"{tmp_path}/out")
+    for seconds, price, peak in ((DAY, "10", 9), (0, "0.50", 8.5)):
+        sale, purchase = (topic([(seconds, line(price=own))], first_id=DAY - seconds) for own in (price, "1"))
+        inputs = add_files(tmp_path / "in", sale_topic=sale, purchase_topic=purchase)
+        assert best_type_peak(spark, inputs, settings).first().peak_profit == peak
+    assert len(asked) == 1
+
+
+def test_no_task_forms_most_of_a_best_sellers_pairs(spark, tmp_path):
+    copies = topic((step / 100, line()) for step in range(6000))
+    orders = read_orders(spark, add_files(tmp_path, sale_topic=copies, purchase_topic=copies))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        by_task = [n_pairs for _, n_pairs in pair_orders(orders).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 6000 * 1001 - 500 * 501 and max(by_task) < sum(by_task) / 4
+
+
+def test_a_lookup_of_three_moments_reads_three_pages(spark, tmp_path):
+    seconds = spark.range(3 * DAY).select("id", from_epoch_micros(F.col("id") * 10**6).alias("ts"))
+    history = BatchTable(spark, str(tmp_path), seconds.schema, day_of="ts")
+    history.append(0, seconds.repartition(4))
+    near = history.read_near(seconds.where(F.col("id") % DAY == 40_100), 5)
+    assert len(near.collect()) == 33
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2000
+
+
 def test_pairs_that_all_break_even_are_ruled_out_of_the_peak(spark, tmp_path):
     copies = topic((step / 10, line()) for step in range(1000))
     orders = read_orders(spark, add_files(tmp_path, sale_topic=copies, purchase_topic=copies))
