@@ -2,68 +2,102 @@
 
 Spark's watermark moves only between micro-batches, so what it drops depends on where the batches
 are cut. These rules depend on `record_id` and `ts` alone. All that they need to know of earlier
-batches is each lane's *clock*: the latest `ts` seen in it, in microseconds since the epoch.
+batches is each feed's *clock*: the latest `ts` seen in it, in microseconds since the epoch.
 
-The partitions of a topic have no common order, so within a batch an order is held only against those
-of its own partition, its *feed*.
+The partitions of a topic have no common order, so an order is held only against those of its own
+partition, its *feed*.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.feeds import feed_name, of_feed
 from tallyloom.functions.times import SECONDS_PER_HOUR, epoch_micros, micros, slot_start, slots_between
 from tallyloom.operators.running import with_running
-from tallyloom.schemas import OTHER_LANE
+from tallyloom.schemas import LANES
 
 HOUR = micros(SECONDS_PER_HOUR)
 
 FEED = ("lane", "partition")
 
-# This many closing times, one per hour and partition, take about ten megabytes per lane.
+# This many closing times, one per hour and partition, take about ten megabytes.
 MAX_BROADCAST_CLOSINGS = 200_000
 
 Clocks = Mapping[str, int]
 
 
 class Span(NamedTuple):
-    """The earliest and latest `ts` of a lane's orders, in microseconds, and how many partitions it has."""
+    """The earliest and latest `ts` of a feed's orders, in microseconds, and the range of their record ids."""
 
+    lane: str
     first: int
     last: int
-    n_partitions: int
+    first_record_id: int
+    last_record_id: int
 
 
-def lane_spans(orders: DataFrame) -> dict[str, Span]:
-    extent = orders.groupBy("lane").agg(epoch_micros(F.min("ts")), epoch_micros(F.max("ts")), F.max("partition") + 1)
-    return {lane: Span(*span) for lane, *span in extent.collect()}
-
-
-def advanced(clocks: Clocks, spans: Mapping[str, Span]) -> dict[str, int]:
-    """The clocks after orders with these spans have arrived."""
-    return {**clocks, **{lane: max(span.last, clocks.get(lane, span.last)) for lane, span in spans.items()}}
+@dataclass(frozen=True)
+class Progress:
+    """What a stream remembers between batches: each feed's clock and last record id, and each lane's `horizon`.
 
+    The horizon is the clock of the lane's slowest feed. Orders of the other lane wait for it.
+    """
 
-def of_other_lane(clocks: Clocks) -> dict[str, int]:
-    """For each lane, the clock of the lane that its partners come from."""
-    return {OTHER_LANE[lane]: clock for lane, clock in clocks.items()}
+    clocks: Clocks = field(default_factory=dict)
+    record_ids: Mapping[str, int] = field(default_factory=dict)
+    horizons: Mapping[str, int] = field(default_factory=dict)
+
+    def advanced(self, spans: Mapping[str, Span], partitions: int) -> Progress:
+        """The progress after orders with these spans, on topics that have at least so many `partitions`.
+
+        Orders that earlier batches were wrong not to wait for are an error rather than silently misjudged.
+        """
+        for feed, span in spans.items():
+            if feed in self.record_ids and span.first_record_id <= self.record_ids[feed]:
+                raise ValueError(f"record {span.first_record_id} of {feed} came in a later batch than a higher one")
+        clocks = {**self.clocks, **{feed: max(s.last, self.clocks.get(feed, s.last)) for feed, s in spans.items()}}
+        horizons = {}
+        for lane in LANES:
+            own = [clock for feed, clock in clocks.items() if feed.startswith(lane)]
+            if len(own) >= partitions:
+                horizons[lane] = min(own)
+        return Progress(clocks, {**self.record_ids, **{feed: s.last_record_id for feed, s in spans.items()}}, horizons)
+
+    def require_awaited(self, spans: Mapping[str, Span], partitions: int) -> None:
+        """Refuse a feed that first speaks up from behind the horizon, since its partners may be forgotten."""
+        horizons = self.advanced({}, partitions).horizons
+        for feed, span in spans.items():
+            if feed not in self.clocks and span.first < horizons.get(span.lane, span.first):
+                raise ValueError(f"{feed} starts behind the other partitions; set `partitions` to have it waited for")
+
+    def awaits(self, still_needed: Callable[[int], Column]) -> Column:
+        """Whether a row is `still_needed` at the horizon of the other lane, or that has none yet."""
+        needed = F.lit(True)
+        for lane, horizon in self.horizons.items():
+            needed &= (F.col("lane") == lane) | still_needed(horizon)
+        return needed
+
+
+def feed_spans(orders: DataFrame) -> dict[str, Span]:
+    times = epoch_micros(F.min("ts")), epoch_micros(F.max("ts"))
+    extent = orders.groupBy(*FEED).agg(*times, F.min("record_id"), F.max("record_id"))
+    return {feed_name(lane, partition): Span(lane, *span) for lane, partition, *span in extent.collect()}
 
 
 def not_before(moment: Column, earliest: Clocks) -> Column:
-    """Whether `moment` is at or after the entry for the row's lane, if there is one."""
-    allowed = F.lit(True)
-    for lane, limit in earliest.items():
-        allowed &= (F.col("lane") != lane) | (moment >= limit)
-    return allowed
+    """Whether `moment` is at or after the entry for the row's feed, if there is one."""
+    return F.coalesce(moment >= of_feed(earliest), F.lit(True))
 
 
-def open_hours(clocks: Clocks, grace_seconds: float = 0) -> dict[str, int]:
-    """The start of each lane's earliest hour that is still open."""
-    return {lane: (clock - micros(grace_seconds)) // HOUR * HOUR for lane, clock in clocks.items()}
+def first_open_hour(clock: int, grace_seconds: float) -> int:
+    """The start of the earliest hour that is still open at this clock."""
+    return (clock - micros(grace_seconds)) // HOUR * HOUR
 
 
 def hour_closings(openings: DataFrame, by: Sequence[str] = FEED) -> DataFrame:
@@ -80,11 +114,11 @@ def hour_closings(openings: DataFrame, by: Sequence[str] = FEED) -> DataFrame:
 def in_open_hours(
     orders: DataFrame, clocks: Clocks, spans: Mapping[str, Span], *, reach_seconds: float = 0, grace_seconds: float = 0
 ) -> DataFrame:
-    """Each order once for every `hour` that was still open in its lane when the order arrived.
+    """Each order once for every `hour` that was still open in its feed when the order arrived.
 
     The hours considered are the order's own and those that start at most `reach_seconds` after it.
     An hour closes when the clock is `grace_seconds` past its end. `clocks` are those before these
-    orders, and `spans` their `lane_spans`.
+    orders, and `spans` their `feed_spans`.
     """
     at, reach, grace = F.col("_at"), micros(reach_seconds), micros(grace_seconds)
     timed = orders.withColumn("_at", epoch_micros(F.col("ts")))
@@ -94,12 +128,12 @@ def in_open_hours(
         .groupBy(*FEED, "hour")
         .agg(F.min(F.when(F.col("hour") == opened, F.col("record_id"))).alias("first_record_id"))
     )
-    sizes = [((span.last - span.first + reach + grace) // HOUR + 2) * span.n_partitions for span in spans.values()]
-    if all(size <= MAX_BROADCAST_CLOSINGS for size in sizes):
+    if sum((span.last - span.first + reach + grace) // HOUR + 2 for span in spans.values()) <= MAX_BROADCAST_CLOSINGS:
         closings = F.broadcast(closings)
+    open_hours = {feed: first_open_hour(clock, grace_seconds) for feed, clock in clocks.items()}
     return (
         timed.withColumn("hour", F.explode(reached))
-        .where(not_before(F.col("hour"), open_hours(clocks, grace_seconds)))
+        .where(not_before(F.col("hour"), open_hours))
         .join(closings, [*FEED, "hour"])
         .where(F.isnull("closed_by") | (F.col("record_id") < F.col("closed_by")))
         .select(*orders.columns, "hour")
@@ -107,7 +141,7 @@ def in_open_hours(
 
 
 def within_delay(orders: DataFrame, clocks: Clocks, delay_seconds: float) -> DataFrame:
-    """The orders that no earlier arrival in their lane is more than `delay_seconds` ahead of."""
+    """The orders that no earlier arrival in their feed is more than `delay_seconds` ahead of."""
     at, delay = F.col("_at"), micros(delay_seconds)
     timed = orders.withColumn("_at", epoch_micros(F.col("ts")))
     return (

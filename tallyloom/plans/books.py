@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.feeds import feed_name, of_feed
 from tallyloom.functions.money import sums
 from tallyloom.operators.band_totals import order_ledger
 from tallyloom.schemas import MONEY, PURCHASE, SALE
@@ -56,7 +56,7 @@ def sock_profit_and_loss(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 class DailyBooks:
     """A table of units and money per day and sock that new records are merged into.
 
-    Each load stores its changes together with how far it has read each topic, so a load that is
+    Each load stores its changes together with how far it has read each feed, so a load that is
     repeated, or was stopped midway, changes nothing. Only the days that it touches are read.
     """
 
@@ -69,22 +69,19 @@ class DailyBooks:
         self._table = KeyedTable(spark, path, self.SCHEMA, ["order_date", "sock_id"], day_of="order_date")
 
     def loaded_up_to(self) -> dict[str, int]:
-        """The last record_id that has been loaded, by lane."""
+        """The last record_id that has been loaded, by `feed_name`."""
         return self._table.progress()
 
     def load(self, inputs: InputsLike, up_to: Mapping[str, int]) -> None:
-        """Merge in the records that are not loaded yet, up to and including a record_id per lane."""
+        """Merge in the records that are not loaded yet, up to and including a record_id per feed."""
         loaded = self.loaded_up_to()
-        ahead = {lane: last for lane, last in up_to.items() if lane not in loaded or last > loaded[lane]}
+        ahead = {feed: last for feed, last in up_to.items() if feed not in loaded or last > loaded[feed]}
         if not ahead:
             return
 
-        def new_orders(lane: str) -> DataFrame:
-            orders = read_orders(self._spark, inputs, lane).where(F.col("record_id") <= ahead[lane])
-            return orders.where(F.col("record_id") > loaded[lane]) if lane in loaded else orders
-
+        orders = read_orders(self._spark, inputs).where(_after(loaded) & (F.col("record_id") <= of_feed(ahead)))
         is_sale, is_purchase = F.col("lane") == SALE, F.col("lane") == PURCHASE
-        increments = reduce(DataFrame.union, map(new_orders, ahead)).select(
+        increments = orders.select(
             F.col("ts").cast("date").alias("order_date"),
             "sock_id",
             F.when(is_sale, F.col("quantity")).alias("units_sold"),
@@ -106,11 +103,12 @@ def daily_books_merge(
     The backlog is loaded in `increments` steps, each of which is kept if a later one fails.
     """
     books = DailyBooks(spark, f"{output_folder(spark, output_dir)}/daily_books")
-    loaded = books.loaded_up_to()
-    backlog = read_order_records(spark, inputs)
-    for lane, last in loaded.items():
-        backlog = backlog.where((F.col("lane") != lane) | (F.col("record_id") > last))
-    extent_by_lane = backlog.groupBy("lane").agg(F.min("record_id"), F.max("record_id")).collect()
+    backlog = read_order_records(spark, inputs).where(_after(books.loaded_up_to()))
+    extents = backlog.groupBy("lane", "partition").agg(F.min("record_id"), F.max("record_id")).collect()
     for step in range(1, increments + 1):
-        books.load(inputs, {lane: low + (high - low) * step // increments for lane, low, high in extent_by_lane})
+        books.load(inputs, {feed_name(*feed): low + (high - low) * step // increments for *feed, low, high in extents})
     return books.read()
+
+
+def _after(loaded: Mapping[str, int]) -> Column:
+    return of_feed(loaded).isNull() | (F.col("record_id") > of_feed(loaded))

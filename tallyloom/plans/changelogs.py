@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import ratio
 from tallyloom.functions.times import from_epoch_micros, hour_start
-from tallyloom.operators.lateness import in_open_hours, lane_spans
+from tallyloom.operators.lateness import feed_spans, in_open_hours
 from tallyloom.operators.pairing import BAND_SECONDS, PAIR_ORDER, PAIRING_COLUMNS, pair_orders
 from tallyloom.operators.running import with_running
 from tallyloom.schemas import PURCHASE, SALE
@@ -79,7 +79,7 @@ def best_supplier_history(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 
 def _in_open_hours(spark: SparkSession, inputs: InputsLike, reach_seconds: float) -> DataFrame:
     orders = materialize(read_orders(spark, inputs).select(*PAIRING_COLUMNS, "partition"))
-    kept = in_open_hours(orders, {}, lane_spans(orders), reach_seconds=reach_seconds)
+    kept = in_open_hours(orders, {}, feed_spans(orders), reach_seconds=reach_seconds)
     return kept.withColumn("window_start", from_epoch_micros(F.col("hour")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.messages import GLOBAL_KEY, PAIR_MESSAGE, fill
 from tallyloom.functions.times import epoch_micros, micros
-from tallyloom.operators.lateness import advanced, lane_spans, not_before, of_other_lane, within_delay
+from tallyloom.operators.lateness import Progress, feed_spans, within_delay
 from tallyloom.operators.pairing import lacking_partner, meetings, pair_orders, pair_streams
 from tallyloom.schemas import LANES, MONEY
 from tallyloom.session import for_large_state
@@ -105,9 +105,9 @@ def stream_unpaired_orders(spark: SparkSession, inputs: InputsLike, settings: St
 def stream_pairs_without_grace(
     spark: SparkSession, inputs: InputsLike, settings: StreamSettings = DRAIN_ONCE
 ) -> DataFrame:
-    """Match sales and purchases, but drop each order that arrives more than the band behind its lane.
+    """Match sales and purchases, but drop each order that arrives more than the band behind its feed.
 
-    In return the job needs no history: once the other lane's clock is two bands past an order,
+    In return the job needs no history: once the other lane's slowest feed is two bands past an order,
     nothing can match it any more, and it is forgotten. A grace in the settings extends both limits.
     """
     band, delay = settings.band_seconds, settings.band_seconds + settings.grace_seconds
@@ -116,15 +116,16 @@ def stream_pairs_without_grace(
         waiting = BatchTable(spark, job.state_path("pairs_without_grace_orders"), _ORDER)
 
         def match(batch: DataFrame, batch_id: int) -> None:
-            clocks = waiting.last_note(before=batch_id)
+            before, spans = Progress(**waiting.last_note(before=batch_id)), feed_spans(cached(batch))
+            after = before.advanced(spans, settings.partitions)
+            before.require_awaited(spans, settings.partitions)
             earlier = waiting.read(before=batch_id)
-            new = materialize(within_delay(cached(batch), clocks, delay).drop("partition"))
-            candidates = meetings(new, earlier if clocks else None)
+            new = materialize(within_delay(batch, before.clocks, delay).drop("partition"))
+            candidates = meetings(new, earlier if before.clocks else None)
             pairs.append(batch_id, pair_orders(candidates, band, on=["sock_id", "meeting"]))
 
-            clocks = advanced(clocks, lane_spans(batch))
-            matchable = not_before(epoch_micros(F.col("ts")) + micros(band + delay), of_other_lane(clocks))
-            waiting.replace(batch_id, new.unionByName(earlier).where(matchable), note=clocks)
+            matchable = after.awaits(lambda horizon: epoch_micros(F.col("ts")) + micros(band + delay) >= horizon)
+            waiting.replace(batch_id, new.unionByName(earlier).where(matchable), note=vars(after))
 
         orders = read_orders(spark, inputs, stream=True).select(*waiting.schema.names, "partition")
         job.for_each_batch("pairs_without_grace", orders, match)

@@ -35,6 +35,8 @@ class StreamSettings:
     band_seconds: how far apart a sale and a purchase may be to form a pair.
     grace_seconds: how much longer the jobs that drop late orders wait for them. Like a watermark's
         delay, it trades the size of their state for completeness.
+    partitions: how many partitions each order topic has at least. Those jobs forget no order until they
+        have heard from so many.
     kafka: also send the published results to their topics on this cluster.
     sales_table: also upsert each sock's last sale into this database table.
     """
@@ -46,12 +48,15 @@ class StreamSettings:
     grace_seconds: float = 0
     kafka: KafkaCluster | None = None
     sales_table: DatabaseTable | None = None
+    partitions: int = 1
 
     def __post_init__(self):
         if self.checkpoint_dir and not self.output_dir:
             raise ValueError("a job can only resume from checkpoint_dir if output_dir keeps what it has written")
         if self.band_seconds < 0 or self.grace_seconds < 0:
             raise ValueError("band_seconds and grace_seconds must not be negative")
+        if self.partitions < 1:
+            raise ValueError("a topic has at least one partition")
 
 
 DRAIN_ONCE = StreamSettings()

@@ -2,29 +2,19 @@
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.messages import GLOBAL_KEY
-from tallyloom.functions.money import ratio, sums
-from tallyloom.functions.times import SECONDS_PER_HOUR, from_epoch_micros, hour_start
+from tallyloom.functions.money import ratio, sum_or_zero, sums
+from tallyloom.functions.times import from_epoch_micros, hour_start
 from tallyloom.operators.band_totals import pair_ledger
 from tallyloom.operators.decoding import judge_lines
-from tallyloom.operators.lateness import (
-    FEED,
-    HOUR,
-    Clocks,
-    advanced,
-    in_open_hours,
-    lane_spans,
-    not_before,
-    of_other_lane,
-    open_hours,
-)
-from tallyloom.operators.pairing import PAIRING_COLUMNS, meetings
-from tallyloom.schemas import LANES, MONEY, PURCHASE, SALE, TERMS
+from tallyloom.operators.lateness import FEED, HOUR, Progress, feed_spans, first_open_hour, in_open_hours
+from tallyloom.operators.pairing import PAIRING_COLUMNS, having_partner, meetings
+from tallyloom.schemas import MONEY, PURCHASE, SALE, TERMS
 from tallyloom.session import for_small_state
 from tallyloom.sinks import BatchTable, KeyedTable
 from tallyloom.sources import InputsLike, read_order_records, read_orders
@@ -41,13 +31,14 @@ def start_hourly_total(job: StreamJob, lane: str, orders: DataFrame) -> KeyedTab
     table = _hourly_table(job, name, terms.count, terms.total)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        clocks, spans = table.progress(before=batch_id), lane_spans(cached(batch))
+        before, spans = Progress(**table.progress(before=batch_id)), feed_spans(cached(batch))
+        after = before.advanced(spans, job.settings.partitions)
         hours = (
-            in_open_hours(batch, clocks, spans, grace_seconds=job.settings.grace_seconds)
+            in_open_hours(batch, before.clocks, spans, grace_seconds=job.settings.grace_seconds)
             .groupBy("hour")
             .agg(F.count("*").alias(terms.count), F.sum("amount").alias(terms.total))
         )
-        table.add(batch_id, _with_bounds(hours), progress=advanced(clocks, spans))
+        table.add(batch_id, _with_bounds(hours), progress=vars(after))
         job.publish(name, table, batch_id)
 
     job.for_each_batch(name, orders.select(*FEED, "record_id", "ts", "amount"), update)
@@ -65,22 +56,23 @@ def start_hourly_profit(job: StreamJob, orders: DataFrame) -> KeyedTable:
     schema = orders.schema.toNullable().add("hour", "long")
     waiting = BatchTable(job.spark, job.state_path("hourly_profit_orders"), schema)
 
-    def matchable(visits: DataFrame, clocks: Clocks) -> DataFrame:
-        return visits.where(not_before(F.col("hour"), open_hours(of_other_lane(clocks), grace)))
+    def matchable(progress: Progress, visits: DataFrame) -> DataFrame:
+        return visits.where(progress.awaits(lambda horizon: F.col("hour") >= first_open_hour(horizon, grace)))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        clocks, spans = table.progress(before=batch_id), lane_spans(cached(batch))
-        new = in_open_hours(batch, clocks, spans, reach_seconds=band, grace_seconds=grace)
-        earlier = matchable(waiting.read(before=batch_id), clocks) if clocks else None
+        before, spans = Progress(**table.progress(before=batch_id)), feed_spans(cached(batch))
+        after = before.advanced(spans, job.settings.partitions)
+        before.require_awaited(spans, job.settings.partitions)
+        new = cached(in_open_hours(batch, before.clocks, spans, reach_seconds=band, grace_seconds=grace))
+        earlier = having_partner(matchable(before, waiting.read(before=batch_id)), new, band) if before.clocks else None
         hours = (
             pair_ledger(meetings(new, earlier), band_seconds=band, on=["sock_id", "meeting", "hour"])
             .where(F.col("window_start") == from_epoch_micros(F.col("hour")))
             .groupBy("hour")
             .agg(*sums("n_pairs", "profit"))
         )
-        clocks_after = advanced(clocks, spans)
-        table.add(batch_id, _with_bounds(hours), progress=clocks_after)
-        waiting.append(batch_id, matchable(new, clocks_after), condense=lambda visits: matchable(visits, clocks))
+        table.add(batch_id, _with_bounds(hours), progress=vars(after))
+        waiting.append(batch_id, matchable(after, new), condense=partial(matchable, before))
         job.publish("hourly_profit", table, batch_id)
 
     job.for_each_batch("hourly_profit", orders, update)
@@ -111,28 +103,19 @@ def hourly_profit(spark: SparkSession, inputs: InputsLike, settings: StreamSetti
 def stream_last_hour_revenue(
     spark: SparkSession, inputs: InputsLike, settings: StreamSettings = DRAIN_ONCE, *, slide_seconds: int = 300
 ) -> DataFrame:
-    """Keep revenue and expenses of the trailing hour current, in windows that slide. Late orders count.
-
-    Orders are totalled per step of the slide first; only those totals are copied into the windows.
-    """
-    measures = ", ".join(f"{terms.count} bigint, {terms.total} {MONEY}" for terms in TERMS.values())
-    step = F.window("ts", f"{math.gcd(slide_seconds, SECONDS_PER_HOUR)} seconds").start
-    windows = F.window("step", "1 hour", f"{slide_seconds} seconds")
-    columns = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    for lane in LANES:
-        columns[TERMS[lane].count] = F.when(F.col("lane") == lane, F.col("n_orders"))
-        columns[TERMS[lane].total] = F.when(F.col("lane") == lane, F.col("amount"))
-
+    """Keep revenue and expenses of the trailing hour current, in windows that slide. Late orders count."""
+    measures = []
+    for lane, terms in TERMS.items():
+        amount = F.when(F.col("lane") == lane, F.col("amount"))
+        measures += [F.count(amount).alias(terms.count), sum_or_zero(amount).alias(terms.total)]
+    totals = (
+        read_orders(for_small_state(spark), inputs, stream=True)
+        .groupBy(F.window("ts", "1 hour", f"{slide_seconds} seconds"))
+        .agg(*measures)
+    )
+    windows = totals.selectExpr("window.start AS window_start", "window.end AS window_end", *totals.columns[1:])
     with StreamJob(spark, settings) as job:
-        path = job.output_path("trailing_hours")
-        table = KeyedTable(spark, path, f"{_WINDOW}, {measures}", ["window_start", "window_end"])
-
-        def update(batch: DataFrame, batch_id: int) -> None:
-            steps = batch.groupBy("lane", step.alias("step")).agg(F.count("*").alias("n_orders"), *sums("amount"))
-            table.add(batch_id, steps.withColumn("window", windows).withColumns(columns))
-
-        orders = read_orders(spark, inputs, stream=True).select("lane", "ts", "amount")
-        job.for_each_batch("trailing_hours", orders, update)
+        table = job.keep_current("trailing_hours", windows, ["window_start", "window_end"])
     return table.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.money import sums
 from tallyloom.operators.band_totals import pair_ledger
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.lateness import in_open_hours, lane_spans
+from tallyloom.operators.lateness import feed_spans, in_open_hours
 from tallyloom.operators.pairing import having_partner, lacking_partner, meetings, pair_orders
 from tallyloom.operators.peaks import PERIOD_TOTALS, highest_balance
 from tallyloom.operators.running import with_running
@@ -62,11 +62,10 @@ def test_meetings_give_each_pair_with_a_new_order_once(orders):
     assert_same_rows(rows_of(found), [(s, p) for s, p in ids if s % 2 == 0 or p % 2 == 0])
 
 
-@pytest.mark.parametrize("few_pairs", [0, 10**6])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_the_peak_is_found_whether_or_not_seconds_are_ruled_out(spark, tmp_path_factory, side_by_side, seed, few_pairs):
-    def check(seed, few_pairs):
-        folder = tmp_path_factory.mktemp(f"peak_{seed}_{few_pairs}_")
+def test_the_peak_is_that_of_all_pairs_in_order(spark, tmp_path_factory, side_by_side, seed):
+    def check(seed):
+        folder = tmp_path_factory.mktemp(f"peak_{seed}_")
         orders = materialize(read_orders(spark, add_files(folder, **awkward_tables(seed))))
         balances, best = Counter(), (None, None, 0)
         for sale, purchase in all_pairs(orders):
@@ -76,7 +75,7 @@ def test_the_peak_is_found_whether_or_not_seconds_are_ruled_out(spark, tmp_path_
 
         ledger = pair_ledger(orders, ["supplier_id"], period_seconds=DAY)
         days = ledger.groupBy("supplier_id", "window_start").agg(*sums(*PERIOD_TOTALS))
-        found = highest_balance(days, lambda _: orders, ["supplier_id", "supplier_name"], few_pairs=few_pairs)
+        found = highest_balance(days, orders, ["supplier_id", "supplier_name"])
         assert rows_of(found) == [best]
 
     side_by_side(check)
@@ -115,7 +114,7 @@ def test_running_aggregates_carry_across_chunks(spark, side_by_side, keys, inclu
 def test_a_far_future_order_closes_every_hour_and_nothing_large_is_broadcast(spark, tmp_path):
     times = [0, 100 * 365 * DAY, 10]
     sales = read_orders(spark, add_files(tmp_path, sale_topic=topic((seconds, line()) for seconds in times)))
-    kept = in_open_hours(sales, {}, lane_spans(sales))
+    kept = in_open_hours(sales, {}, feed_spans(sales))
     assert sorted(row.record_id for row in kept.collect()) == [1, 2]
     assert "broadcast" not in kept._jdf.queryExecution().analyzed().toString()
 
