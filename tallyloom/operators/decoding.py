@@ -39,7 +39,7 @@ def decode_messages(records: DataFrame, envelope: Envelope) -> DataFrame:
     """All records, with `valid` and the payload of their `message`, which is all null unless valid."""
     parsed = records.withColumn("_parsed", envelope.parse(F.col("message")))
     return (
-        parsed.select(*records.columns, *envelope.checked_values(F.col("_parsed")))
+        parsed.select(*records.columns, *envelope.checked_values(F.col("message"), F.col("_parsed")))
         .select(*records.columns, computed_once(*envelope.columns))
         .withColumn("valid", _all_present(envelope.columns))
         .withColumns({name: F.when(F.col("valid"), F.col(name)) for name in envelope.columns})
