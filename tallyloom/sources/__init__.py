@@ -5,6 +5,7 @@ from tallyloom.sources.files import ParquetTable
 from tallyloom.sources.inputs import (
     Inputs,
     InputsLike,
+    poll_catalog,
     read_catalog,
     read_catalog_entries,
     read_order_records,
@@ -20,6 +21,7 @@ __all__ = [
     "KafkaCluster",
     "KafkaTopic",
     "ParquetTable",
+    "poll_catalog",
     "read_catalog",
     "read_catalog_entries",
     "read_order_records",

@@ -1,10 +1,10 @@
-"""The eight input tables by name, and the typed views of them that most jobs start from."""
+"""The input tables by name, and the typed views of them that most jobs start from."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Protocol
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.envelopes import CATALOG_ENVELOPE
 from tallyloom.operators.decoding import decode_messages, decode_orders
 from tallyloom.schemas import CATALOG_VALUES, INPUT_SCHEMAS, LANES, ORDER_TOPICS
+from tallyloom.sources.database import DatabaseTable
 from tallyloom.sources.files import ParquetTable
 
 
@@ -50,7 +51,7 @@ InputsLike = Inputs | str | os.PathLike
 
 def read_table(spark: SparkSession, inputs: InputsLike, name: str, *, stream: bool = False) -> DataFrame:
     """One input table with its declared schema, as it is now or as a stream."""
-    source = (inputs if isinstance(inputs, Inputs) else Inputs(os.fspath(inputs))).source(name)
+    source = _source(inputs, name)
     return (source.read_stream if stream else source.read)(spark, INPUT_SCHEMAS[name])
 
 
@@ -83,3 +84,23 @@ def read_catalog(spark: SparkSession, inputs: InputsLike, *, keep_orphans: bool
     """The socks with their supplier's name. Socks of unknown suppliers are left out unless asked for."""
     socks, suppliers = read_table(spark, inputs, "socks"), read_table(spark, inputs, "suppliers")
     return socks.join(suppliers, "supplier_id", "left" if keep_orphans else "inner").select("sock_id", *CATALOG_VALUES)
+
+
+def poll_catalog(spark: SparkSession, inputs: InputsLike) -> DataFrame:
+    """Like `read_catalog`, but by one statement if both tables are in one database, so that it sees one state."""
+    socks, suppliers = _source(inputs, "socks"), _source(inputs, "suppliers")
+    if not (isinstance(socks, DatabaseTable) and isinstance(suppliers, DatabaseTable) and socks.url == suppliers.url):
+        return read_catalog(spark, inputs)
+    names = ("sock_id", "supplier_id", "sock_type", "buy_price")
+    own = ", ".join(f"s.{socks.column_name(name)} AS {name}" for name in names)
+    statement = (
+        f"(SELECT {own}, p.{suppliers.column_name('supplier_name')} AS supplier_name "
+        f"FROM (SELECT * FROM {socks.table}) s JOIN (SELECT * FROM {suppliers.table}) p "
+        f"ON s.{socks.column_name('supplier_id')} = p.{suppliers.column_name('supplier_id')}) polled"
+    )
+    joined = replace(socks, table=statement, columns={}, partition_column=None)
+    return joined.read(spark, f"{INPUT_SCHEMAS['socks']}, supplier_name string").select("sock_id", *CATALOG_VALUES)
+
+
+def _source(inputs: InputsLike, name: str) -> Source:
+    return (inputs if isinstance(inputs, Inputs) else Inputs(os.fspath(inputs))).source(name)

@@ -1,7 +1,8 @@
 """The way from a sale to the table that holds each sock's last one.
 
 Sales become sink messages, and sink messages are upserted by id. The table is always kept as
-Parquet, and also in a database if the settings name one.
+Parquet, and also in a database if the settings name one. Rows that are too long for that database
+are set aside in the output `<table>_refused`.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from tallyloom.operators.decoding import decode_messages
 from tallyloom.operators.latest import latest_per_key
 from tallyloom.schemas import INPUT_SCHEMAS, SALE
 from tallyloom.sinks import BatchTable, KeyedTable
-from tallyloom.sinks.database import upsert_into_database
+from tallyloom.sinks.database import fits_database, upsert_into_database
 from tallyloom.sources import InputsLike, read_orders, read_table
-from tallyloom.storage import cached
+from tallyloom.storage import cached, scratch_scope
 from tallyloom.streaming.runner import DRAIN_ONCE, AppendedRows, StreamJob, StreamSettings
 
 
@@ -28,13 +29,21 @@ class SalesTable:
         columns = ", ".join(f"{member.column} {member.column_type} NOT NULL" for member in SINK_ENVELOPE.members)
         schema = f"{columns}, record_id bigint"
         self.table = KeyedTable(job.spark, job.output_path(name), schema, ["id"], version="record_id")
+        if self._database:
+            self._refused = BatchTable(job.spark, job.output_path(f"{name}_refused"), f"{schema}, reason string")
 
     def upsert(self, payloads: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch_id, latest_per_key(payloads.select(*self.table.schema.names), ["id"]))
         if self._database:
+            self._send(batch_id)
+
+    def _send(self, batch_id: int) -> None:
+        with scratch_scope():
             # The database has no record_id to compare, so it gets the winners, not the batch.
-            winners = self.table.lookup(self.table.read_batch(batch_id))
-            upsert_into_database(self._database, winners.drop("record_id"), "id")
+            winners = cached(self.table.lookup(self.table.read_batch(batch_id)))
+            fits = fits_database(self._database, winners)
+            self._refused.append(batch_id, winners.where(~fits).withColumn("reason", F.lit("text_too_long")))
+            upsert_into_database(self._database, winners.where(fits).drop("record_id"), "id")
 
 
 def start_sink_messages(job: StreamJob, sales: DataFrame) -> AppendedRows:

@@ -15,15 +15,16 @@ from pyspark.sql.datasource import (
 )
 
 from tallyloom.schemas import INPUT_SCHEMAS
+from tallyloom.sinks import read_result
 from tallyloom.sinks.database import upsert_into_database
-from tallyloom.sources import DatabaseTable, Inputs, KafkaCluster, KafkaTopic, read_catalog, read_table
+from tallyloom.sources import DatabaseTable, Inputs, KafkaCluster, KafkaTopic, poll_catalog, read_catalog, read_table
 from tallyloom.streaming import StreamSettings
 from tallyloom.streaming.catalog import catalog_to_order_lines
 from tallyloom.streaming.pairs import stream_pairs_without_grace
 from tallyloom.streaming.sales_table import sales_to_database
 from tallyloom.streaming.windows import hourly_revenue
 from tests.awkward import HOUR, catalog_message
-from tests.support import MONDAY, add_files, line, rows_of, topic
+from tests.support import MONDAY, add_files, line, plan_of, rows_of, topic
 
 
 @pytest.fixture
@@ -44,6 +45,18 @@ def test_the_catalog_is_read_from_a_database_in_parallel(spark, data_dir, databa
     assert rows_of(read_catalog(spark, Inputs(sources=sources))) == rows_of(read_catalog(spark, files))
     assert read_table(spark, Inputs(sources=sources), "socks").rdd.getNumPartitions() == 3
 
+    poll = poll_catalog(spark, Inputs(sources=sources))
+    assert rows_of(poll) == rows_of(read_catalog(spark, files)) and plan_of(poll).count("JDBCRelation") == 1
+
+
+def test_a_text_too_long_for_the_database_is_set_aside(spark, tmp_path, database):
+    table = DatabaseTable(database, "last_sales")
+    inputs = add_files(tmp_path / "in", sale_topic=topic([(0, line(sock=1, name="x" * 40_000)), (0, line(sock=2))]))
+    assert sales_to_database(spark, inputs, StreamSettings(f"{tmp_path}/out", sales_table=table)).count() == 2
+    assert rows_of(table.read(spark, "id string")) == [("2",)]
+    refused = read_result(spark, tmp_path / "out" / "last_sales_refused")
+    assert rows_of(refused.select("id", "reason")) == [("1", "text_too_long")]
+
 
 def test_the_sales_table_is_created_and_upserted(spark, tmp_path, database):
     table = DatabaseTable(database, "last_sales", {"supplier_name": "name", "sock_type": "type"})
@@ -66,11 +79,11 @@ def cluster(spark, tmp_path):
     folder, origin = str(tmp_path), MONDAY.replace(tzinfo=UTC)
 
     class Reader(SimpleDataSourceStreamReader):
-        def __init__(self, topics):
-            self.topics = topics
+        def __init__(self, topics, from_latest):
+            self.topics, self.from_latest = topics, from_latest
 
         def initialOffset(self):
-            return {"offset": 0}
+            return {"offset": len(json.loads(Path(folder, "in.json").read_text())) if self.from_latest else 0}
 
         def read(self, start):
             records = json.loads(Path(folder, "in.json").read_text())
@@ -98,7 +111,7 @@ def cluster(spark, tmp_path):
             return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
         def simpleStreamReader(self, schema):
-            return Reader(self.options["subscribe"].split(","))
+            return Reader(self.options["subscribe"].split(","), self.options["startingOffsets"] == "latest")
 
         def writer(self, schema, overwrite):
             return Writer()
@@ -123,6 +136,11 @@ def test_hourly_totals_go_from_topic_to_topic_in_the_order_of_their_hours(spark,
     assert sent(tmp_path) == [("topic-14", "100", f"{9 - hour}.00") for hour in range(6)]
 
 
+def test_a_subscription_from_the_latest_offset_skips_the_backlog(spark, tmp_path, cluster):
+    (tmp_path / "in.json").write_text(json.dumps([("sales", 0, 0, line())]))
+    assert hourly_revenue(spark, Inputs(sources={"sale_topic": KafkaTopic(cluster, "sales", "latest")})).isEmpty()
+
+
 def test_an_order_is_not_late_because_another_partition_is_ahead(spark, tmp_path, cluster):
     ahead, late, punctual = (0, 2 * HOUR, line()), (0, 0, line(quantity=5)), (1, 0, line(quantity=3))
     (tmp_path / "in.json").write_text(json.dumps([("sales", *record) for record in (ahead, late, punctual)]))
