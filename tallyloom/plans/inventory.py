@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import sum_or_zero
+from tallyloom.functions.order_lines import order_line
+from tallyloom.functions.times import SECONDS_PER_DAY, epoch_micros, micros
+from tallyloom.operators.decoding import judge_lines
 from tallyloom.operators.pairing import in_lane
 from tallyloom.operators.running import join_as_of, with_running
-from tallyloom.schemas import MONEY, PURCHASE, SALE
-from tallyloom.sources import InputsLike, read_orders, read_table
+from tallyloom.schemas import MONEY, PRICE, PURCHASE, SALE
+from tallyloom.sinks import output_folder, write_result
+from tallyloom.sources import InputsLike, read_catalog, read_orders, read_table
 from tallyloom.storage import materialize
 
 
@@ -87,6 +91,47 @@ def daily_stock_levels(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     )
 
 
+def restock_orders(
+    spark: SparkSession,
+    inputs: InputsLike,
+    output_dir: str | None = None,
+    *,
+    history_days: int = 28,
+    cover_days: int = 7,
+) -> DataFrame:
+    """Order enough of each sock to cover `cover_days` at the rate of the last `history_days` of sales.
+
+    Only socks with a known supplier and a plausible cost are bought. The purchase lines are written to
+    `restock_lines`, and those that would not be valid to `rejected_restock_lines`. A rerun replaces both.
+    """
+    folder, at = output_folder(spark, output_dir), epoch_micros(F.col("ts"))
+    sales = materialize(read_orders(spark, inputs, SALE).select("sock_id", "quantity", at.alias("at")))
+    (latest,) = sales.agg(F.max("at")).first()
+    recent = sales.where(F.lit(latest) - F.col("at") < micros(history_days * SECONDS_PER_DAY))
+    demand = recent.groupBy("sock_id").agg(F.sum("quantity").alias("recent_units"))
+    days = daily_stock_levels(spark, inputs)
+    stock = days.groupBy("sock_id").agg(F.max_by("closing_stock", "order_date").alias("stock"))
+
+    target = F.ceil(F.col("recent_units").cast("decimal(20,0)") * cover_days / history_days).cast("bigint")
+    # By way of a double, the cost is rounded as it is stored and not as it is printed.
+    price = F.col("buy_price").cast("double").cast(PRICE)
+    orders = (
+        read_catalog(spark, inputs)
+        .where((F.col("buy_price") > 0) & (F.col("buy_price") < 1e6) & F.lit(latest is not None))
+        .join(stock, "sock_id", "left")
+        .join(demand, "sock_id", "left")
+        .fillna(0, ["stock", "recent_units"])
+        .withColumns({"lane": F.lit(PURCHASE), "quantity": target - F.col("stock"), "price": price})
+        .where("quantity > 0")
+    )
+    lines = materialize(judge_lines(orders.withColumn("line", order_line())))
+    write_result(lines.where("reason IS NULL").select("sock_id", "line"), f"{folder}/restock_lines")
+    rejected = lines.where("reason IS NOT NULL").select("sock_id", "line", "reason")
+    write_result(rejected, f"{folder}/rejected_restock_lines")
+    amount = (F.col("price") * F.col("quantity")).cast(MONEY).alias("amount")
+    return lines.select("sock_id", "supplier_id", "stock", "recent_units", "quantity", "price", amount)
+
+
 def idle_socks(spark: SparkSession, inputs: InputsLike, *, idle_days: int = 14) -> DataFrame:
     """List the catalog's socks that have not sold for `idle_days`, with the units tied up in them."""
     activity = materialize(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.money import ratio
+from tallyloom.functions.money import quotient_to_cents, ratio, sum_or_zero, sums
 from tallyloom.functions.times import hour_start, week_start
 from tallyloom.operators.groups import with_group_totals
 from tallyloom.operators.running import with_running
@@ -18,6 +18,37 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
+def price_volume_bridge(spark: SparkSession, inputs: InputsLike) -> DataFrame:
+    """Explain each week's change in revenue and expenses by units, by prices, and by socks that came or went.
+
+    For a sock with units in both weeks, the change in units at last week's price is its volume effect and the
+    rest its price effect. Any other sock's change is assortment effect. The three add up to the cent.
+    """
+    weekly = read_orders(spark, inputs).groupBy("lane", "sock_id", week_start(F.col("ts")).alias("week"))
+    weekly = weekly.agg(*sums("quantity", "amount")).withColumn("days_on", F.explode(F.lit([0, 7])))
+    current = F.col("days_on") == 0
+    socks = weekly.groupBy("lane", "sock_id", F.date_add("week", "days_on").alias("week_start")).agg(
+        *[sum_or_zero(F.when(current, F.col(name))).alias(name) for name in ("quantity", "amount")],
+        *[sum_or_zero(F.when(~current, F.col(name))).alias(f"previous_{name}") for name in ("quantity", "amount")],
+        F.max(current).alias("in_this_week"),
+        F.max(~current).alias("in_previous_week"),
+    )
+    units, before = F.col("quantity"), F.col("previous_quantity")
+    stayed, change = (units > 0) & (before > 0), F.col("amount") - F.col("previous_amount")
+    volume = quotient_to_cents((units - before) * F.col("previous_amount"), before)
+    return (
+        socks.withColumn("volume_effect", F.when(stayed, volume))
+        .withColumns({"price_effect": change - F.col("volume_effect"), "assortment_effect": F.when(~stayed, change)})
+        .groupBy("lane", "week_start")
+        .agg(
+            *sums("previous_amount", "amount", "volume_effect", "price_effect", "assortment_effect"),
+            (F.max("in_this_week") & F.max("in_previous_week")).alias("comparable"),
+        )
+        .where("comparable")
+        .drop("comparable")
+    )
+
+
 def top_socks_per_type(spark: SparkSession, inputs: InputsLike, *, places: int = 3) -> DataFrame:
     """List each week's best-selling socks of every type, by revenue."""
     # Spark cuts each task's rows down to the first places before the window's shuffle.

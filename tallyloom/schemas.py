@@ -28,6 +28,7 @@ INPUT_SCHEMAS = {
     "suppliers": "supplier_id bigint, supplier_name string",
     "socks": "sock_id bigint, sock_type string, buy_price float, supplier_id bigint",
     "sock_inserts": "request_id bigint, sock_type string, buy_price float, supplier_id bigint",
+    "supplier_inserts": "request_id bigint, supplier_name string",
     "stored_sales": "id string, supplier_name string, sock_type string, sale double",
     "sale_topic": _ORDER_TOPIC,
     "purchase_topic": _ORDER_TOPIC,

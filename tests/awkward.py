@@ -77,6 +77,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             )
             for _ in range(150)
         ],
+        "supplier_inserts": [(2, "Mill"), (1, "b "), (1, None), (1, "b "), (1, ""), (3, "😀" * 512), (0, "x" * 513)],
         "stored_sales": [("1", "Mill", "crew", 1.0), ("07", "Mill", "crew", 2.0), ("9", "Mill", "crew", 1.004)],
         "sale_topic": topic([(-DAY, line(sock=9)), *_order_records(pick, 45, ["2.02", "3.00", "3.005", "9.5", "-1"])]),
         "purchase_topic": topic(_order_records(pick, 25, ["2", "2.40", "2.41", "25e-1", "0", "+03.785"])),
