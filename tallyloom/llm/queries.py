@@ -77,8 +77,8 @@ def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     n_edits = F.size("edits").cast("long")
     # The trees are stored for all documents, but a text is needed again only where it is edited.
     text = F.when(n_edits > 0, F.col("text")).alias("text")
-    before = F.col("n_tokens").alias("before")
-    index = materialize(count_tokens(docs).select("doc_id", text, "token_tree", "edits", before, n_edits.alias("n_edits")))
+    unedited = F.col("n_tokens").alias("before"), n_edits.alias("n_edits")
+    index = materialize(count_tokens(docs).select("doc_id", text, "token_tree", "edits", *unedited))
     counts = F.col("before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_masked")
     return apply_edits(index).select("doc_id", *counts, "n_edits", "n_reencoded")
 

@@ -44,8 +44,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, shard_bytes: int =
     if not 0 < min_bytes <= 1 << 20:
         raise ValueError("min_bytes must be between 1 and 2**20")
     texts = docs.select(row_key().alias("key"), text_bytes().alias("body"), F.lit(1).alias("copies"))
-    name = spare_name(docs)
-    marked = with_lookup(docs, row_key(), _covered(texts, min_bytes, shard_bytes), lambda found: {name: found["ranges"]})
+    name, covered = spare_name(docs), _covered(texts, min_bytes, shard_bytes)
+    marked = with_lookup(docs, row_key(), covered, lambda found: {name: found["ranges"]})
     cut = over_values(docs.sparkSession, _cut_out, "removed array<struct<start long, end long>>, kept_bytes binary")
     return with_fields(marked, cut(F.struct(text_bytes().alias("body"), F.col(name).alias("ranges")))).drop(name)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that operators use for their own columns, and some that need quoting.
-CLASHING = ("key", "_spare0", "_hidden0", "site", "line", "node", "body", "place", "ids", "a.b", "Positions", "chars")
+CLASHING = "key _spare0 _hidden0 site line node body place ids a.b Positions chars".split()
 
 Document = tuple[int | None, str | None, str | None]
 

@@ -26,7 +26,7 @@ def test_the_inversion_holds_for_tiny_and_huge_means(spark):
 @pytest.fixture(scope="module")
 def skewed(spark):
     source = F.when(F.col("id") < 15_000, "large").when(F.col("id") < 18_000, "small").when(F.col("id") < 19_000, "out")
-    return spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), source.alias("source"))
+    return spark.range(20_000).withColumns({"doc_id": F.col("id"), "text": F.lit("ten chars."), "source": source})
 
 
 def test_the_mix_meets_the_weights_and_is_shuffled(skewed):
@@ -56,7 +56,8 @@ def test_odd_documents_are_repeated_like_any_other(spark):
     result = mix_sources(documents(spark, odd_documents()), exponent=1, epochs=30).collect()
     copies = Counter((row.doc_id, row.text, row.source) for row in result)
     assert set(copies) == set(odd_documents())
-    assert all(10 < copies[row] / times < 55 and copies[row] % times == 0 for row, times in Counter(odd_documents()).items())
+    for row, times in Counter(odd_documents()).items():
+        assert 10 < copies[row] / times < 55 and copies[row] % times == 0
     assert_extras_survive(result)
 
 

@@ -19,10 +19,11 @@ from tests.llm.support import assert_extras_survive, documents, odd_documents, p
 MODEL = read_vocabulary(DEFAULT_MODEL)
 LIBRARY = SentencePieceProcessor(model_proto=MODEL.content)
 PIECES = [LIBRARY.id_to_piece(number).replace("▁", " ") for number in range(259, LIBRARY.vocab_size())]
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(" a-=\n\r") | st.text(), max_size=12).map("".join)
 
 
 @settings(deadline=None, max_examples=200, database=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(" a-=\n\r") | st.text(), max_size=12).map("".join), max_size=8))
+@given(st.lists(TEXTS, max_size=8))
 def test_the_best_path_is_the_encoding_of_a_bpe_model(texts):
     lattice = lattice_of(MODEL)
     assert lattice.encode([lattice.normalize(text) for text in texts]).to_pylist() == list(map(LIBRARY.encode, texts))
@@ -46,7 +47,8 @@ def test_the_scan_finds_the_best_of_all_paths(chunks):
 def test_chunked_texts_encode_like_whole_ones_and_decode_again(spark, side_by_side, chunk_chars):
     def check(chunk_chars):
         # The first few have no breaks, so a boundary's state depends on text far away.
-        texts = ["a" * 333, " " * 203 + "x", "-" * 181, "the" * 60, "中文😀\n" * 40, "\U0010ffff" * 20, prose(1, 300)]
+        texts = ["a" * 333, " " * 203 + "x", "-" * 181, "the" * 60]
+        texts += ["中文😀\n" * 40, "\U0010ffff" * 20, prose(1, 300)]
         rows = [(number, text, "a") for number, text in enumerate(texts)]
         rows += [row for row in odd_documents() if len(row[1] or "") < 100 * chunk_chars]
         result = decode_pieces(encode_pieces(documents(spark, rows), chunk_chars=chunk_chars)).collect()
@@ -82,6 +84,7 @@ def test_verifying_tells_which_texts_do_not_come_back(spark):
 
 def test_decoding_odd_ids(spark):
     word = LIBRARY.piece_to_id("▁the")
-    cases = [(None, ""), ([], ""), ([1, word, None, word, 2], "the the"), ([word, -1, 99_999, 0, 258], "the" + "�" * 4)]
+    unspellable = [word, -1, 99_999, 0, 258], "the" + "\N{REPLACEMENT CHARACTER}" * 4
+    cases = [(None, ""), ([], ""), ([1, word, None, word, 2], "the the"), unspellable]
     decoded = decode_pieces(spark.createDataFrame(cases, "token_ids array<int>, expected string")).collect()
     assert all(row.decoded == row.expected for row in decoded)

@@ -58,7 +58,8 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 def test_base_spans_equal_the_plain_patterns_and_all_stay(spark, tagger):
-    parts = "a@b.c _ @ . - + 1.2.3.4 0000255.0.0.1 256 7 4111111111111111 +1(202)555-0143 😀 é x ٣".split() + [" ", "\n"]
+    parts = "a@b.c _ @ . - + 1.2.3.4 0000255.0.0.1 256 7 4111111111111111 +1(202)555-0143 😀 é x ٣".split()
+    parts += [" ", "\n"]
     rows = [(seed, "".join(random.Random(seed).choices(parts, k=12)), "a") for seed in range(800)] + odd_documents()
     result = find_personal_data(documents(spark, rows), tagger).collect()
     assert len(result) == len(rows)
@@ -78,7 +79,8 @@ def test_the_end_of_a_very_long_line_is_searched(spark, tagger):
 
 def test_accuracy_on_held_out_lines(tagger):
     texts, labelled = zip(*map(parse_markup, HELD_OUT))
-    expected, found = ({(at, span) for at, own in enumerate(spans) for span in own} for spans in (labelled, tagger.tag(texts)))
+    expected = {(at, span) for at, spans in enumerate(labelled) for span in spans}
+    found = {(at, span) for at, spans in enumerate(tagger.tag(texts)) for span in spans}
     assert len(found & expected) >= 0.9 * max(len(expected), len(found)), found ^ expected
 
 
@@ -87,7 +89,8 @@ def test_sample_documents_get_spans_only_where_they_hold_such_data(tagger, data_
     for text, spans in zip(texts, tagger.tag(texts)):
         found = [text[span.start : span.end] for span in spans]
         assert all(re.search(r"\d", value) for value in found), found
-        assert all(any(planted in value for value in found) for planted in re.findall(r"\b(?:[0-9a-f]{40}|\d{16})\b", text))
+        for secret_or_card in re.findall(r"\b(?:[0-9a-f]{40}|\d{16})\b", text):
+            assert any(secret_or_card in value for value in found)
         assert bool(found) <= bool(re.search(r"@|\d{4}|\d\.\d+\.\d|(?i:token =)", text)), found
 
 
@@ -120,6 +123,7 @@ def test_the_field_agrees_with_listing_all_paths():
     assert field.viterbi(features, chains).tolist() == best
 
     steps = [0.01 * rng.standard_normal(values.shape) for values in (weights, transitions)]
-    change = loss(Crf(weights + steps[0], transitions + steps[1])) - loss(Crf(weights - steps[0], transitions - steps[1]))
+    ahead, behind = (loss(Crf(weights + sign * steps[0], transitions + sign * steps[1])) for sign in (1, -1))
+    change = ahead - behind
     slopes = field.gradients(features, chains, labels)
     assert change / 2 == pytest.approx(sum((slope * step).sum() for slope, step in zip(slopes, steps)), abs=1e-3)

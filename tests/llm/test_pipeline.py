@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     footer, story = prose(100, 14), prose(101, 200)
     clean = {number: prose(number, 80) for number in range(12)}
     rows = [(number, f"{text}\nHome | News\n{footer}", f"site{number}") for number, text in clean.items()]
-    rows += [(20, "BUY!! " * 30, "site0"), (21, footer, "site1"), (23, edited(story, 1, 1), "site2"), (22, story, "site3")]
+    rows += [(20, "BUY!! " * 30, "site0"), (21, footer, "site1")]
+    rows += [(23, edited(story, 1, 1), "site2"), (22, story, "site3")]
 
     docs, texts = corpus(spark, rows), []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -27,7 +27,8 @@ def folder_of(path, texts: list[str]) -> str:
 
 
 @pytest.mark.parametrize(
-    "query", [queries.near_duplicate_documents, queries.near_duplicate_embeddings, queries.documents_without_boilerplate]
+    "query",
+    [queries.near_duplicate_documents, queries.near_duplicate_embeddings, queries.documents_without_boilerplate],
 )
 def test_a_query_equals_its_sql(spark, data_dir, side_by_side, query):
     def check(query):

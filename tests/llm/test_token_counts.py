@@ -13,7 +13,7 @@ from tallyloom.storage import materialize
 from tests.llm.support import assert_extras_survive, documents, odd_documents, prose
 
 EDITS = "doc_id long, start long, end long, replacement string"
-SNIPPETS = [" ", "  ", "\n", "\n\n ", "'", "s", "'ll", "re", "the", "ing", "12", "3", ".", "!?", "é", "中", "😀", "\xa0"]
+SNIPPETS = [" ", "  ", "\n", "\n\n ", "\xa0", *"' s 'll re the ing 12 3 . !? é 中 😀".split()]
 
 
 @pytest.fixture(scope="module")
@@ -53,13 +53,15 @@ def test_counts_stay_exact_through_generations_of_edits(spark, count):
 
 
 def test_a_small_edit_encodes_little_again(spark, count):
-    edit = F.array(F.struct(F.lit(70_000).alias("start"), F.lit(70_005).alias("end"), F.lit("x y").alias("replacement")))
-    (row,) = apply_edits(count_tokens(documents(spark, [(1, prose(1, 20_000), "a")])).withColumn("edits", edit)).collect()
+    edits = F.expr("array(named_struct('start', 70000, 'end', 70005, 'replacement', 'x y'))")
+    counted = count_tokens(documents(spark, [(1, prose(1, 20_000), "a")]))
+    (row,) = apply_edits(counted.withColumn("edits", edits)).collect()
     assert row.n_tokens == count(row.text) and 0 < row.n_reencoded < 1100
 
 
 def test_odd_edits(spark, count):
-    rows = [(1, "one two three", "a"), (2, None, "a"), (3, "same", "a"), (3, "same", "a"), (None, "kept", "a"), (4, None, "a")]
+    rows = [(1, "one two three", "a"), (2, None, "a"), (3, "same", "a"), (3, "same", "a")]
+    rows += [(None, "kept", "a"), (4, None, "a")]
     edits = [
         *((1, -5, 3, "1"), (1, 2, 7, "+"), (1, 9, 99, None), (1, None, 2, "ignored")),
         *((2, 3, 1, "new"), (3, 0, 0, "the "), (3, 0, 0, "the "), (None, 0, 4, "lost")),
