@@ -40,7 +40,8 @@ def test_prices_are_exact_and_nothing_may_follow_a_message(spark, tmp_path):
 def test_each_finding_of_the_schema_audit(spark, tmp_path):
     fields = [{"field": "n", "type": "string"}, {"field": "n", "type": "int8"}]
     schema = json.dumps({"fields": [*fields, {"field": "x", "type": "double", "optional": True}]})
-    payloads = ['{"n":-128}', '{"n":128,"x":true}', '{"n":1.0,"x":1}', '{"n":1,"\\u006e":null,"N":1}', '{"n":NaN}', "[]"]
+    payloads = ['{"n":-128}', '{"n":128,"x":true}', '{"n":1.0,"x":1}', '{"n":1,"\\u006e":null,"N":1}']
+    payloads += ['{"n":NaN}', "[]"]
     messages = [*(f'{{"schema":{schema},"payload":{payload}}}' for payload in payloads), None]
     audit = message_schema_audit(spark, add_files(tmp_path, catalog_topic=catalog_topic(messages)))
     expected = [
