@@ -24,7 +24,7 @@ from tallyloom.functions.times import (
     slots_between,
 )
 from tallyloom.operators.band_totals import pair_ledger
-from tallyloom.operators.pairing import BAND_SECONDS, PAIR_ORDER, PAIRS_PER_SHARE, in_lane, pair_orders
+from tallyloom.operators.pairing import BAND_SECONDS, PAIR_ORDER, PAIRING_COLUMNS, PAIRS_PER_SHARE, in_lane, pair_orders
 from tallyloom.operators.running import with_running
 from tallyloom.schemas import PURCHASE, SALE
 from tallyloom.storage import materialize
@@ -66,8 +66,7 @@ def day_peaks(days: DataFrame, orders: DataFrame, labels: Sequence[str], band_se
     all pairs on the `days`.
     """
     key, midnight = labels[0], slot_start(F.col("period"), _DAY)
-    sales, purchases = _taking_part(orders, days.select(key, "window_start"), key, _DAY, band_seconds)
-    both = materialize(sales.unionByName(purchases.join(sales, list(_MATCH), "left_semi")))
+    both = _orders_of_days(orders, days.select(key, "window_start"), key, band_seconds)
 
     ledger = pair_ledger(both, [key], band_seconds, on=_MATCH, period_seconds=1).where(_in_period("window_start", _DAY))
     seconds = _with_openings(ledger.groupBy(key, "period", "window_start").agg(*sums(*PERIOD_TOTALS)), [key, "period"])
@@ -96,6 +95,34 @@ def best_of(days: DataFrame, peaks: DataFrame, labels: Sequence[str]) -> DataFra
     )
 
 
+def totals_per_day(orders: DataFrame, key: str, band_seconds: float = BAND_SECONDS) -> DataFrame:
+    """The `PERIOD_TOTALS` of each group and day that has pairs."""
+    ledger = pair_ledger(orders, [key], band_seconds, period_seconds=SECONDS_PER_DAY)
+    return ledger.groupBy(key, "window_start").agg(*sums(*PERIOD_TOTALS))
+
+
+def broken_records(orders: DataFrame, labels: Sequence[str], band_seconds: float = BAND_SECONDS) -> DataFrame:
+    """Each pair that lifts its group above zero and above all earlier balances, with its `labels` and `peak_profit`.
+
+    Pairs are listed only for the days on which their group may pass the best balance that closed an earlier day.
+    """
+    key = labels[0]
+    orders = materialize(orders.select(*PAIRING_COLUMNS, *labels))
+    days = _days_of_records(totals_per_day(orders, key, band_seconds), key)
+    pairs = pair_orders(_orders_of_days(orders, days, key, band_seconds), band_seconds, _MATCH)
+    from_sale = [F.col(f"{SALE}_{name}").alias(name) for name in (*labels, "opening")]
+    pairs = materialize(pairs.where(_in_period("pair_ts", _DAY)).select(*PAIR_ORDER, "period", "profit", *from_sale))
+    running = with_running(pairs, keys=[key, "period"], order=PAIR_ORDER, sums={"so_far": F.col("profit")})
+    balances = running.withColumn("peak_profit", F.col("opening") + F.col("so_far"))
+    # Only a gain that ends above zero can set a record.
+    gains = materialize(balances.where("profit > 0 AND peak_profit > 0").select(*PAIR_ORDER, *labels, "peak_profit"))
+    return (
+        with_running(gains, order=PAIR_ORDER, maxima={"record": F.col("peak_profit")}, inclusive=False)
+        .where("record IS NULL OR peak_profit > record")
+        .drop("record")
+    )
+
+
 def or_no_leader(best: DataFrame) -> DataFrame:
     """The row of `highest_balance` or, if there is none, what is published for a profit that was never positive."""
     one_row = best.agg(*[F.first(name).alias(name) for name in best.columns])
@@ -108,6 +135,23 @@ def _with_openings(totals: DataFrame, within: Sequence[str]) -> DataFrame:
     return totals.withColumn("opening", so_far - F.col("profit"))
 
 
+def _days_of_records(daily_totals: DataFrame, key: str) -> DataFrame:
+    """The groups and days in which a record may be broken, with the balance at their `opening`."""
+    balances = materialize(_with_openings(daily_totals, [key]))
+    closings = balances.groupBy("window_start").agg(F.max(F.col("opening") + F.col("profit")).alias("closing"))
+    # This window has one row per day of the calendar.
+    earlier_days = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    marks = closings.select("window_start", F.greatest(F.max("closing").over(earlier_days), F.lit(0)).alias("mark"))
+    hopeful = balances.join(marks, "window_start").where("opening + gain_ceiling > mark")
+    return hopeful.select(key, "window_start", "opening")
+
+
+def _orders_of_days(orders: DataFrame, days: DataFrame, key: str, band_seconds: float) -> DataFrame:
+    """The sales that can have a pair on one of their group's `days`, and the purchases of their socks then."""
+    sales, purchases = _taking_part(orders, days, key, _DAY, band_seconds)
+    return materialize(sales.unionByName(purchases.join(sales, list(_MATCH), "left_semi"), allowMissingColumns=True))
+
+
 def _may_reach(mark: Column) -> Column:
     at_most = F.col("opening") + F.col("gain_ceiling")
     return (at_most >= mark) & (at_most > 0) & (F.col("gain_ceiling") > 0)

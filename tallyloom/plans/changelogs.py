@@ -14,8 +14,9 @@ from tallyloom.functions.money import ratio
 from tallyloom.functions.times import from_epoch_micros, hour_start
 from tallyloom.operators.lateness import feed_spans, in_open_hours
 from tallyloom.operators.pairing import BAND_SECONDS, PAIR_ORDER, PAIRING_COLUMNS, pair_orders
+from tallyloom.operators.peaks import broken_records
 from tallyloom.operators.running import with_running
-from tallyloom.schemas import PURCHASE, SALE
+from tallyloom.schemas import PURCHASE
 from tallyloom.sources import InputsLike, read_orders
 from tallyloom.storage import materialize
 
@@ -69,12 +70,12 @@ def running_hourly_profit(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 
 def best_type_history(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """List every pair at which a sock type's running profit broke the record of all types."""
-    return _broken_records(read_orders(spark, inputs), ["sock_type"])
+    return _record_history(read_orders(spark, inputs), ["sock_type"])
 
 
 def best_supplier_history(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """List every pair at which a supplier's running profit broke the record of all suppliers."""
-    return _broken_records(read_orders(spark, inputs), ["supplier_id", "supplier_name"])
+    return _record_history(read_orders(spark, inputs), ["supplier_id", "supplier_name"])
 
 
 def _in_open_hours(spark: SparkSession, inputs: InputsLike, reach_seconds: float) -> DataFrame:
@@ -83,16 +84,5 @@ def _in_open_hours(spark: SparkSession, inputs: InputsLike, reach_seconds: float
     return kept.withColumn("window_start", from_epoch_micros(F.col("hour")))
 
 
-def _broken_records(orders: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Pairs count for the group that their sale names in the first of the `labels`."""
-    pairs = pair_orders(orders).select(
-        *_PAIR_COLUMNS, *[F.col(f"{SALE}_{name}").alias(name) for name in labels], "profit"
-    )
-    totals = with_running(materialize(pairs), keys=labels[:1], order=PAIR_ORDER, sums={"peak_profit": F.col("profit")})
-    # Only a gain that ends above zero can set a record.
-    contenders = materialize(totals.where("profit > 0 AND peak_profit > 0").drop("profit"))
-    return (
-        with_running(contenders, order=PAIR_ORDER, maxima={"record": F.col("peak_profit")}, inclusive=False)
-        .where("record IS NULL OR peak_profit > record")
-        .drop("record")
-    )
+def _record_history(orders: DataFrame, labels: Sequence[str]) -> DataFrame:
+    return broken_records(orders, labels).select(*_PAIR_COLUMNS, *labels, "peak_profit")

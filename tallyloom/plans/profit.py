@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.messages import type_code
 from tallyloom.functions.money import sum_or_zero, sums
-from tallyloom.functions.times import SECONDS_PER_DAY
 from tallyloom.operators.band_totals import pair_ledger, partner_totals
 from tallyloom.operators.groups import with_group_totals
 from tallyloom.operators.pairing import BAND_SECONDS, PAIRING_COLUMNS
-from tallyloom.operators.peaks import PERIOD_TOTALS, highest_balance, or_no_leader
+from tallyloom.operators.peaks import highest_balance, or_no_leader, totals_per_day
 from tallyloom.schemas import SALE
 from tallyloom.sources import InputsLike, read_orders
 from tallyloom.storage import materialize
@@ -56,11 +55,7 @@ def best_type_code_peak(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """
     orders = materialize(read_orders(spark, inputs).select(*PAIRING_COLUMNS, "sock_type"))
     orders = with_group_totals(orders, "sock_type", type_code(F.col("sock_type")).alias("type_code"))
-    days = materialize(
-        pair_ledger(orders, ["type_code"], period_seconds=SECONDS_PER_DAY)
-        .groupBy("type_code", "window_start")
-        .agg(*sums(*PERIOD_TOTALS))
-    )
+    days = materialize(totals_per_day(orders, "type_code"))
     best = highest_balance(days, orders, ["type_code", "sock_type"])
     return best if days.isEmpty() else or_no_leader(best)
 
