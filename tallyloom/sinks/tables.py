@@ -35,7 +35,11 @@ _INSTANT = "_instant"
 _ROWS_PER_PAGE = 500
 _MAX_RANGES = 64
 
-Condenser = Callable[[DataFrame], DataFrame]
+# A table that is looked up by key is sorted by this hash instead. A lookup collects one range per leading bits.
+_HASH = "_hash"
+_LEADING_BITS = 12
+
+Condenser = Callable[[DataFrame, int], DataFrame]
 
 
 class _Commit(NamedTuple):
@@ -50,14 +54,26 @@ class BatchTable:
     """A table that each batch appends to or replaces.
 
     With `day_of`, rows are filed under the `day_number` of that column, and a reader that asks for
-    some days touches no other files.
+    some days touches no other files. With `hash_of` instead, files are sorted by a hash of these
+    columns, and a reader that asks for some of their values skips the other pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *, day_of: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        *,
+        day_of: str | None = None,
+        hash_of: Sequence[str] = (),
+    ):
+        if day_of and hash_of:
+            raise ValueError("a table is filed by day or by hash, not both")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._day_of = day_of
+        self._hash_of = hash_of
         self._written_here: list[_Commit] = []
 
     def next_batch_id(self) -> int:
@@ -75,7 +91,7 @@ class BatchTable:
     ) -> None:
         """Add a batch, unless it is there already. `note` is stored with it in the same step.
 
-        `condense` may drop or combine rows whenever earlier batches are merged.
+        `condense` may drop or combine rows whenever earlier batches are merged; it is also told the first of these.
         """
         if not self.has(batch_id):
             self._merge_before(batch_id, condense)
@@ -94,9 +110,13 @@ class BatchTable:
         """At least the part of the table whose time lies within a margin of that of one of the `rows`."""
         ranges, day = _time_ranges(rows, self._day_of, micros(margin_seconds)), micros(24 * SECONDS_PER_HOUR)
         days = {number for first, last in ranges for number in range(first // day, last // day + 1)}
-        wanted = [F.col(_INSTANT).between(*bounds) for bounds in _at_most(_MAX_RANGES, ranges)]
-        timed = self._load(self._day_folders(before, days), StructType(list(self.schema)).add(_INSTANT, "long"))
-        return timed.where(reduce(or_, wanted, F.isnull(_INSTANT))).drop(_INSTANT)
+        return self._load_ranges(self._day_folders(before, days), _INSTANT, ranges)
+
+    def read_alike(self, rows: DataFrame, *, before: int | None = None) -> DataFrame:
+        """At least the part of the table that agrees with one of the `rows` in the hashed columns."""
+        value = self._hash()
+        slots = rows.groupBy(F.shiftright(value, 64 - _LEADING_BITS)).agg(F.min(value), F.max(value))
+        return self._load_ranges(self.folders(before), _HASH, sorted((low, high) for _, low, high in slots.collect()))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that a recent batch appended."""
@@ -119,6 +139,9 @@ class BatchTable:
             dated = rows.withColumns({"day": day_number(moment), _INSTANT: epoch_micros(moment)})
             writer = dated.hint("rebalance", "day").sortWithinPartitions("day", _INSTANT).write.partitionBy("day")
             writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        elif self._hash_of:
+            writer = rows.withColumn(_HASH, self._hash()).sortWithinPartitions(_HASH).write
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{commit.folder}")
@@ -135,8 +158,8 @@ class BatchTable:
             block *= MERGE_EVERY
         parts = [commit for commit in self._current() if commit.first // block == previous // block]
         if len(parts) > 1:
-            rows = self._load([f"{self.path}/{commit.folder}" for commit in parts])
-            self._commit(parts[-1].first, parts[0].last, condense(rows) if condense else rows, self.last_note())
+            rows, first = self._load([f"{self.path}/{commit.folder}" for commit in parts]), parts[-1].first
+            self._commit(first, parts[0].last, condense(rows, first) if condense else rows, self.last_note())
 
     def _remove_superseded(self, before: int) -> None:
         """Remove folders that this object wrote itself and that were out of use `before` a batch."""
@@ -174,6 +197,15 @@ class BatchTable:
             return no_rows(self.spark, schema or self.schema)
         return self.spark.read.schema(schema or self.schema).parquet(*folders, recursiveFileLookup=True)
 
+    def _load_ranges(self, folders: Sequence[str], column: str, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+        """Files that were written without the `column` are read whole."""
+        wanted = [F.col(column).between(*bounds) for bounds in _at_most(_MAX_RANGES, ranges)]
+        rows = self._load(folders, StructType(list(self.schema)).add(column, "long"))
+        return rows.where(reduce(or_, wanted, F.isnull(column))).drop(column)
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in self._hash_of])
+
     def _at(self, relative_path: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{relative_path}")
 
@@ -182,7 +214,8 @@ class KeyedTable:
     """A table with one row per key, stored as the log of its changes.
 
     A batch writes only the rows that it changes. Of a key's rows the one from the latest batch
-    counts or, if there is a `version` column, the one with the highest version.
+    counts or, if there is a `version` column, the one with the highest version. With `day_of` or
+    `hashed`, a lookup reads only the days or pages that its keys can be in.
     """
 
     def __init__(
@@ -194,6 +227,7 @@ class KeyedTable:
         *,
         version: str | None = None,
         day_of: str | None = None,
+        hashed: bool = False,
     ):
         if day_of and day_of not in keys:
             raise ValueError(f"{day_of} must be part of the key for the table to be filed by it")
@@ -201,8 +235,9 @@ class KeyedTable:
         self.keys = list(keys)
         self._order = [version, "batch_id"] if version else ["batch_id"]
         self._day_of = day_of
+        self._hashed = hashed
         logged = StructType(list(self.schema)).add("batch_id", "long").add("deleted", "boolean")
-        self.log = BatchTable(spark, path, logged, day_of=day_of)
+        self.log = BatchTable(spark, path, logged, day_of=day_of, hash_of=self.keys if hashed else ())
 
     def upsert(
         self, batch_id: int, rows: DataFrame, *, deletes: DataFrame | None = None, progress: dict | None = None
@@ -216,7 +251,7 @@ class KeyedTable:
             removed = deletes.select(*self.keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
         note = {"keys": self.keys, "order": self._order, "progress": progress or {}}
-        self.log.append(batch_id, changes.withColumn("batch_id", F.lit(batch_id)), note, condense=self._latest)
+        self.log.append(batch_id, changes.withColumn("batch_id", F.lit(batch_id)), note, condense=self._condensed)
 
     def add(self, batch_id: int, increments: DataFrame, *, progress: dict | None = None) -> None:
         """Add `increments` to the columns outside the key, which start at 0."""
@@ -238,8 +273,10 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, *, before: int | None = None) -> DataFrame:
         """The rows whose keys occur in `wanted`."""
-        days = days_in(wanted, self._day_of) if self._day_of else None
-        changes = self.log.read(before=before, days=days)
+        if self._hashed:
+            changes = self.log.read_alike(wanted, before=before)
+        else:
+            changes = self.log.read(before=before, days=days_in(wanted, self._day_of) if self._day_of else None)
         return self._resolve(changes.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi"), before)
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -249,6 +286,16 @@ class KeyedTable:
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.keys, self._order)
 
+    def _condensed(self, changes: DataFrame, first: int) -> DataFrame:
+        """Each key's last change since the batch `first`. A removal stays only if it hides an earlier row."""
+        latest = self._latest(changes)
+        if changes.where("deleted").isEmpty():
+            return latest
+        removals = latest.where("deleted")
+        earlier = self.read(before=first, days=days_in(removals, self._day_of) if self._day_of else None)
+        same_key = [removals[name].eqNullSafe(earlier[name]) for name in self.keys]
+        return latest.where("NOT deleted").unionByName(removals.join(earlier, same_key, "left_semi"))
+
     def _resolve(self, changes: DataFrame, before: int | None) -> DataFrame:
         current = self._latest(changes) if len(self.log.folders(before)) > 1 else changes
         return current.where("NOT deleted").select(*self.schema.names)

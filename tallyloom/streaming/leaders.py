@@ -61,7 +61,8 @@ class Leader:
         self.table = KeyedTable(job.spark, job.output_path(contest.name), schema, ["key"])
 
     def update(self, arrival: Arrival) -> None:
-        self._days.append(arrival.batch_id, self._per_day(arrival.daily_totals()), condense=self._per_day)
+        added = self._per_day(arrival.daily_totals())
+        self._days.append(arrival.batch_id, added, condense=lambda totals, _: self._per_day(totals))
         if self._days.read_batch(arrival.batch_id).isEmpty():
             return
         days = contending_days(self._per_day(self._days.read()), self._labels[0])

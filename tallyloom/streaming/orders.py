@@ -85,7 +85,7 @@ def stream_cost_jumps(
         alerts = BatchTable(
             spark, job.output_path("cost_jumps"), f"{schema}, previous_price {PRICE}, relative_change double"
         )
-        last_prices = KeyedTable(spark, job.state_path("last_purchase_prices"), schema, ["sock_id"])
+        last_prices = KeyedTable(spark, job.state_path("last_purchase_prices"), schema, ["sock_id"], hashed=True)
 
         def compare(batch: DataFrame, batch_id: int) -> None:
             remembered = materialize(last_prices.lookup(cached(batch), before=batch_id))

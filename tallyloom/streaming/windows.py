@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +71,7 @@ def start_hourly_profit(job: StreamJob, orders: DataFrame) -> KeyedTable:
             .agg(*sums("n_pairs", "profit"))
         )
         table.add(batch_id, _with_bounds(hours), progress=vars(after))
-        waiting.append(batch_id, matchable(after, new), condense=partial(matchable, before))
+        waiting.append(batch_id, matchable(after, new), condense=lambda orders, _: matchable(before, orders))
         job.publish("hourly_profit", table, batch_id)
 
     job.for_each_batch("hourly_profit", orders, update)

@@ -11,6 +11,7 @@ from tallyloom.operators.groups import with_group_totals
 from tallyloom.operators.pairing import lacking_partner, pair_orders
 from tallyloom.operators.running import with_running
 from tallyloom.plans.audits import feed_outages
+from tallyloom.plans.changelogs import best_type_history
 from tallyloom.plans.profit import profit_by_type
 from tallyloom.sinks import BatchTable
 from tallyloom.sources import read_orders
@@ -112,6 +113,22 @@ def test_the_peak_needs_only_a_sliver_of_the_pairs(spark, best_seller, monkeypat
     assert sum(listed) < n_pairs / 25
 
 
+def test_the_record_history_lists_no_pairs_of_days_that_cannot_break_it(spark, tmp_path, monkeypatch):
+    listed = []
+
+    def counting(pairs, **arguments):
+        listed.append(pairs.count())
+        return with_running(pairs, **arguments)
+
+    monkeypatch.setattr("tallyloom.operators.peaks.with_running", counting)
+    also_ran = line(sock=2, price="1.01", sock_type="tube")
+    sales = [(0, line(price="501.00")), *[(DAY, also_ran)] * 100, (2 * DAY, line(2, "402.00", sock_type="tube"))]
+    purchases = [(0, line()), *[(DAY, line(sock=2))] * 100, (2 * DAY, line(sock=2))]
+    history = best_type_history(spark, add_files(tmp_path, sale_topic=topic(sales), purchase_topic=topic(purchases)))
+    assert rows_of(history.select("sock_type", "peak_profit")) == [("crew", 500), ("tube", 501)]
+    assert max(listed) == 2
+
+
 def test_a_batch_rereads_no_day_that_it_leaves_unchanged(spark, tmp_path, monkeypatch):
     asked, orders_around = [], Arrival.orders_around
     monkeypatch.setattr(Arrival, "orders_around", lambda self, days: asked.append(days) or orders_around(self, days))
@@ -141,6 +158,15 @@ def test_a_lookup_of_three_moments_reads_three_pages(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() < 2000
 
 
+def test_a_lookup_of_three_keys_reads_three_pages(spark, tmp_path):
+    prices = BatchTable(spark, str(tmp_path), "id bigint", hash_of=["id"])
+    prices.append(0, spark.range(200_000, numPartitions=1))
+    alike = prices.read_alike(spark.createDataFrame([(7,), (70_000,), (199_999,)], "id int"))
+    assert sorted(alike.collect()) == [(7,), (70_000,), (199_999,)]
+    scan = alike._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2000
+
+
 def test_pairs_that_all_break_even_are_ruled_out_of_the_peak(spark, tmp_path):
     copies = topic((step / 10, line()) for step in range(1000))
     orders = read_orders(spark, add_files(tmp_path, sale_topic=copies, purchase_topic=copies))

@@ -63,6 +63,21 @@ def test_merging_batches_keeps_the_content_and_bounds_the_folders(spark, tmp_pat
     assert stranger.exists()
 
 
+@pytest.mark.parametrize("hashed", [False, True])
+def test_a_merge_keeps_only_the_removals_that_hide_a_row(spark, tmp_path, hashed):
+    table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], hashed=hashed)
+    table.upsert(0, values(spark, "(1, 0), (2, 0), (NULL, 0)"))
+    table.upsert(16, values(spark, "(3, 16)"))
+    table.upsert(17, values(spark, "(4, 17)"), deletes=values(spark, "(1), (3), (NULL)", "id"))
+    table.upsert(32, values(spark, "(4, 32)"))
+    assert rows_of(table.log.read().where("deleted").select("id")) == [(1,), (None,)]
+    assert rows_of(table.lookup(values(spark, "(1), (2), (3)", "id"))) == [(2, 0)]
+
+    table.upsert(256, values(spark, "(5, 256)"))
+    assert table.log.read().where("deleted").isEmpty()
+    assert rows_of(table.read()) == [(2, 0), (4, 32), (5, 256)]
+
+
 def test_batches_are_merged_even_if_ids_are_skipped(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     for batch_id in (3, 5, 17, 300):
