@@ -8,8 +8,8 @@ listed: equal vectors are one weighted node, and a tight cluster is counted by i
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from dataclasses import dataclass, replace
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ _VECTORS_AT_ONCE = 256
 # How many orthogonal vectors a vector may expect to find in its bucket of one table.
 _CHANCE_MATES = 0.05
 _ROUNDING_MARGIN = 1e-9
+# The number of tables grows with the vectors, and their keys soon outweigh these. So many are on disk at a time.
+_TABLES_AT_ONCE = 25
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,7 @@ class HashTables:
     tables: int
     projections: int
     width: float = 2.0
+    seed: int = 0
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float, width: float = 2.0) -> HashTables:
@@ -43,6 +46,11 @@ class HashTables:
         projections = math.ceil(math.log(_CHANCE_MATES / max(vectors, 1), far))
         return cls(math.ceil(math.log(1 - recall, 1 - near**projections)), projections, width)
 
+    def in_parts(self, size: int) -> list[HashTables]:
+        """As many tables in all, in independent sets of at most `size`."""
+        starts = range(0, self.tables, size)
+        return [replace(self, tables=min(size, self.tables - start), seed=self.seed + start) for start in starts]
+
     def buckets(self, vectors: pa.Array) -> list[np.ndarray]:
         rows = vectors.to_numpy(zero_copy_only=False)
         lengths = np.array([len(row) for row in rows])
@@ -94,9 +102,8 @@ def _classes(rows: DataFrame, threshold: float, recall: float, block_vectors: in
     merged = [F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first")]
     distinct = numbered(rows.groupBy("key").agg(*merged))
     tables = HashTables.sized_for(distinct.count(), threshold, recall)
-    buckets = over_slices(rows.sparkSession, tables.buckets, "array<long>")(F.col("embedding"))
-    members = neighbourhoods(materialize(distinct.select("node", F.explode(buckets).alias("bucket"))))
-    pivots = members.groupBy("node").agg(F.collect_list("pivot").alias("pivots"))
+    members = reduce(DataFrame.union, [_members(distinct, part) for part in tables.in_parts(_TABLES_AT_ONCE)])
+    pivots = members.groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
     candidates = materialize(_in_cliques(distinct.join(pivots, "node"), distinct, threshold))
 
     members = candidates.select("node", "group", F.explode("pivots").alias("pivot"), F.lit(1).alias("load"))
@@ -112,6 +119,13 @@ def _classes(rows: DataFrame, threshold: float, recall: float, block_vectors: in
     return nodes.select("key", (F.col("clique") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id")
 
 
+@stored
+def _members(distinct: DataFrame, tables: HashTables) -> DataFrame:
+    """Each `node` with the `pivot` of every bucket that it shares in these tables."""
+    buckets = over_slices(distinct.sparkSession, tables.buckets, "array<long>")(F.col("embedding"))
+    return neighbourhoods(materialize(distinct.select("node", F.explode(buckets).alias("bucket"))))
+
+
 def _in_cliques(candidates: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
     """Put a vector in the `group` of its lowest pivot if it lies within half the threshold's angle of it.
 
@@ -169,7 +183,7 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @lru_cache(maxsize=4)
 def _hash_functions(tables: HashTables, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Directions and offsets, in units of the width, and the numbers that mix a table's cells into a bucket."""
-    random, count = np.random.default_rng(length), tables.projections * tables.tables
+    random, count = np.random.default_rng([length, tables.seed]), tables.projections * tables.tables
     mixers = random.integers(-(2**63), 2**63, (tables.projections + 1, tables.tables))
     return random.standard_normal((length, count)) / tables.width, random.random(count), mixers
 

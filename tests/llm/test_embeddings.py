@@ -61,6 +61,10 @@ def test_pairs_right_at_the_threshold_share_a_bucket_and_unrelated_ones_do_not(t
     random, tables = np.random.default_rng(2), HashTables.sized_for(table_size, 0.95, 0.999)
     first, orthogonal = np.linalg.qr(random.standard_normal((1000, 64, 2)))[0].transpose(2, 0, 1)
     near = 0.95 * first + math.sqrt(1 - 0.95**2) * orthogonal
-    own, of_near, of_far = (np.array(tables.buckets(pa.array(list(side)))) for side in (first, near, orthogonal))
+    own, of_near, of_far = (
+        np.hstack([part.buckets(pa.array(list(side))) for part in tables.in_parts(25)])
+        for side in (first, near, orthogonal)
+    )
+    assert len(set(own[0])) == tables.tables
     assert (own == of_near).any(axis=1).mean() > 0.99
     assert (own == of_far).any(axis=1).mean() < 0.01
