@@ -23,6 +23,8 @@ from tallyloom.operators.groups import with_group_totals
 from tallyloom.storage import materialize
 
 _VECTORS_AT_ONCE = 256
+_ROWS_PER_STRIP = 128
+_NO_GROUP = np.iinfo(np.int64).max
 # How many orthogonal vectors a vector may expect to find in its bucket of one table.
 _CHANCE_MATES = 0.05
 _ROUNDING_MARGIN = 1e-9
@@ -147,19 +149,21 @@ def _cosines(pairs: pa.StructArray) -> list[float]:
 def _links_in_tile(threshold: float, tile: Group) -> tuple[np.ndarray, ...]:
     """For each node with links to other groups: how many rows these reach, its group and the lowest connected."""
     matrix, norms = _scaled(tile["embedding"])
-    linked = np.triu(matrix @ matrix.T / np.outer(norms, norms) >= threshold, 1)
+    # Only the flags are held for the whole tile. All wider values exist for one strip of rows at a time.
+    strips = [slice(start, start + _ROWS_PER_STRIP) for start in range(0, len(matrix), _ROWS_PER_STRIP)]
+    linked = np.triu(np.vstack([matrix[at] @ matrix.T / np.outer(norms[at], norms) >= threshold for at in strips]), 1)
     linked &= tile["group"][:, None] != tile["group"]
     if tile["low_block"][0] != tile["high_block"][0]:
         linked &= tile["block"][:, None] != tile["block"]
     if linked.any():
         _leave_to_lower_pivots(linked, tile["pivots"], tile["pivot"][0])
-    ends, others = np.nonzero(linked | linked.T)
+    linked = linked | linked.T
 
-    links = np.zeros(len(matrix), np.int64)
-    np.add.at(links, ends, tile["copies"][others])
-    lowest = tile["group"].copy()
-    while (lowest[others] < lowest[ends]).any():
-        np.minimum.at(lowest, ends, lowest[others])
+    links = np.concatenate([linked[at] @ tile["copies"] for at in strips])
+    before, lowest = None, tile["group"]
+    while not np.array_equal(before, lowest):
+        before = lowest
+        lowest = np.minimum(before, np.concatenate([np.where(linked[at], before, _NO_GROUP).min(1) for at in strips]))
     return tuple(column[links > 0] for column in (tile["node"], links, tile["group"], lowest))
 
 
