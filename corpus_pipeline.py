@@ -7,6 +7,8 @@ and repeated rows are treated as each stage's operator says, and an empty table
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +32,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that many sources share. One that had nothing else goes."""
-
-    def stripped(rows: DataFrame) -> DataFrame:
-        return remove_boilerplate_lines(rows).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    """The documents without lines that many sources share.
 
+    One that has no other lines is a copy. It stays whole, so that the next stage keeps one rather than none.
+    """
+    stripped = partial(remove_boilerplate_lines, spare_copies=True)
     return _recounted(in_isolation(docs, stripped, "doc_id", "text", "source"))
 
 

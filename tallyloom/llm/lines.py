@@ -21,12 +21,18 @@ _TRUSTED_ERRORS = 6
 
 
 def remove_boilerplate_lines(
-    docs: DataFrame, *, site: Column | str = "source", min_sites: int = 10, sketch_bits: int = 12
+    docs: DataFrame,
+    *,
+    site: Column | str = "source",
+    min_sites: int = 10,
+    sketch_bits: int = 12,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Take out of each `text` the lines that stand on at least `min_sites` sites; add `n_lines` and `n_removed`.
 
     Lines end at a line feed and compare without the ASCII white space around them. Every occurrence goes.
-    Blank lines stay, and a document that loses all its lines keeps an empty text.
+    Blank lines stay, and a document that loses all its lines keeps an empty text. That is also the fate of
+    every copy of a widely copied document, so `spare_copies` leaves a text whole if it has no other lines.
 
     A null text stays null and has no lines. Documents without a site count as one site together. Ids play
     no part, and repeated rows add no sites.
@@ -34,9 +40,12 @@ def remove_boilerplate_lines(
     positions = _boilerplate_positions(docs, site, min_sites, sketch_bits)
     name = spare_name(docs)
     marked = with_lookup(docs, row_key(), positions, lambda found: {name: found["positions"]})
-    removed = F.col(name)
 
     def columns(lines: Column) -> dict[str, Column]:
+        removed = F.col(name)
+        if spare_copies:
+            worded = F.filter(lines, lambda line: _trimmed(line) != "")
+            removed = F.when(F.array_size(removed) < F.array_size(worded), removed)
         left = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
         return {
             "text": F.coalesce(F.array_join(F.transform(left, lambda at: lines[at]), "\n"), "text"),
@@ -66,8 +75,12 @@ def _boilerplate_positions(docs: DataFrame, site: Column | str, min_sites: int,
     """For the `key` of each document with boilerplate, the `positions` of these lines."""
     texts = docs.select(row_key().alias("key"), F.xxhash64(site).alias("site"), "text")
     lines = texts.select("key", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where("line <> ''")
+    trimmed = lines.withColumn("line", _trimmed(F.col("line"))).where("line <> ''")
     occurrences = materialize(trimmed.withColumn("line", F.xxhash64("line")))
     boilerplate = materialize(widespread_lines(occurrences, min_sites, sketch_bits))
     removed = occurrences.join(boilerplate, "line", "left_semi")
     return removed.groupBy("key").agg(F.collect_set("position").alias("positions"))
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_BLANKS))
