@@ -153,7 +153,8 @@ def _grouped(sets: DataFrame, docs: DataFrame, method: MinHash) -> DataFrame:
     """The `content` and `first` document of each set, with one `group` for all that links connect.
 
     The first sweep compares within blocks. That settles every neighbourhood of one block and joins the
-    bulk of a large one. The second compares those that remain outside the bulk with all other members.
+    bulk of a large one. The second compares those that remain outside the bulk with all other members,
+    as far as both can still have a link.
     """
     load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD).alias("load")
     members = materialize(neighbourhoods(sets.select("node", load, F.explode("buckets").alias("bucket"))))
@@ -170,7 +171,24 @@ def _grouped(sets: DataFrame, docs: DataFrame, method: MinHash) -> DataFrame:
     crowded = materialize(members.where("blocks > 1").join(nodes.select("node", "group"), "node"))
     if crowded.isEmpty():
         return nodes
-    return merged_groups(nodes, links(contested_tiles(crowded, method.block_documents)))
+    linkable = linkable_sets(candidates.join(crowded.select("node", "group").distinct(), "node"), method)
+    contested = materialize(crowded.join(linkable, "node", "left_semi"))
+    return merged_groups(nodes, links(contested_tiles(contested, method.block_documents)))
+
+
+def linkable_sets(sets: DataFrame, method: MinHash) -> DataFrame:
+    """Each `node` that finds enough of its `shingles` outside its `group` to reach the threshold there.
+
+    Documents that merely share a passage crowd the same buckets. This count, which is linear in their
+    size and loses no link, saves comparing each of them with all the others.
+    """
+    unpack = over_values(sets.sparkSession, partial(np.frombuffer, dtype=np.int64), "array<long>")
+    sized = sets.withColumn("size", (F.length("shingles") / 8).cast("long"))
+    entries = materialize(sized.select("node", "group", "size", F.explode(unpack(F.col("shingles"))).alias("shingle")))
+    spread = entries.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("shared"))
+    shared = entries.join(materialize(spread.where("shared")), "shingle", "left_semi").groupBy("node", "size").count()
+    least, of = method.exact_threshold.as_integer_ratio()
+    return shared.where(of * F.col("count") >= least * F.col("size")).select("node")
 
 
 def _with_shingles(sets: DataFrame, docs: DataFrame, method: MinHash) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyloom.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
+from tallyloom.llm.minhash import MinHash, drop_near_duplicates, linkable_sets, near_duplicate_classes
 from tests.llm.support import (
     ascii_lower,
     assert_extras_survive,
@@ -90,3 +90,13 @@ def test_estimates_are_corrected_for_chance_agreement(bits, changes):
 def test_bands_must_fit_into_the_signature():
     with pytest.raises(ValueError):
         MinHash(minima=64)
+
+
+def test_only_sets_that_can_reach_the_threshold_in_another_group_stay_linkable(spark):
+    method, passage = MinHash(shingle_words=1), "p1 p2 p3 p4 p5 p6 p7 p8"
+    # With two words of its own a set is exactly at the threshold. Those that its group shares do not help it.
+    own_words = {(1, 1): "", (2, 2): "a b", (3, 3): "c d e", (4, 4): "f g h", (5, 4): "f g h i"}
+    own_words |= {(6, 6): "j k l", (7, 7): "j k l m"}
+    rows = [(*ids, method.shingles(f"{passage} {own}".encode()).tobytes()) for ids, own in own_words.items()]
+    found = linkable_sets(spark.createDataFrame(rows, "node long, group long, shingles binary"), method)
+    assert sorted(row.node for row in found.collect()) == [1, 2, 6, 7]
