@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.frames import digest, stored, with_lookup
-from tallyloom.llm.kernels import Group, over_groups, over_slices
+from tallyloom.llm.kernels import Group, over_groups, over_slices, over_values
 from tallyloom.llm.neighbourhoods import TILE, contested_tiles, merged_groups, neighbourhoods, numbered
 from tallyloom.operators.groups import with_group_totals
 from tallyloom.storage import materialize
@@ -28,6 +28,8 @@ _NO_GROUP = np.iinfo(np.int64).max
 # How many orthogonal vectors a vector may expect to find in its bucket of one table.
 _CHANCE_MATES = 0.05
 _ROUNDING_MARGIN = 1e-9
+# About so many vectors of a cluster are averaged to find its centre.
+_CENTRE_SAMPLE = 64
 # The number of tables grows with the vectors, and their keys soon outweigh these. So many are on disk at a time.
 _TABLES_AT_ONCE = 25
 
@@ -106,16 +108,18 @@ def _classes(rows: DataFrame, threshold: float, recall: float, block_vectors: in
     tables = HashTables.sized_for(distinct.count(), threshold, recall)
     members = reduce(DataFrame.union, [_members(distinct, part) for part in tables.in_parts(_TABLES_AT_ONCE)])
     pivots = members.groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
-    candidates = materialize(_in_cliques(distinct.join(pivots, "node"), distinct, threshold))
+    candidates = materialize(distinct.select("node", "embedding", "copies").join(pivots, "node"))
+    settled = materialize(cliques(candidates.withColumn("home", F.array_min("pivots")), threshold))
 
-    members = candidates.select("node", "group", F.explode("pivots").alias("pivot"), F.lit(1).alias("load"))
-    tiles = contested_tiles(members, block_vectors).join(candidates.drop("group"), "node")
+    group, pivot = F.coalesce("group", "node").alias("group"), F.explode("pivots").alias("pivot")
+    members = candidates.join(settled, "node", "left").select("node", group, pivot, F.lit(1).alias("load"))
+    tiles = contested_tiles(members, block_vectors).join(candidates, "node")
     found = over_groups(tiles, TILE, partial(_links_in_tile, threshold), "node long, links long, a long, b long")
     found = materialize(found)
 
-    nodes = distinct.join(candidates.select("node", "group"), "node", "left")
+    nodes = distinct.join(settled, "node", "left")
     nodes = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    nodes = materialize(nodes.select("key", "first", "copies", "links", F.coalesce("group", "node").alias("group")))
+    nodes = materialize(nodes.select("key", "first", "copies", "links", group))
     nodes = with_group_totals(nodes, "group", F.sum("copies").alias("clique"))
     nodes = with_group_totals(merged_groups(nodes, found), "group", F.min("first").alias("component_id"))
     return nodes.select("key", (F.col("clique") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id")
@@ -128,17 +132,27 @@ def _members(distinct: DataFrame, tables: HashTables) -> DataFrame:
     return neighbourhoods(materialize(distinct.select("node", F.explode(buckets).alias("bucket"))))
 
 
-def _in_cliques(candidates: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
-    """Put a vector in the `group` of its lowest pivot if it lies within half the threshold's angle of it.
+def cliques(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each `node` that lies within half the threshold's angle of the centre of its crowded `home`.
 
-    By the triangle inequality all members of such a group are linked with each other.
+    By the triangle inequality all such nodes of one home are linked. They get one `group`, which is negative
+    so as to be no node's number. That holds for any centre, so the mean of a sample will do.
     """
-    centres = distinct.select(F.col("node").alias("lowest"), F.col("embedding").alias("centre"))
-    cosine = over_slices(candidates.sparkSession, _cosines, "double")(F.struct("embedding", "centre"))
+    homes = materialize(vectors.groupBy("home").count().where(F.col("count") >= _CENTRE_SAMPLE))
+    sample = vectors.join(homes, "home").where(F.pmod(F.xxhash64("node"), "count") < _CENTRE_SAMPLE)
+    centre = over_values(vectors.sparkSession, _centre, "array<double>")(F.col("sample")).alias("centre")
+    centres = sample.groupBy("home").agg(F.collect_list("embedding").alias("sample")).select("home", centre)
+
+    cosine = over_slices(vectors.sparkSession, _cosines, "double")(F.struct("embedding", "centre"))
     close = cosine >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    group = F.when(close, F.col("lowest")).otherwise(F.col("node")).alias("group")
-    paired = candidates.withColumn("lowest", F.array_min("pivots")).join(centres, "lowest")
-    return paired.select("node", "embedding", "copies", "pivots", group)
+    return vectors.join(materialize(centres), "home").where(close).select("node", (-1 - F.col("home")).alias("group"))
+
+
+def _centre(vectors: list[list[float]]) -> np.ndarray:
+    """The vectors' mean direction or, if they cancel out, that of the first."""
+    matrix, norms = _scaled(vectors)
+    total = (1 / norms) @ matrix
+    return total if total.any() else matrix[0]
 
 
 def _cosines(pairs: pa.StructArray) -> list[float]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.embeddings import HashTables, near_duplicate_vectors
+from tallyloom.llm.embeddings import HashTables, cliques, near_duplicate_vectors
 from tests.llm.support import bag, smallest_reachable
 
 
@@ -56,6 +56,18 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, side_by_side, block_v
     side_by_side(check)
 
 
+def test_a_cluster_is_a_clique_even_if_no_member_is_close_to_the_others(spark):
+    # Members have a cosine of 0.98 with each other and of 0.99 with their centre. Half the angle is at 0.987.
+    axes = np.eye(101)
+    cluster = [axes[0] + axis / 7 for axis in axes[1:]]
+    opposed = [sign * axes[1] for sign in (1, -1) * 32]
+    rows = [(0, vector) for vector in (axes[5], *cluster)] + [(1, vector) for vector in opposed]
+    numbered = [(node, home, vector.tolist()) for node, (home, vector) in enumerate(rows)]
+    found = cliques(spark.createDataFrame(numbered, "node long, home long, embedding array<double>"), 0.95).collect()
+    assert sorted(row.node for row in found if row.group == -1) == list(range(1, 101))
+    assert {row.node for row in found if row.group == -2} in (set(range(101, 165, 2)), set(range(102, 165, 2)))
+
+
 @pytest.mark.parametrize("table_size", [1000, 10**9])
 def test_pairs_right_at_the_threshold_share_a_bucket_and_unrelated_ones_do_not(table_size):
     random, tables = np.random.default_rng(2), HashTables.sized_for(table_size, 0.95, 0.999)
