@@ -24,6 +24,8 @@ def vectors() -> list:
     cluster = [centre + random.standard_normal(16) * spread for spread in np.linspace(0.002, 0.09, 80)]
     arc = [-math.cos(angle) * centre + math.sin(angle) * across for angle in np.arange(0, 1.5, 0.25)]
     usable = [*cluster, *arc, *[cluster[5]] * 4, 1e200 * arc[2], 1e-200 * arc[2], *random.standard_normal((60, 16))]
+    # A crowd that has members on both sides of the edge of its clique.
+    usable += [across + random.standard_normal(16) * 0.04 for _ in range(120)]
     # The cosine of the first two is exactly 0.95.
     short = [[1, 0, 0, 0, 0], [19, 5, 3, 2, 1], [1, 0, 0]]
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, None], [1, math.nan], [1, math.nan], [math.inf, 1], None]

@@ -46,6 +46,7 @@ def corpus() -> list:
         *(edited(base, seed, 1 + seed % 7) for seed in range(70)),
         *chain,
         *[prose(3, 40)] * 5,
+        *(f"{prose(4, 100)} {prose(40 + own, own)}" for own in range(5, 45)),
         # 40 of 50 shingles is right at the threshold, and 50 of 63 just below it.
         *(counted(43), counted(53), counted(66)),
         *("Two Words", "two\tWORDS\n", "École", "école", prose(909, 90)),

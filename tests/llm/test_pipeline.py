@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     rows = [(number, f"{text}\nHome | News\n{footer}", f"site{number}") for number, text in clean.items()]
     reprints = dict.fromkeys(range(30, 42), reprint)
     rows += [(number, text, f"site{number - 30}") for number, text in reprints.items()]
-    rows += [(20, "BUY!! " * 30, "site0"), (23, edited(story, 1, 1), "site2"), (22, story, "site3")]
+    rows += [(20, "BUY!! " * 30, "site0"), (21, footer, "site1")]
+    rows += [(23, edited(story, 1, 1), "site2"), (22, story, "site3")]
 
     docs, texts = corpus(spark, rows), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -32,9 +33,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         assert all(row.n_chars == len(row.text) for row in result)
         texts.append(sorted((row.doc_id, row.text) for row in result))
     cleaned, stripped, distinct, mixed = texts
-    assert dict(cleaned).keys() == {*clean, *reprints, 22, 23} and dict(cleaned)[0] == f"{clean[0]}\n{footer}"
-    assert dict(stripped) == clean | reprints | {22: story, 23: edited(story, 1, 1)}
-    assert dict(distinct) == clean | {22: story, 30: reprint}
+    assert dict(cleaned).keys() == {*clean, *reprints, 21, 22, 23} and dict(cleaned)[0] == f"{clean[0]}\n{footer}"
+    assert dict(stripped) == clean | reprints | {21: footer, 22: story, 23: edited(story, 1, 1)}
+    assert dict(distinct) == clean | {21: footer, 22: story, 30: reprint}
     assert set(mixed) < set(distinct) and len(set(mixed)) < len(mixed)
 
     encoded = decode_pieces(corpus_pipeline.STAGES[-1][1](spark, docs, "")).collect()
