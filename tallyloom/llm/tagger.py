@@ -23,6 +23,19 @@ _TOKEN = re.compile(rf"\w+(?:(?:[-.@/+']|::?)\w+)*|[^\s.]|{_AFTER_NO_TITLE}\.")
 _RUN = re.compile(r"(.)\1+")
 _CHARACTERS_AT_ONCE = 1 << 21
 
+# Words that stand in or near personal data. Each class is one feature, so its words share what is learned.
+_WORD_CLASSES = {
+    "account": "account iban konto compte cuenta",
+    "birth": "birth birthday born dob geboren geburtsdatum naissance née nacimiento nació",
+    "card": "amex card mastercard visa kreditkarte carte tarjeta",
+    "id": "passport ssn ausweis passeport pasaporte",
+    "month": "january february march april june july august september october november december",
+    "phone": "call fax mobile phone telephone telefon téléphone teléfono",
+    "street": "avenue boulevard court drive lane road street avenida calle",
+    "title": "dr mr mrs ms frau herr madame monsieur señor señora",
+}
+_CLASS_OF = {word: f"class={name}" for name, words in _WORD_CLASSES.items() for word in words.split()}
+
 
 class Span(NamedTuple):
     """The code points from `start` to before `end`."""
@@ -44,7 +57,7 @@ class Tagger:
         tokens, kinds = [token for line in lines for token, _ in line], [kind for line in lines for _, kind in line]
         self.kinds = sorted({"", *kinds})
         self._cues = _cue_words(lines)
-        names = {feature for token in tokens for feature in shape_features(token)}
+        names = {feature for token in tokens for feature in shape_features(token)} | {*_CLASS_OF.values()}
         self._columns = {name: at for at, name in enumerate(["beyond", *sorted(names), *map(_cue, self._cues)])}
         labels = np.array([self.kinds.index(kind) for kind in kinds], np.intp)
         encoded = self._encode([" ".join(token for token, _ in line) for line in lines])
@@ -80,7 +93,7 @@ class Tagger:
         features = np.zeros((len(rows) + 1, len(self._columns)), np.float32)
         features[0, 0] = 1
         for token, row in rows.items():
-            names = [*shape_features(token), _cue(token.lower())]
+            names = [*shape_features(token), _cue(token.lower()), _CLASS_OF.get(token.lower())]
             features[row, [self._columns[name] for name in names if name in self._columns]] = 1
 
         types = pa.array([[rows[token] for token in tokens] for tokens in parts], pa.list_(pa.int32()))
@@ -119,8 +132,8 @@ def shape_features(token: str) -> list[str]:
 def _cue_words(lines: Sequence[Sequence[tuple[str, str]]]) -> list[str]:
     """The words that the model knows by sight: those that in several lines, and as a rule, announce a name or number.
 
-    Any other word counts by its shape alone, which carries over to other languages. Words within spans are
-    never cues, so the model holds no personal data.
+    So are the `_WORD_CLASSES`. Any other word counts by its shape alone, which carries over to other languages.
+    No cue is learned from within a span, so the model holds no personal data.
     """
     anywhere, announcing = Counter(), Counter()
     for line in lines:
@@ -129,7 +142,7 @@ def _cue_words(lines: Sequence[Sequence[tuple[str, str]]]) -> list[str]:
         anywhere.update({word for _, word in words})
         announcing.update({word for at, word in words if any(notable[at + 1 : at + 1 - min(CONTEXT)])})
     learned = (word for word, count in announcing.items() if count > 1 and 2 * count > anywhere[word])
-    return sorted({*learned, *map(str.lower, _TITLES)})
+    return sorted({*learned, *_CLASS_OF})
 
 
 def _cue(word: str) -> str:

@@ -12,6 +12,7 @@ import pytest
 
 from tallyloom.llm.crf import CONTEXT, Chains, Crf
 from tallyloom.llm.pii import SPANS, builtin_examples, find_personal_data, parse_markup, train_tagger
+from tallyloom.llm.tagger import Span, Tagger
 from tests.llm.support import assert_extras_survive, documents, odd_documents, prose
 
 HELD_OUT = [
@@ -84,6 +85,18 @@ def test_accuracy_on_held_out_lines(tagger):
     assert len(found & expected) >= 0.9 * max(len(expected), len(found)), found ^ expected
 
 
+def test_accuracy_on_each_fifth_of_the_examples_after_learning_from_the_rest(spark):
+    rows = builtin_examples(spark).collect()
+    examples = [(row.text, [Span(**span.asDict()) for span in row.spans]) for row in rows]
+    expected, found = {(text, span) for text, spans in examples for span in spans}, set()
+    for fold in range(5):
+        tagger = Tagger(example for place, example in enumerate(examples) if place % 5 != fold)
+        texts = [text for text, _ in examples[fold::5]]
+        found |= {(text, span) for text, spans in zip(texts, tagger.tag(texts)) for span in spans}
+    precision, recall = len(found & expected) / len(found), len(found & expected) / len(expected)
+    assert min(precision, recall) >= 0.7
+
+
 def test_sample_documents_get_spans_only_where_they_hold_such_data(tagger, data_dir):
     texts = pq.read_table(data_dir / "sf0.1" / "documents.parquet")["text"].to_pylist()
     for text, spans in zip(texts, tagger.tag(texts)):
