@@ -2,7 +2,7 @@
 
 A best seller's pairs grow with the square of its orders, but their totals need only linear work:
 what lies within the band of an order is a running sum up to the band's end minus a running sum up
-to just before its start. Orders of one instant are merged before the shuffle, and each window
+to just before its start. Orders of one instant are merged first, and each window
 covers one sock during one short slot, so no task holds a best seller's whole history.
 """
 
@@ -27,6 +27,10 @@ from tallyloom.schemas import LANES, OTHER_LANE, PURCHASE, SALE
 
 MIN_SLOT_SECONDS = 60
 
+# Slots are counted in a fixed number of buckets. One that is so many orders above twice the mean is crowded.
+CROWD_ORDERS = 100_000
+_BUCKETS = 4096
+
 
 def order_ledger(
     orders: DataFrame,
@@ -35,6 +39,7 @@ def order_ledger(
     *,
     on: Sequence[str] = ("sock_id",),
     period_seconds: int = SECONDS_PER_HOUR,
+    stored: bool = False,
 ) -> DataFrame:
     """Entries that add up to the books, for any grouping by `on`, `by` and `window_start`.
 
@@ -45,6 +50,9 @@ def order_ledger(
     Additive columns: `n_sales`, `units_sold`, `revenue`, `n_purchases`, `units_bought`, `expenses`,
     `n_pairs`, `sales_value`, `purchase_value`, `profit`, and `gain_ceiling`, which is at least the
     sum of the pairs' positive profits. `last_pair` sorts like the entry's last pair does.
+
+    `stored` says that the orders are cheap to read twice. They are then counted first and, unless a slot
+    is crowded, shuffled once instead of twice. The entries are the same.
     """
     band, period = micros(band_seconds), micros(period_seconds)
     # Slots divide the period and purchases stay in theirs, so all pairs of an entry share a period.
@@ -53,7 +61,7 @@ def order_ledger(
     timeline = Window.partitionBy("_slot", *on).orderBy(at)
     up_to_band_end = timeline.rangeBetween(Window.unboundedPreceding, band)
 
-    visits = _spread(_per_instant(orders, [*on, *by]), F.when(is_sale, band).otherwise(0), width).withColumns(
+    visits = _instants_by_slot(orders, on, by, F.when(is_sale, band).otherwise(0), width, stored).withColumns(
         {
             "_partners": _sum_in_band(F.when(is_purchase, F.col("n_orders")), timeline, band),
             "_partner_amount": _sum_in_band(F.when(is_purchase, F.col("amount")), timeline, band),
@@ -100,9 +108,11 @@ def pair_ledger(
     *,
     on: Sequence[str] = ("sock_id",),
     period_seconds: int = SECONDS_PER_HOUR,
+    stored: bool = False,
 ) -> DataFrame:
     """The entries of `order_ledger` that stand for at least one pair."""
-    return order_ledger(orders, by, band_seconds, on=on, period_seconds=period_seconds).where(F.col("n_pairs") > 0)
+    ledger = order_ledger(orders, by, band_seconds, on=on, period_seconds=period_seconds, stored=stored)
+    return ledger.where(F.col("n_pairs") > 0)
 
 
 def partner_totals(orders: DataFrame, bands_seconds: Sequence[int], lanes: Sequence[str] = LANES) -> DataFrame:
@@ -142,6 +152,27 @@ def partner_totals(orders: DataFrame, bands_seconds: Sequence[int], lanes: Seque
     )
 
 
+def _instants_by_slot(
+    orders: DataFrame, on: Sequence[str], by: Sequence[str], reach: Column, width: int, stored: bool
+) -> DataFrame:
+    """The orders of each instant, merged, in every slot that lies within their `reach`.
+
+    Merging them on the way to their slots takes a shuffle of its own, which only pays if a slot is crowded.
+    """
+    visits = _spread(orders.withColumn("_at", epoch_micros(F.col("ts"))), reach, width).drop("_at")
+    # Further keys may be constants. Spark drops those from a grouping, and would then shuffle again.
+    place = ["_slot", *on[:1]]
+    if stored and not _is_crowded(visits, place):
+        return _per_instant(visits.repartition(*place), ["_slot", *on, *by])
+    return _spread(_per_instant(orders, [*on, *by]), reach, width)
+
+
+def _is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether one value of the `keys` may have too many of the rows for a single task."""
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))).count()
+    return bool(buckets.agg(F.max("count") > 2 * F.sum("count") / _BUCKETS + CROWD_ORDERS).first()[0])
+
+
 def _per_instant(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     # What an order adds to the profit of each of its pairs.
     effect = F.when(F.col("lane") == SALE, F.col("amount")).otherwise(-F.col("amount"))

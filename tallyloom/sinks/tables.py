@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from tallyloom.functions.money import sums
 from tallyloom.functions.times import SECONDS_PER_HOUR, day_number, duration, epoch_micros, micros, slot_start
 from tallyloom.operators.latest import latest_per_key
-from tallyloom.storage import SharedPath, materialize, no_rows, scratch_folder, scratch_scope
+from tallyloom.storage import SharedPath, materialize, no_rows, scratch_folder, scratch_scope, table_codec
 
 # Against small files, every 16 batches are merged into one folder, every 16 of those again, and so
 # on. Readers get as many batches' time to finish with a folder that was merged or replaced.
@@ -35,6 +35,9 @@ _INSTANT = "_instant"
 _ROWS_PER_PAGE = 500
 _MAX_RANGES = 64
 
+# Rows are brought together by day against small files. Files of so many rows on average are not small.
+_ROWS_PER_FILE = 10_000
+
 # A table that is looked up by key is sorted by this hash instead. A lookup collects one range per leading bits.
 _HASH = "_hash"
 _LEADING_BITS = 12
@@ -87,15 +90,23 @@ class BatchTable:
         return batch_id == last
 
     def append(
-        self, batch_id: int, rows: DataFrame, note: dict | None = None, condense: Condenser | None = None
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        note: dict | None = None,
+        condense: Condenser | None = None,
+        *,
+        stored: bool = False,
     ) -> None:
         """Add a batch, unless it is there already. `note` is stored with it in the same step.
 
         `condense` may drop or combine rows whenever earlier batches are merged; it is also told the first of these.
+        `stored` says that the rows are cheap to read twice. They are then shuffled by day only if their files
+        would be small otherwise.
         """
         if not self.has(batch_id):
             self._merge_before(batch_id, condense)
-            self._commit(batch_id, batch_id, rows, note)
+            self._commit(batch_id, batch_id, rows, note, stored)
 
     def replace(self, batch_id: int, rows: DataFrame, note: dict | None = None) -> None:
         """Make `rows` the whole table as of this batch, unless the batch is there already."""
@@ -131,20 +142,22 @@ class BatchTable:
         folders = self.folders(before)
         return _manifest(self.spark, folders[0])["note"] if folders else {}
 
-    def _commit(self, first: int, last: int, rows: DataFrame, note: dict | None) -> None:
+    def _commit(self, first: int, last: int, rows: DataFrame, note: dict | None, stored: bool = False) -> None:
         commit = _Commit(first, last, f"{first:010d}-{last:010d}-{uuid.uuid4().hex}")
         rows = rows.select(*map(_conformed, self.schema))
         if self._day_of:
             moment = F.col(self._day_of).cast("timestamp_ntz")
-            dated = rows.withColumns({"day": day_number(moment), _INSTANT: epoch_micros(moment)})
-            writer = dated.hint("rebalance", "day").sortWithinPartitions("day", _INSTANT).write.partitionBy("day")
-            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+            dated = rows.withColumn("day", day_number(moment))
+            if not (stored and _fills_day_files(dated)):
+                dated = dated.hint("rebalance", "day")
+            writer = dated.withColumn(_INSTANT, epoch_micros(moment)).sortWithinPartitions("day", _INSTANT).write
+            writer = writer.partitionBy("day").option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         elif self._hash_of:
             writer = rows.withColumn(_HASH, self._hash()).sortWithinPartitions(_HASH).write
             writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         else:
             writer = rows.write
-        writer.parquet(f"{self.path}/{commit.folder}")
+        writer.parquet(f"{self.path}/{commit.folder}", compression=table_codec(rows.sparkSession))
         manifest = {"schema": self.schema.jsonValue(), "note": note or {}}
         self._at(f"{commit.folder}/{_MANIFEST}").write_text(json.dumps(manifest))
         self._at(f"_commits/{commit.folder}").write_text("")
@@ -336,6 +349,12 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
     return latest_per_key(rows, note["keys"], note["order"]).where("NOT deleted").drop("batch_id", "deleted")
 
 
+def _fills_day_files(rows: DataFrame) -> bool:
+    """Whether the files are large enough if each task writes one for each `day` among its own rows."""
+    files = rows.select(F.spark_partition_id().alias("task"), "day").groupBy("task", "day").count()
+    return bool(files.agg(F.avg("count") >= _ROWS_PER_FILE).first()[0])
+
+
 def _time_ranges(rows: DataFrame, ts: str, margin: int) -> list[tuple[int, int]]:
     """For each hour that has rows, in order, the microseconds from a margin before its first to one after its last."""
     at = epoch_micros(F.col(ts).cast("timestamp_ntz"))

@@ -65,6 +65,14 @@ class SharedPath:
         self._fs.deleteOnExit(self._path)
 
 
+def table_codec(spark: SparkSession) -> str:
+    """The compression of the tables that jobs keep: the one that the session names, or else Zstandard.
+
+    Published messages repeat their wording, which Spark's default makes little of.
+    """
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 

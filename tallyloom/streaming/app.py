@@ -35,7 +35,8 @@ def order_flow_app(spark: SparkSession, inputs: InputsLike, settings: StreamSett
 
         pairs, profit = PairProfits(job), TotalProfit(job)
         updates = [result.update for result in (pairs, profit, Leader(job, BEST_TYPE), Leader(job, BEST_SUPPLIER))]
-        follow_arrivals(job, "pair_results", both_lanes, updates, ["supplier_id", "supplier_name", "sock_type"])
+        labels, contestants = ["supplier_id", "supplier_name", "sock_type"], ["supplier_id", "sock_type"]
+        follow_arrivals(job, "pair_results", both_lanes, updates, labels, totals_by=contestants, stored=True)
         start_hourly_profit(job, both_lanes)
 
         amounts, totals = {}, {}

@@ -16,12 +16,14 @@ from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.functions.money import sums
 from tallyloom.functions.times import SECONDS_PER_DAY
 from tallyloom.operators.band_totals import pair_ledger
 from tallyloom.operators.pairing import PAIRING_COLUMNS, having_partner, meetings, pair_orders
 from tallyloom.operators.peaks import PERIOD_TOTALS
+from tallyloom.schemas import SALE
 from tallyloom.sinks import BatchTable
 from tallyloom.storage import materialize
 from tallyloom.streaming.runner import StreamJob
@@ -36,7 +38,7 @@ class Arrival:
     it is the first batch.
     """
 
-    def __init__(self, history: BatchTable, batch_id: int, band_seconds: float):
+    def __init__(self, history: BatchTable, batch_id: int, band_seconds: float, totals_by: Sequence[str] = ()):
         self.batch_id = batch_id
         self.band_seconds = band_seconds
         self.new = history.read_batch(batch_id)
@@ -45,6 +47,7 @@ class Arrival:
             nearby = history.read_near(self.new, band_seconds, before=batch_id)
             self.earlier = materialize(having_partner(nearby, self.new, band_seconds))
         self._history = history
+        self._totals_by = totals_by
         self._daily_totals: DataFrame | None = None
         self._lock = Lock()
 
@@ -52,12 +55,13 @@ class Arrival:
         return pair_orders(meetings(self.new, self.earlier), self.band_seconds, _MATCH)
 
     def daily_totals(self) -> DataFrame:
-        """Totals of those pairs per day and labels of the sale, computed once and without listing them."""
+        """Totals of those pairs per day and `totals_by` of the sale, computed once and without listing them."""
         with self._lock:
             if self._daily_totals is None:
-                labels = [name for name in self.new.columns if name not in PAIRING_COLUMNS]
-                orders = meetings(self.new, self.earlier)
-                ledger = pair_ledger(orders, labels, self.band_seconds, on=_MATCH, period_seconds=SECONDS_PER_DAY)
+                orders, labels = meetings(self.new, self.earlier), self._totals_by
+                ledger = pair_ledger(
+                    orders, labels, self.band_seconds, on=_MATCH, period_seconds=SECONDS_PER_DAY, stored=True
+                )
                 self._daily_totals = materialize(ledger.groupBy("window_start", *labels).agg(*sums(*PERIOD_TOTALS)))
             return self._daily_totals
 
@@ -73,17 +77,22 @@ def follow_arrivals(
     orders: DataFrame,
     updates: Sequence[Callable[[Arrival], None]],
     labels: Sequence[str] = (),
+    *,
+    totals_by: Sequence[str] | None = None,
+    stored: bool = False,
 ) -> None:
-    """Record a stream of both lanes' orders, with their `labels`, and pass each batch to all `updates`.
+    """Record a stream of both lanes' orders and pass each batch to all `updates`, which run side by side.
 
-    The updates of one batch run side by side.
+    A pair goes by the `labels` of its sale, so only sales keep theirs. Daily totals are grouped by those
+    in `totals_by`, by default by all. `stored` says that a batch of the orders is cheap to read twice.
     """
-    kept = orders.select(*PAIRING_COLUMNS, *labels)
+    of_sales = [F.when(F.col("lane") == SALE, F.col(label)).alias(label) for label in labels]
+    kept = orders.select(*PAIRING_COLUMNS, *of_sales)
     history = BatchTable(job.spark, job.state_path(f"{name}_orders"), kept.schema.toNullable(), day_of="ts")
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch_id, batch)
-        arrival = Arrival(history, batch_id, job.settings.band_seconds)
+        history.append(batch_id, batch, stored=stored)
+        arrival = Arrival(history, batch_id, job.settings.band_seconds, labels if totals_by is None else totals_by)
         # The threads inherit the query's job group and the batch's scratch scope.
         inheriting = inheritable_thread_target(job.spark)
         with ThreadPoolExecutor() as pool:

@@ -92,6 +92,6 @@ def best_supplier_peak(spark: SparkSession, inputs: InputsLike, settings: Stream
 def _run(spark: SparkSession, inputs: InputsLike, settings: StreamSettings, contest: Contest) -> DataFrame:
     orders = read_orders(spark, inputs, stream=True)
     with StreamJob(spark, settings) as job:
-        leader = Leader(job, contest)
-        follow_arrivals(job, contest.name, orders, [leader.update], list(contest.labels))
+        leader, labels = Leader(job, contest), list(contest.labels)
+        follow_arrivals(job, contest.name, orders, [leader.update], labels, totals_by=labels[:1])
     return leader.table.read().drop("key")

@@ -16,7 +16,7 @@ from tallyloom.operators.pairing import BAND_SECONDS
 from tallyloom.sinks import BatchTable, KeyedTable, output_folder
 from tallyloom.sinks.topics import RESULT_TOPICS, send_result, topic_records
 from tallyloom.sources import DatabaseTable, KafkaCluster
-from tallyloom.storage import SharedPath, scratch_scope
+from tallyloom.storage import SharedPath, scratch_scope, table_codec
 
 # How long to wait on one query before looking whether another has failed.
 _WATCH_SECONDS = 1
@@ -124,7 +124,8 @@ class StreamJob:
     def append(self, name: str, rows: DataFrame) -> AppendedRows:
         """Write every row of a stream to the output `name`."""
         path = self.output_path(name)
-        self._start(name, rows.writeStream.format("parquet").option("path", path))
+        files = rows.writeStream.format("parquet").options(path=path, compression=table_codec(rows.sparkSession))
+        self._start(name, files)
         if kafka := self._kafka_for(name):
             writer = topic_records(name, rows).writeStream.format(kafka.connector).options(**kafka.connection())
             self._start(f"{name}_topic", writer)

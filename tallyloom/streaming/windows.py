@@ -65,7 +65,7 @@ def start_hourly_profit(job: StreamJob, orders: DataFrame) -> KeyedTable:
         new = cached(in_open_hours(batch, before.clocks, spans, reach_seconds=band, grace_seconds=grace))
         earlier = having_partner(matchable(before, waiting.read(before=batch_id)), new, band) if before.clocks else None
         hours = (
-            pair_ledger(meetings(new, earlier), band_seconds=band, on=["sock_id", "meeting", "hour"])
+            pair_ledger(meetings(new, earlier), band_seconds=band, on=["sock_id", "meeting", "hour"], stored=True)
             .where(F.col("window_start") == from_epoch_micros(F.col("hour")))
             .groupBy("hour")
             .agg(*sums("n_pairs", "profit"))
