@@ -2,6 +2,8 @@
 source with the columns of the Kafka connector keeps its topics in files."""
 
 import json
+import re
+from contextlib import closing
 from datetime import UTC, timedelta
 from pathlib import Path
 
@@ -24,7 +26,7 @@ from tallyloom.streaming.pairs import stream_pairs_without_grace
 from tallyloom.streaming.sales_table import sales_to_database
 from tallyloom.streaming.windows import hourly_revenue
 from tests.awkward import HOUR, catalog_message
-from tests.support import MONDAY, add_files, line, plan_of, rows_of, topic
+from tests.support import MONDAY, add_files, assert_same_rows, line, plan_of, rows_of, topic
 
 
 @pytest.fixture
@@ -49,6 +51,35 @@ def test_the_catalog_is_read_from_a_database_in_parallel(spark, data_dir, databa
     assert rows_of(poll) == rows_of(read_catalog(spark, files)) and plan_of(poll).count("JDBCRelation") == 1
 
 
+@pytest.mark.parametrize("written_as", ["{}", "(SELECT * FROM {} WHERE supplier_id >= 0) listed"])
+def test_a_poll_does_not_scan_the_suppliers_for_every_sock(spark, database, monkeypatch, written_as):
+    ids = range(500)
+    tables = {"suppliers": [(n, f"Mill {n}") for n in ids], "socks": [(n + 7, "crew", 2.5, n) for n in ids]}
+    for name, values in tables.items():
+        rows = spark.createDataFrame(values, INPUT_SCHEMAS[name])
+        upsert_into_database(DatabaseTable(database, name), rows, rows.columns[0])
+    read, statements = DatabaseTable.read, []
+
+    def recorded(table, *arguments):
+        statements.append(table.table)
+        return read(table, *arguments)
+
+    monkeypatch.setattr(DatabaseTable, "read", recorded)
+    catalog = Inputs(sources={name: DatabaseTable(database, written_as.format(name)) for name in tables})
+    assert_same_rows(rows_of(poll_catalog(spark, catalog)), [(n + 7, n, f"Mill {n}", "crew", 2.5) for n in ids])
+
+    (statement,) = statements
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database)) as connection:
+        sql = connection.createStatement()
+        sql.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        with closing(sql.executeQuery(f"SELECT * FROM {statement}")) as polled:
+            assert sum(iter(polled.next, False)) == len(ids)
+        statistics = sql.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+        statistics.next()
+        visited = sum(map(int, re.findall(r"Number of rows visited=(\d+)", statistics.getString(1))))
+    assert len(ids) <= visited <= 4 * len(ids)
+
+
 def test_a_text_too_long_for_the_database_is_set_aside(spark, tmp_path, database):
     table = DatabaseTable(database, "last_sales")
     inputs = add_files(tmp_path / "in", sale_topic=topic([(0, line(sock=1, name="x" * 40_000)), (0, line(sock=2))]))
