@@ -8,12 +8,31 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 _MULTIPLIERS = np.array([xxh3_64_intdigest(b"window", seed) | 1 for seed in range(64)], np.uint64)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def split_and_hash(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word between ASCII white space starts, and a 64-bit hash of it.
+
+    Words of up to 16 bytes are read as two integers, which on a long text is far cheaper than splitting it.
+    """
+    padded = np.frombuffer(b" " + text + b" " * 8, np.uint8)
+    blank = (padded == 32) | (padded >= 9) & (padded <= 13)
+    starts, ends = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
+    lengths, integers = ends - starts, np.ndarray(len(text), "<u8", padded, offset=1, strides=1)
+    longer, longest = np.flatnonzero(lengths > 8), np.flatnonzero(lengths > 16)
+
+    hashes = _mixed(integers[starts] & _FIRST_BYTES.take(lengths, mode="clip")) + lengths.astype(np.uint64)
+    rest = integers[starts[longer] + 8] & _FIRST_BYTES.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] = _mixed(hashes[longer]) + rest
+    hashes[longest] = word_hashes([text[start:end] for start, end in zip(starts[longest], ends[longest])])
+    return starts, _mixed(hashes)
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every run of `width` consecutive values. Its high bits are the well-mixed ones."""
     hashes = values.astype(np.uint64, copy=False)
@@ -29,6 +48,14 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values in place, so that different ones stay different."""
+    for multiplier in _MULTIPLIERS[-3:-1]:
+        values *= multiplier
+        values ^= values >> 32
+    return values
+
+
 def _doubling_steps(width: int) -> Iterator[int]:
     """The shifts by which windows of one value grow to `width`, each joined with a shifted copy."""
     covered = 1

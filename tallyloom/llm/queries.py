@@ -29,14 +29,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    `n_repeated_words` counts its words in repeated passages of 50 words or more, however few bytes those
+    have. `has_repeats` says whether it holds a repeat of either kind.
+    """
     size = F.length(text_bytes()).cast("long")
-    return remove_repeats(read_documents(spark, folder)).select(
+    words = F.aggregate("repeated_words", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return remove_repeats(read_documents(spark, folder), min_words=50).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
+        (F.size("removed") + F.size("repeated_words") > 0).alias("has_repeats"),
     )
 
 

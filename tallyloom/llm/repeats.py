@@ -7,6 +7,8 @@ a suffix array, in which repeated windows are neighbours with a long common pref
 
 A shard holds one copy of each piece, and none whose anchor it would have to itself. An anchor with more
 pieces than fit in a shard has them cut again by longer anchors, in the end by whole windows.
+
+The search works on *symbols* of a fixed size: the bytes of a text, or the 64-bit hashes of its words.
 """
 
 from __future__ import annotations
@@ -17,51 +19,79 @@ from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyloom.llm.frames import row_key, spare_name, stored, text_bytes, with_fields, with_lookup
-from tallyloom.llm.hashing import window_hashes, window_minima
-from tallyloom.llm.kernels import Group, over_groups, over_values
+from tallyloom.llm.hashing import split_and_hash, window_hashes, window_minima
+from tallyloom.llm.kernels import Group, over_groups, over_slices, over_values
 from tallyloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallyloom.storage import materialize
 
 _WINDOWS_AT_ONCE = 1 << 16
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 _PIECES = "array<struct<start int, windows int, run int, anchor long, piece binary>>"
+_RUNS = "array<struct<start long, end long>>"
+_BYTE, _WORD = np.dtype(np.uint8), np.dtype(np.uint64)
 
 
-def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, *, min_bytes: int = 400, min_words: int | None = None, shard_bytes: int = 1 << 19
+) -> DataFrame:
     """Add `removed`, the maximal runs of repeated bytes as `start` and `end`, and the `kept_bytes`.
 
     A byte of the UTF-8 text goes if it lies in a string of `min_bytes` that also starts anywhere else: in
     another document or the same, overlapping or not. All occurrences go, and strings never span
     documents. A run may end inside a character, which `make_valid_utf8` mends.
 
+    A passage of many short words can stay under `min_bytes`. With `min_words`, a second search adds
+    `repeated_words`: the maximal runs of words, counted from 0, that lie in a sequence of so many that
+    also starts anywhere else. Any ASCII white space parts words. These runs are reported, not removed.
+
     A null text is empty. Every row is a document, whatever its id, so repeated rows remove each other.
     """
     if not 0 < min_bytes <= 1 << 20:
         raise ValueError("min_bytes must be between 1 and 2**20")
-    texts = docs.select(row_key().alias("key"), text_bytes().alias("body"), F.lit(1).alias("copies"))
-    name, covered = spare_name(docs), _covered(texts, min_bytes, shard_bytes)
-    marked = with_lookup(docs, row_key(), covered, lambda found: {name: found["ranges"]})
-    cut = over_values(docs.sparkSession, _cut_out, "removed array<struct<start long, end long>>, kept_bytes binary")
+    if min_words is not None and not 0 < min_words <= 1 << 17:
+        raise ValueError("min_words must be between 1 and 2**17")
+    name, covered = spare_name(docs), _covered(docs, text_bytes(), _BYTE, min_bytes, shard_bytes)
+    if min_words:
+        covered = covered.join(_repeated_words(docs, min_words, shard_bytes), "key", "full")
+
+    def marks(found: Column) -> dict[str, Column]:
+        words = {"repeated_words": F.coalesce(found["words"], F.array())} if min_words else {}
+        return {name: found["ranges"], **words}
+
+    marked = with_lookup(docs, row_key(), covered, marks)
+    cut = over_values(docs.sparkSession, _cut_out, f"removed {_RUNS}, kept_bytes binary")
     return with_fields(marked, cut(F.struct(text_bytes().alias("body"), F.col(name).alias("ranges")))).drop(name)
 
 
+def _repeated_words(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    """For each `key` with repeated sequences of `width` words, the maximal runs of `words` that they cover."""
+    hashed = over_slices(docs.sparkSession, _hashed_words, "binary")
+    merged = over_values(docs.sparkSession, _merged, _RUNS)
+    covered = _covered(docs, hashed(text_bytes()), _WORD, width, shard_bytes)
+    return covered.select("key", merged(F.col("ranges")).alias("words"))
+
+
 @stored
-def _covered(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """For each `key` with repeats, the `ranges` of bytes that they cover."""
+def _covered(docs: DataFrame, body: Column, symbol: np.dtype, width: int, shard_bytes: int) -> DataFrame:
+    """For each `key` with repeats in its `body`, the `ranges` of symbols that they cover."""
+    texts = docs.select(row_key().alias("key"), body.alias("body"), F.lit(1).alias("copies"))
     anchor_lengths = sorted({max(width // 4, 1), width - width // 8, width})
-    windows = _repeated_windows(texts, width, anchor_lengths, shard_bytes)
+    windows = _repeated_windows(texts, symbol, width, anchor_lengths, shard_bytes)
     covered = F.struct("start", (F.col("start") + F.col("windows") + width - 1).alias("end"))
     return windows.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("ranges"))
 
 
-def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int], shard_bytes: int) -> DataFrame:
+def _repeated_windows(
+    texts: DataFrame, symbol: np.dtype, width: int, anchor_lengths: Sequence[int], shard_bytes: int
+) -> DataFrame:
     """Runs of so many repeated `windows` from `start` on, in texts that have a `key`, a `body` and `copies`."""
-    cut = over_values(texts.sparkSession, partial(_pieces, width, anchor_lengths[0]), _PIECES)
+    cut = over_values(texts.sparkSession, partial(_pieces, symbol, width, anchor_lengths[0]), _PIECES)
     pieces = texts.select("key", "copies", F.inline(cut(F.col("body"))))
     pieces = materialize(pieces.withColumn("copies", F.col("copies").cast("long") * F.col("run")))
     shared = materialize(pieces.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1"))
@@ -72,49 +102,58 @@ def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int
     distinct = materialize(distinct)
     found = distinct.where("copies > 1").select("piece", F.lit(0).alias("offset"), "windows")
 
-    contested = materialize(_contested_pieces(distinct, texts, width))
+    contested = materialize(_contested_pieces(distinct, texts, symbol, width))
     crowded = (F.col("anchor_bytes") > shard_bytes) & F.lit(len(anchor_lengths) > 1)
-    sizes = dict(contested.groupBy(crowded).agg(F.sum(F.col("windows") + width)).collect())
+    sizes = dict(contested.groupBy(crowded).agg(F.sum(F.col("windows") + width) * symbol.itemsize).collect())
     if False in sizes:
         shard = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(sizes[False] / shard_bytes))).alias("shard")
         shards = contested.where(~crowded).select(shard, "piece", "body", "copies")
-        search = partial(_repeats_in_shard, width)
+        search = partial(_repeats_in_shard, symbol, width)
         found = found.union(over_groups(shards, ["shard"], search, "piece binary, offset long, windows long"))
     if True in sizes:
         parts = contested.where(crowded).select(F.col("piece").alias("key"), "body", "copies")
-        found = found.union(_repeated_windows(parts, width, anchor_lengths[1:], shard_bytes))
+        found = found.union(_repeated_windows(parts, symbol, width, anchor_lengths[1:], shard_bytes))
 
     placed = occurrences.drop("windows").join(materialize(found), "piece")
     return placed.selectExpr("key", "start + offset AS start", "windows * run AS windows")
 
 
-def _contested_pieces(distinct: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+def _contested_pieces(distinct: DataFrame, texts: DataFrame, symbol: np.dtype, width: int) -> DataFrame:
     """The pieces, with their `body`, of the anchors under which a piece that occurs once meets another."""
     anchors = distinct.groupBy("anchor").agg(
         ((F.count("*") > 1) & (F.min("copies") == 1)).alias("contested"),
-        F.sum(F.col("windows") + width).alias("anchor_bytes"),
+        (F.sum(F.col("windows") + width) * symbol.itemsize).alias("anchor_bytes"),
     )
     wanted = distinct.join(materialize(anchors.where("contested")), "anchor").select("*", "example.*")
-    body = F.substring("body", F.col("start") + 1, F.col("windows") + width - 1).alias("body")
+    offset, length = F.col("start") * symbol.itemsize, (F.col("windows") + width - 1) * symbol.itemsize
+    body = F.substring("body", offset + 1, length).alias("body")
     fetched = texts.drop("copies").join(wanted, "key")
     return fetched.select("anchor", "anchor_bytes", "piece", "windows", "copies", body).distinct()
 
 
-def _pieces(width: int, anchor_length: int, body: bytes) -> list[tuple]:
+def _hashed_words(texts: pa.Array) -> list[bytes]:
+    """Each text as the hashes of its words."""
+    bodies = texts.to_pylist()
+    starts, hashes = split_and_hash(b" ".join(bodies))
+    ends = np.searchsorted(starts, np.cumsum([len(body) + 1 for body in bodies]))
+    return [hashes[first:end].tobytes() for first, end in pairwise([0, *ends.tolist()])]
+
+
+def _pieces(symbol: np.dtype, width: int, anchor_length: int, body: bytes) -> list[tuple]:
     """A text's pieces. A `run` of equal ones, as periodic text has them, is one entry."""
     pieces, start = [], 0
-    for (windows, anchor, piece), equal in groupby(_cut(width, anchor_length, body)):
-        run = sum(1 for _ in equal)
+    for (windows, anchor, piece), equal in groupby(_cut(width, anchor_length, np.frombuffer(body, symbol))):
+        run = len(list(equal))
         pieces.append((start, windows, run, anchor, piece))
         start += windows * run
     return pieces
 
 
-def _cut(width: int, anchor_length: int, body: bytes) -> Iterator[tuple[int, int, bytes]]:
+def _cut(width: int, anchor_length: int, body: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
     """The number of windows, the anchor's hash and the digest of each piece in turn."""
     for first in range(0, len(body) - width + 1, _WINDOWS_AT_ONCE):
         part = body[first : first + _WINDOWS_AT_ONCE + width - 1]
-        hashes = window_hashes(np.frombuffer(part, np.uint8), anchor_length)
+        hashes = window_hashes(part, anchor_length)
         ranks = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
         lowest = window_minima(ranks, width - anchor_length + 1)
         starts = [0, *(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1).tolist()]
@@ -123,12 +162,12 @@ def _cut(width: int, anchor_length: int, body: bytes) -> Iterator[tuple[int, int
             yield end - start, anchor, xxh3_128_digest(part[start : end + width - 1])
 
 
-def _repeats_in_shard(width: int, shard: Group) -> tuple[np.ndarray, ...]:
+def _repeats_in_shard(symbol: np.dtype, width: int, shard: Group) -> tuple[np.ndarray, ...]:
     """The runs of repeated windows in those of a shard's pieces that occur once."""
-    lengths = np.array([len(body) + 1 for body in shard["body"]])
-    ends = np.cumsum(lengths)
-    # Bytes move up by two, to make room for the sentinel and for a separator after each piece.
-    text = np.frombuffer(b" ".join([*shard["body"], b" "]), np.uint8).astype(np.uint16) + 2
+    lengths = np.array([len(body) // symbol.itemsize + 1 for body in shard["body"]])
+    ends, gap = np.cumsum(lengths), bytes(symbol.itemsize)
+    # Symbols move up by two, to make room for the sentinel and for a separator after each piece.
+    text = _numbered(np.frombuffer(gap.join([*shard["body"], gap]), symbol)) + 2
     text[ends - 1], text[-1] = 1, 0
 
     before, common = permuted_common_prefixes(text, suffix_array(text))
@@ -141,13 +180,24 @@ def _repeats_in_shard(width: int, shard: Group) -> tuple[np.ndarray, ...]:
     return shard["piece"][owners], starts - (ends - lengths)[owners], stops - starts
 
 
-def _cut_out(document: dict) -> tuple[list[dict], bytes]:
-    """Merge a document's sorted ranges where they touch, and keep what lies between them."""
+def _numbered(symbols: np.ndarray) -> np.ndarray:
+    """A small number for each symbol, since induced sorting keeps a bucket for every number up to the largest."""
+    return symbols.astype(np.uint16) if symbols.dtype == _BYTE else np.unique(symbols, return_inverse=True)[1]
+
+
+def _merged(ranges: list[dict] | None) -> list[dict]:
+    """Merge sorted ranges where they touch."""
     runs: list[dict] = []
-    for covered in document["ranges"] or ():
+    for covered in ranges or ():
         if runs and covered["start"] <= runs[-1]["end"]:
             runs[-1]["end"] = max(runs[-1]["end"], covered["end"])
         else:
             runs.append(covered)
+    return runs
+
+
+def _cut_out(document: dict) -> tuple[list[dict], bytes]:
+    """Merge a document's ranges, and keep what lies between them."""
+    runs = _merged(document["ranges"])
     gaps = zip([0, *(run["end"] for run in runs)], [*(run["start"] for run in runs), None])
     return runs, b"".join(document["body"][start:end] for start, end in gaps)

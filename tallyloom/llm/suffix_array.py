@@ -8,6 +8,7 @@ from __future__ import annotations
 import numpy as np
 
 _UNFILLED = -1
+_SMALL_BUCKET = 64
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -71,13 +72,14 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     sizes = np.bincount(2 * text.astype(np.intp) + smaller, minlength=2 * int(text.max()) + 2)
     for_smaller = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
     ends = np.cumsum(sizes)[1::2]
+    sweep = _sweep_singly if len(text) < _SMALL_BUCKET * len(ends) else _sweep
 
     # Suffix 0 induces nothing, so it serves to mark the slots that the first sweep passes over.
     slots = np.where(for_smaller, 0, _UNFILLED)
     _append_to_buckets(slots[::-1], len(text) - ends, text, seeds[::-1])
-    _sweep(slots, np.append(0, ends[:-1]), text, np.append(False, ~smaller[:-1]))
+    sweep(slots, np.append(0, ends[:-1]), text, np.append(False, ~smaller[:-1]))
     slots[1:][for_smaller[1:]] = _UNFILLED
-    _sweep(slots[::-1], len(text) - ends, text, np.append(False, smaller[:-1]))
+    sweep(slots[::-1], len(text) - ends, text, np.append(False, smaller[:-1]))
     return slots
 
 
@@ -92,6 +94,15 @@ def _sweep(slots: np.ndarray, heads: np.ndarray, text: np.ndarray, induces: np.n
         position += taken
 
 
+def _sweep_singly(slots: np.ndarray, heads: np.ndarray, text: np.ndarray, induces: np.ndarray) -> None:
+    """Like `_sweep`, slot by slot: among small buckets the gaps are too close for array steps to pay."""
+    filled, free, buckets = memoryview(slots), heads.tolist(), memoryview(np.roll(text, 1) * induces)
+    for suffix in filled:
+        if bucket := buckets[suffix]:
+            filled[free[bucket]] = suffix - 1
+            free[bucket] += 1
+
+
 def _append_to_buckets(slots: np.ndarray, heads: np.ndarray, text: np.ndarray, suffixes: np.ndarray) -> None:
     """Append `suffixes`, keeping their order, to the buckets of their first symbols."""
     symbols = text[suffixes]

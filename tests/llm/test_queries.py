@@ -43,7 +43,7 @@ def test_a_query_equals_its_sql(spark, data_dir, side_by_side, query):
 
 PASSAGE = prose(1, 90)
 WORKED = {
-    queries.repeated_passages: (len((NOTE + PASSAGE).encode()), len(PASSAGE.encode()), 1, sha256(NOTE)),
+    queries.repeated_passages: (len((NOTE + PASSAGE).encode()), len(PASSAGE.encode()), 1, sha256(NOTE), 90, True),
     queries.document_licenses: (101, 1, 7, 7, "mit", "mit", 0.5),
     queries.personal_data_spans: (1, 0, 0, 0, sha256("email:6:17"), "email:6:17,secret:50:90"),
 }
@@ -59,6 +59,15 @@ def test_a_worked_example(spark, tmp_path_factory, side_by_side, query):
     side_by_side(check)
 
 
+def test_a_shared_passage_of_many_short_words_is_reported_though_no_byte_goes(spark, tmp_path):
+    short_words, long_word = " ".join(f"w{number}" for number in range(51)), "".join(map(str, range(1000, 1100)))
+    texts = [f"{prose(2, 30)} {short_words}", f"{short_words} {prose(3, 30)}", prose(4, 300), long_word, long_word]
+    result = sorted(queries.repeated_passages(spark, folder_of(tmp_path, texts)).collect())
+    found = [(row.n_removed, row.n_repeated_words, row.has_repeats) for row in result]
+    assert found == [(0, 51, True), (0, 51, True), (0, 0, False), (400, 0, True), (400, 0, True)]
+    assert [row.kept_sha256 for row in result] == [*map(sha256, texts[:3]), sha256(""), sha256("")]
+
+
 def test_masking_changes_only_the_counts_of_documents_with_personal_data(spark, tmp_path):
     folder = folder_of(tmp_path, ["Mail first.last@mail.example.org now", "Mail <EMAIL> now"])
     original, masked = sorted(queries.masked_token_counts(spark, folder).collect())

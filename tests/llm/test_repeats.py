@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyloom.llm.hashing import split_and_hash
 from tallyloom.llm.repeats import remove_repeats
 from tallyloom.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tests.llm.support import assert_extras_survive, documents, edited, odd_documents, prose
+from tests.llm.support import assert_extras_survive, documents, edited, odd_documents, prose, words_of
 
 
 @settings(deadline=None, max_examples=300, database=None)
@@ -28,6 +29,21 @@ def test_induced_sorting_equals_plain_sorting(runs):
     assert common[suffixes].tolist() == [0, *lengths]
 
 
+@pytest.mark.parametrize("symbols", [2, 10, 200, 5000])
+def test_induced_sorting_suits_large_and_small_buckets(symbols):
+    text = random.Random(symbols).choices(range(1, symbols + 1), k=700) * 3 + [0]
+    assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.sampled_from([b"a" * 7, b"a" * 8, *(bytes([byte]) for byte in b"ab\0\xff\x08\x0e   \t\n\v\f\r")])))
+def test_only_equal_words_share_a_hash(parts):
+    text = b" ".join([b"".join(parts)] * 2).strip()
+    words, (starts, hashes) = text.split(), split_and_hash(text)
+    assert starts.tolist() == [word.start() for word in re.finditer(rb"\S+", text)]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 def by_counting_windows(rows: list, width: int) -> Counter:
     bodies = [(text or "").encode() for _, text, _ in rows]
     counts = Counter(body[at : at + width] for body in bodies for at in range(len(body) - width + 1))
@@ -71,3 +87,45 @@ def test_removal_equals_that_by_counting_all_windows(spark, side_by_side, corpus
         assert_extras_survive(result)
 
     side_by_side(check)
+
+
+def by_counting_word_windows(rows: list, width: int) -> Counter:
+    texts = [tuple(words_of(text)) for _, text, _ in rows]
+    counts = Counter(words[at : at + width] for words in texts for at in range(len(words) - width + 1))
+    results = Counter()
+    for row, words in zip(rows, texts):
+        repeated = bytearray(len(words))
+        for at in range(len(words) - width + 1):
+            if counts[words[at : at + width]] > 1:
+                repeated[at : at + width] = b"\1" * width
+        results[row[0], tuple(run.span() for run in re.finditer(b"\1+", repeated))] += 1
+    return results
+
+
+def worded_passages() -> list:
+    texts = [
+        *(f"one {prose(4, 50)} two", f"three {prose(4, 50)} four", f"one {prose(5, 49)} two", f"six {prose(5, 49)}"),
+        *(prose(6, 60), prose(6, 60).replace(" ", " \r\n\t"), prose(6, 60).replace(" ", "\xa0")),
+        *("c " * 50, "d " * 51, "e f g " * 30_000),
+    ]
+    return [(100 + number, text, "a") for number, text in enumerate(texts)] + passages()
+
+
+def two_word_texts() -> list:
+    return [(number, " ".join(text), source) for number, text, source in two_letter_texts()]
+
+
+@pytest.mark.parametrize(
+    "corpus, min_words, shard_bytes",
+    [(worded_passages, 50, 20_000), (worded_passages, 50, 1500), (two_word_texts, 16, 400)],
+)
+def test_repeated_words_equal_those_by_counting_all_windows(spark, side_by_side, corpus, min_words, shard_bytes):
+    def check(corpus, min_words, shard_bytes):
+        result = remove_repeats(documents(spark, corpus()), min_words=min_words, shard_bytes=shard_bytes).collect()
+        words = Counter((row.doc_id, tuple(map(tuple, row.repeated_words))) for row in result)
+        assert words == by_counting_word_windows(corpus(), min_words)
+        removal = Counter((row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept_bytes)) for row in result)
+        assert removal == by_counting_windows(corpus(), 400)
+        assert_extras_survive(result)
+
+    side_by_side(check)
